@@ -14,7 +14,7 @@ _YMD = "^([0-9]{4})-([0-9]{1,2})-([0-9]{1,2})$"
 def printed_date(text: Column) -> Column:
     """The date a receipt's text names, or null."""
     ok = F.coalesce(F.regexp_like(text, F.lit(_YMD)), F.lit(False))
-    return F.when(ok, F.try_to_date(text, F.lit("yyyy-M-d")))
+    return F.when(ok, F.try_to_date(text, "yyyy-M-d"))
 
 
 def printed_month(text: Column) -> Column:

@@ -6,11 +6,17 @@ normalisation function, so this one step runs as an Arrow-batched pandas
 UDF; callers apply it to distinct names only.
 """
 
+import sys
 import unicodedata
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import functions as F, types as T
 
+# Ship this module's functions to the Python workers by value, so executors
+# need not have the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 
 def _nfc_lower(value):
     if value is None:

@@ -119,7 +119,7 @@ def quarantine(messages: DataFrame) -> DataFrame:
 
 def receipt_items(messages: DataFrame, header: list[str],
                   item_fields: dict[str, Callable[[Column], Column]] | None = None,
-                  with_position: bool = False) -> DataFrame:
+                  with_position: bool = False, dedupe: bool = True) -> DataFrame:
     """One row per item of every message that is an object with an items array.
 
     ``header`` names receipt fields repeated on each line (``ticket_id`` is
@@ -143,7 +143,7 @@ def receipt_items(messages: DataFrame, header: list[str],
     items = F.transform(r["items"], lambda i: F.when(i.isNotNull(), F.struct(
         *[fn(i).alias(name) for name, fn in fields.items()])))
     slim = parsed.select(*POSITION, *head, items.alias("items"))
-    once = distinct_positions(slim)
+    once = distinct_positions(slim) if dedupe else slim
     if with_position:
         exploded = once.select("*", F.posexplode("items").alias("position", "item"))
     else:
