@@ -102,9 +102,10 @@ def attach_labels(receipts: DataFrame, labels: DataFrame, keys: list[str]) -> Da
 def receipt_objects_items(messages: DataFrame) -> DataFrame:
     """One row per message holding one JSON object, with its items ([] when
     absent or null)."""
-    parsed = parse_messages(messages).where(F.col("receipt").isNotNull())
-    return distinct_positions(parsed.select(
-        *POSITION, F.coalesce(F.col("receipt.items"), F.array().cast(T.ArrayType(ITEM))).alias("items")))
+    parsed = parse_messages(messages)
+    slim = parsed.select(*POSITION, F.col("receipt").isNotNull().alias("_object"),
+                         F.coalesce(F.col("receipt.items"), F.array().cast(T.ArrayType(ITEM))).alias("items"))
+    return distinct_positions(slim).where(F.col("_object")).drop("_object")
 
 
 def attach_categories(messages: DataFrame, keywords: DataFrame) -> DataFrame:

@@ -29,9 +29,12 @@ BAD_FIELD = "bad_field"
 def distinct_positions(df: DataFrame) -> DataFrame:
     """One row per message: rows repeating a position are copies and count once.
 
-    In batch this is a hash aggregate with a map-side partial step, so a
-    position copied many times collapses before the shuffle.  On a stream it
-    keeps the seen positions in the state store.
+    In batch this is an aggregate on the position with a map-side partial
+    step, so a position copied many times collapses before the shuffle.  The
+    other columns come out as aggregate results, which keeps later filters on
+    parsed fields above it: they are never pushed down to the scan, where
+    they would parse every message a second time.  On a stream the state
+    store keeps the positions seen.
     """
     return df.dropDuplicates(POSITION)
 
@@ -51,20 +54,30 @@ def parse_messages(messages: DataFrame) -> DataFrame:
     (2.50 gives 2.5, 2.0 stays 2.0).
     """
     text = F.col("value").cast("string")
-    parsed = F.from_json(text, _PARSE_SCHEMA, _PARSE_OPTIONS)
-    is_object = is_json_object(text)
+    # Every parse result in one struct, referenced by several columns below,
+    # so the optimizer keeps it in one projection and parses each value once.
+    checks = F.struct(
+        F.col("value").isNull().alias("null_value"),
+        F.coalesce(F.regexp_like(text, F.lit("^\\s*$")), F.lit(False)).alias("blank"),
+        is_json_object(text).alias("object"),
+        F.from_json(text, _PARSE_SCHEMA, _PARSE_OPTIONS).alias("parsed"),
+    )
+    p = F.col("_parse")
+    parsed = p["parsed"]
     reason = (
-        F.when(F.col("value").isNull(), F.lit(NULL_VALUE))
-        .when(F.regexp_like(text, F.lit("^\\s*$")), F.lit(EMPTY))
-        .when(~is_object, F.lit(NOT_OBJECT))
+        F.when(p["null_value"], F.lit(NULL_VALUE))
+        .when(p["blank"], F.lit(EMPTY))
+        .when(~p["object"], F.lit(NOT_OBJECT))
         .when(parsed[_CORRUPT].isNotNull(), F.lit(BAD_FIELD))
     )
-    receipt = F.when(is_object, F.struct(*[parsed[f].alias(f) for f in RECEIPT_FIELDS]))
+    receipt = F.when(p["object"], F.struct(*[parsed[f].alias(f) for f in RECEIPT_FIELDS]))
     return (
         messages
+        .withColumn("_parse", checks)
         .withColumn("reason", reason)
         .withColumn("receipt", receipt)
-        .withColumn("is_corrupt", F.col("reason").isNotNull())
+        .withColumn("is_corrupt", reason.isNotNull())
+        .drop("_parse")
     )
 
 
@@ -111,10 +124,8 @@ def to_silver_text(messages: DataFrame) -> DataFrame:
 def quarantine(messages: DataFrame) -> DataFrame:
     """One row per corrupt message with its reason and raw text."""
     parsed = parse_messages(messages)
-    return distinct_positions(
-        parsed.where(F.col("is_corrupt")).select(
-            *POSITION, "reason", F.col("value").cast("string").alias("raw"))
-    )
+    flagged = parsed.select(*POSITION, "reason", F.col("value").cast("string").alias("raw"))
+    return distinct_positions(flagged).where(F.col("reason").isNotNull())
 
 
 def receipt_items(messages: DataFrame, header: list[str],
@@ -129,7 +140,9 @@ def receipt_items(messages: DataFrame, header: list[str],
     only what the report needs.  With ``with_position`` the 0-based index of
     the item is kept as ``position``.
     """
-    parsed = parse_messages(messages).where(F.col("receipt.items").isNotNull())
+    # No filter before de-duplication: a filter on parsed fields would be
+    # pushed below the scan's exchange and parse every message twice.
+    parsed = parse_messages(messages)
     r = F.col("receipt")
     head = []
     for h in header:
@@ -144,10 +157,13 @@ def receipt_items(messages: DataFrame, header: list[str],
         *[fn(i).alias(name) for name, fn in fields.items()])))
     slim = parsed.select(*POSITION, *head, items.alias("items"))
     once = distinct_positions(slim) if dedupe else slim
-    if with_position:
-        exploded = once.select("*", F.posexplode("items").alias("position", "item"))
-    else:
-        exploded = once.select("*", F.explode("items").alias("item"))
+    # The outer form gives null or empty arrays one row with a null position,
+    # dropped right after; the plain form would make Spark infer a filter on
+    # the array and push it, with the parse, down to the scan.
+    exploded = once.select("*", F.posexplode_outer("items").alias("position", "item")) \
+        .where(F.col("position").isNotNull())
+    if not with_position:
+        exploded = exploded.drop("position")
     return exploded.drop("items")
 
 
@@ -155,8 +171,9 @@ def receipt_headers(messages: DataFrame,
                     fields: dict[str, Callable[[Column], Column]]) -> DataFrame:
     """One row per message whose value is one JSON object, with the given
     header fields as functions of the ``receipt`` struct."""
-    parsed = parse_messages(messages).where(F.col("receipt").isNotNull())
+    parsed = parse_messages(messages)
     r = F.col("receipt")
-    slim = parsed.select(*POSITION, *[fn(r).alias(n) for n, fn in fields.items()])
-    return distinct_positions(slim)
+    slim = parsed.select(*POSITION, r.isNotNull().alias("_object"),
+                         *[fn(r).alias(n) for n, fn in fields.items()])
+    return distinct_positions(slim).where(F.col("_object")).drop("_object")
 

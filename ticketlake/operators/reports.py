@@ -224,10 +224,11 @@ def resent_receipts(messages: DataFrame) -> DataFrame:
     collected as a set (merged map-side), sorted ascending.
     """
     text = F.col("value").cast("string")
-    objects = messages.where(is_json_object(text)).select(
-        *POSITION, "key", "timestamp", F.sha2(F.col("value"), 256).alias("value_sha256"))
+    tagged = messages.select(*POSITION, "key", "timestamp", is_json_object(text).alias("_object"),
+                             F.sha2(F.col("value"), 256).alias("value_sha256"))
     return (
-        distinct_positions(objects)
+        distinct_positions(tagged)
+        .where(F.col("_object"))
         .groupBy("value_sha256")
         .agg(
             F.count(F.lit(1)).alias("n_messages"),

@@ -15,11 +15,25 @@ def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan with fewer splits than the cluster has cores.
+
+    Parsing receipts is CPU-bound; a table stored as one unsplittable file
+    would otherwise be parsed by a single task.  Only small inputs have fewer
+    splits than cores, so the round-robin shuffle this adds is bounded; large
+    tables keep their scan splits and no shuffle.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def read_table(spark: SparkSession, folder: str, name: str,
                schema: T.StructType | None = None) -> DataFrame:
     """Read table ``name`` of ``folder`` in batch."""
     reader = spark.read if schema is None else spark.read.schema(schema)
-    return reader.parquet(table_path(folder, name))
+    return spread(reader.parquet(table_path(folder, name)))
 
 
 def _is_single_file(spark: SparkSession, path: str) -> bool:

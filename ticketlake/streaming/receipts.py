@@ -8,6 +8,7 @@ last micro-batch alone, as the original job did.
 """
 
 from pyspark.sql import DataFrame, SparkSession, types as T
+from pyspark.errors import StreamingQueryException
 from pyspark.sql.streaming import StreamingQuery
 
 from ticketlake.operators import receipts, reports
@@ -61,20 +62,20 @@ def start_gold(messages: DataFrame, gold_path: str, checkpoint: str,
     raise ValueError(f"unknown gold mode {mode!r}")
 
 
-def await_all(queries: list[StreamingQuery], spark: SparkSession) -> None:
+def await_all(queries: list[StreamingQuery], poll_seconds: int = 1) -> None:
     """Wait until every query ends; the first failure stops the others and raises."""
     running = list(queries)
     while running:
-        spark.streams.awaitAnyTermination()
-        spark.streams.resetTerminated()
         for q in list(running):
-            if not q.isActive:
-                running.remove(q)
-                err = q.exception()
-                if err is not None:
-                    for other in running:
+            try:
+                done = q.awaitTermination(poll_seconds)
+            except StreamingQueryException as err:
+                for other in running:
+                    if other is not q:
                         other.stop()
-                    raise RuntimeError(f"streaming query {q.name or q.id} failed: {err}")
+                raise RuntimeError(f"streaming query {q.name or q.id} failed") from err
+            if done:
+                running.remove(q)
 
 
 def run_receipt_streams(spark: SparkSession, messages: DataFrame, root: str,
@@ -90,7 +91,7 @@ def run_receipt_streams(spark: SparkSession, messages: DataFrame, root: str,
     """
     silver = start_silver(messages, f"{root}/silver", f"{root}/checkpoints/silver", silver_trigger)
     gold = start_gold(messages, f"{root}/gold", f"{root}/checkpoints/gold", gold_trigger, gold_mode)
-    await_all([silver, gold], spark)
+    await_all([silver, gold])
     return read_or_empty(spark, f"{root}/gold", GOLD)
 
 
