@@ -36,8 +36,14 @@ def read_table(spark: SparkSession, folder: str, name: str,
     return spread(reader.parquet(table_path(folder, name)))
 
 
-def _is_single_file(spark: SparkSession, path: str) -> bool:
-    files = spark.read.parquet(path).inputFiles()
+def _input_files(spark: SparkSession, path: str) -> list[str]:
+    try:
+        return spark.read.parquet(path).inputFiles()
+    except AnalysisException:
+        return []
+
+
+def _is_single_file(files: list[str], path: str) -> bool:
     return len(files) == 1 and files[0].rstrip("/").endswith(path.rstrip("/").split("/")[-1])
 
 
@@ -53,9 +59,17 @@ def stream_table(spark: SparkSession, folder: str, name: str, schema: T.StructTy
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    if _is_single_file(spark, path):
-        return reader.option("pathGlobFilter", f"{name}.parquet").parquet(folder)
-    return reader.parquet(path)
+    files = _input_files(spark, path)
+    if _is_single_file(files, path):
+        stream = reader.option("pathGlobFilter", f"{name}.parquet").parquet(folder)
+    else:
+        stream = reader.parquet(path)
+    # A table of fewer files than cores would be parsed by few tasks per batch;
+    # only small tables have so few files, so the added exchange stays small.
+    cores = spark.sparkContext.defaultParallelism
+    if len(files) < cores:
+        stream = stream.repartition(cores)
+    return stream
 
 
 def read_or_empty(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
