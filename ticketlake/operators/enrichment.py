@@ -57,19 +57,16 @@ def keyword_labels(names: DataFrame, keywords: DataFrame) -> DataFrame:
     """
     lexicon = keyword_lexicon(keywords)
     normed = names.select("name", nfc_lower(F.col("name")).alias("norm"))
+    # Each name once with each of its distinct words; a name without words
+    # keeps one row with a null word, so every name reaches the grouping.
     words = normed.select(
         "name", "norm",
-        F.explode(F.array_distinct(F.split("norm", _NOT_WORD))).alias("word"),
-    ).where(F.col("word") != "")
-    candidates = words.join(lexicon.where(F.col("word") != ""), "word")
-    matched = candidates.where(F.regexp_like(F.col("norm"), _whole_word_pattern(F.col("keyword"))))
-    best_type = T.StructType([T.StructField("priority", T.IntegerType()),
-                              T.StructField("category", T.StringType())])
-    choices = (
-        normed.select("name", F.lit(None).cast(best_type).alias("best"))
-        .unionByName(matched.select("name", F.struct("priority", "category").alias("best")))
+        F.explode_outer(F.filter(F.array_distinct(F.split("norm", _NOT_WORD)), lambda w: w != "")).alias("word"),
     )
-    best = choices.groupBy("name").agg(F.min("best").alias("best"))
+    pairs = words.join(lexicon, "word", "left")
+    hit = F.col("keyword").isNotNull() & F.regexp_like(F.col("norm"), _whole_word_pattern(F.col("keyword")))
+    choice = F.when(hit, F.struct("priority", "category"))
+    best = pairs.groupBy("name").agg(F.min(choice).alias("best"))
     return best.select("name", validate_category(F.col("best.category")).alias("label"))
 
 
@@ -111,8 +108,11 @@ def receipt_objects_items(messages: DataFrame) -> DataFrame:
 def attach_categories(messages: DataFrame, keywords: DataFrame) -> DataFrame:
     """Receipts with every item's category replaced by its keyword label."""
     receipts = receipt_objects_items(messages)
-    labels = keyword_labels(item_names(messages), keywords)
-    return attach_labels(receipts, labels, POSITION)
+    # Names come from the same de-duplicated receipts, so Spark reuses that
+    # exchange instead of parsing the messages again.
+    names = (receipts.select(F.explode("items.name").alias("name"))
+             .where(F.col("name").isNotNull()).distinct())
+    return attach_labels(receipts, keyword_labels(names, keywords), POSITION)
 
 
 def validate_labels(replies: DataFrame) -> DataFrame:

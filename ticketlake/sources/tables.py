@@ -23,12 +23,25 @@ def spread(df: DataFrame) -> DataFrame:
     splits than cores, so the round-robin shuffle this adds is bounded; large
     tables keep their scan splits and no shuffle.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
+    cores = cluster_cores(df.sparkSession)
+    try:
+        splits = df.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without RDD access (Spark Connect) keep the scan as it is.
+        return df
+    if cores and splits < cores:
         return df.repartition(cores)
     return df
 
 
+def cluster_cores(spark: SparkSession) -> int:
+    """Default parallelism of the cluster, or 0 when the session cannot tell."""
+    try:
+        return spark.sparkContext.defaultParallelism
+    except Exception:
+        return 0
+
+
 def read_table(spark: SparkSession, folder: str, name: str,
                schema: T.StructType | None = None) -> DataFrame:
     """Read table ``name`` of ``folder`` in batch."""
@@ -66,7 +79,7 @@ def stream_table(spark: SparkSession, folder: str, name: str, schema: T.StructTy
         stream = reader.parquet(path)
     # A table of fewer files than cores would be parsed by few tasks per batch;
     # only small tables have so few files, so the added exchange stays small.
-    cores = spark.sparkContext.defaultParallelism
+    cores = cluster_cores(spark)
     if len(files) < cores:
         stream = stream.repartition(cores)
     return stream
