@@ -24,15 +24,25 @@ def stream_messages(spark: SparkSession, folder: str, name: str = "receipt_messa
 
 
 def stream_kafka(spark: SparkSession, bootstrap_servers: str, topic: str = RECEIPT_TOPIC,
-                 starting_offsets: str = "earliest") -> DataFrame:
-    """Subscribe to the receipt topic from the earliest offset."""
-    return (
+                 starting_offsets: str = "earliest", max_offsets_per_trigger: int | None = None,
+                 min_partitions: int | None = None) -> DataFrame:
+    """Subscribe to the receipt topic from the earliest offset.
+
+    ``max_offsets_per_trigger`` bounds each micro-batch, so catching up on a
+    long backlog runs as several batches; ``min_partitions`` splits topic
+    partitions into more tasks than the topic has partitions.
+    """
+    reader = (
         spark.readStream.format("kafka")
         .option("kafka.bootstrap.servers", bootstrap_servers)
         .option("subscribe", topic)
         .option("startingOffsets", starting_offsets)
-        .load()
     )
+    if max_offsets_per_trigger:
+        reader = reader.option("maxOffsetsPerTrigger", str(max_offsets_per_trigger))
+    if min_partitions:
+        reader = reader.option("minPartitions", str(min_partitions))
+    return reader.load()
 
 
 def publish(messages: DataFrame, fmt: str, path: str | None = None,
