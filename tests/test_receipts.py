@@ -267,3 +267,39 @@ def test_resent_receipts_match_bruteforce(odd_messages, odd):
     got = [(r.value_sha256, r.n_messages, r.keys, r.first_seen, r.last_seen)
            for r in reports.resent_receipts(odd_messages).collect()]
     assert {g[0]: g[1:3] for g in got} == {w[0]: w[1:3] for w in want}
+
+
+def test_receipt_total_reconciliation_matches_bruteforce(odd_messages, parsed_odd):
+    def amount_sum(elements, field):
+        vals = [oracle.decimal_amount((e or {}).get(field)) for e in elements or []]
+        vals = [v for v in vals if v is not None]
+        return sum(vals) if vals else None
+
+    def ok(a, b):
+        return None if a is None or b is None else abs(a - b) <= 0.01
+
+    want = []
+    for pos, row, reason, rec in parsed_odd:
+        if rec is None:
+            continue
+        lines, taxes = amount_sum(rec["items"], "total_price"), amount_sum(rec["taxes"], "amount")
+        sub, tot = oracle.decimal_amount(rec["subtotal"]), oracle.decimal_amount(rec["total"])
+        want.append((*pos, rec["supermarket"], len(rec["items"] or []), lines, taxes, sub, tot,
+                     ok(lines, sub), ok(tot, None if sub is None else sub + (taxes or 0.0))))
+    got = [tuple(r) for r in reports.receipt_total_reconciliation(odd_messages).collect()]
+    assert_same_rows(got, want, 3)
+
+
+def test_supermarket_name_variants_matches_bruteforce(odd_messages, parsed_odd):
+    import re
+    import unicodedata
+    counts = collections.Counter(rec["supermarket"] for _, _, _, rec in parsed_odd
+                                 if rec is not None and rec["supermarket"] is not None)
+    groups = collections.defaultdict(list)
+    for name, n in counts.items():
+        key = re.sub(r"\s+", " ", unicodedata.normalize("NFC", name).lower()).strip(" ")
+        groups[key].append((name, n))
+    want = {k: (len(v), sum(n for _, n in v), sorted(v)) for k, v in groups.items() if len(v) > 1}
+    got = {r.normalized: (r.n_variants, r.n_receipts, [(v.name, v.receipts) for v in r.variants])
+           for r in reports.supermarket_name_variants(odd_messages).collect()}
+    assert got == want

@@ -15,6 +15,7 @@ from ticketlake.functions.amounts import decimal_amount
 from ticketlake.functions.categories import valid_category
 from ticketlake.functions.dates import printed_month
 from ticketlake.functions.json_text import is_json_object
+from ticketlake.functions.text import nfc_lower
 from ticketlake.operators.receipts import distinct_positions, receipt_headers, receipt_items
 from ticketlake.schemas import POSITION
 
@@ -238,3 +239,61 @@ def resent_receipts(messages: DataFrame) -> DataFrame:
         )
         .where(F.col("n_messages") >= 2)
     )
+
+
+def _sum_amounts(elements, field: str):
+    """Sum of the readable amounts of one field over an array, null when none is readable."""
+    amounts = F.transform(elements, lambda e: decimal_amount(e[field]))
+    readable = F.filter(amounts, lambda a: a.isNotNull())
+    return F.when(F.size(readable) > 0, F.aggregate(readable, F.lit(0.0), lambda acc, a: acc + a))
+
+
+def receipt_total_reconciliation(messages: DataFrame, tolerance: float = 0.01) -> DataFrame:
+    """Per receipt: readable line sum, tax sum, printed subtotal and total, and
+    whether they agree within ``tolerance``.
+
+    ``lines_match_subtotal`` compares the line sum with the subtotal;
+    ``total_matches`` compares the total with subtotal plus taxes.  Either is
+    null when a side is unreadable.  Sums are array functions inside the row,
+    so the only shuffle is the de-duplication of positions.
+    """
+    def delta_ok(a, b):
+        return F.when(a.isNotNull() & b.isNotNull(), F.abs(a - b) <= F.lit(tolerance))
+
+    receipts = receipt_headers(messages, {
+        "supermarket": lambda r: r["supermarket"],
+        "n_items": lambda r: F.coalesce(F.size(r["items"]), F.lit(0)),
+        "line_total": lambda r: _sum_amounts(r["items"], "total_price"),
+        "tax_total": lambda r: _sum_amounts(r["taxes"], "amount"),
+        "subtotal": lambda r: decimal_amount(r["subtotal"]),
+        "total": lambda r: decimal_amount(r["total"]),
+    })
+    return receipts.select(
+        *POSITION, "supermarket", "n_items", "line_total", "tax_total", "subtotal", "total",
+        delta_ok(F.col("line_total"), F.col("subtotal")).alias("lines_match_subtotal"),
+        delta_ok(F.col("total"), F.col("subtotal") + F.coalesce(F.col("tax_total"), F.lit(0.0)))
+        .alias("total_matches"),
+    )
+
+
+def supermarket_name_variants(messages: DataFrame) -> DataFrame:
+    """Supermarket names grouped by spelling: lower-cased NFC text with runs of
+    white space collapsed and the ends trimmed.
+
+    One row per normalised name with more than one written variant: the
+    variants sorted, how many receipts each spelling has in total, and the
+    receipts per variant.  Names are counted first (map-side), so only the
+    distinct spellings reach the normalising step.
+    """
+    receipts = receipt_headers(messages, {"supermarket": lambda r: r["supermarket"]}) \
+        .where(F.col("supermarket").isNotNull())
+    per_name = receipts.groupBy("supermarket").agg(F.count(F.lit(1)).alias("n"))
+    keyed = per_name.withColumn(
+        "normalized", F.trim(F.regexp_replace(nfc_lower(F.col("supermarket")), "(?U)\\s+", " ")))
+    grouped = keyed.groupBy("normalized").agg(
+        F.count(F.lit(1)).alias("n_variants"),
+        F.sum("n").alias("n_receipts"),
+        F.array_sort(F.collect_list(F.struct(F.col("supermarket").alias("name"),
+                                             F.col("n").alias("receipts")))).alias("variants"),
+    )
+    return grouped.where(F.col("n_variants") > 1)

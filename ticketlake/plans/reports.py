@@ -98,3 +98,13 @@ def approx_receipt_total_quantiles(spark: SparkSession, tables: str,
 def resent_receipts(spark: SparkSession, tables: str) -> DataFrame:
     """Receipts published more than once with byte-identical values."""
     return reports.resent_receipts(read_messages(spark, tables))
+
+
+def receipt_total_reconciliation(spark: SparkSession, tables: str) -> DataFrame:
+    """Per receipt: line sum, tax sum, subtotal and total, and whether they agree."""
+    return reports.receipt_total_reconciliation(read_messages(spark, tables))
+
+
+def supermarket_name_variants(spark: SparkSession, tables: str) -> DataFrame:
+    """Supermarket spellings that differ only in case, accents' encoding or spacing."""
+    return reports.supermarket_name_variants(read_messages(spark, tables))
