@@ -8,7 +8,7 @@ from ticketlake.operators import enrichment
 from ticketlake.schemas import CATEGORY_KEYWORD
 from ticketlake.sources.tables import read_table
 from ticketlake.sources.topic import read_messages
-from tests import oracle
+from tests import bruteforce
 from tests.helpers import messages_df
 
 
@@ -43,13 +43,13 @@ def test_categorize_products_matches_bruteforce(spark, odd, keywords, keyword_ro
     rows = pq.read_table(f"{odd}/receipt_messages.parquet").to_pylist()
     names = set()
     for r in rows:
-        reason, rec = oracle.parse_message(r["value"])
+        reason, rec = bruteforce.parse_message(r["value"])
         if rec and rec.get("items"):
             names |= {i["name"] for i in rec["items"] if i and i["name"] is not None}
     got = {r.name: r.label for r in enrichment.categorize_products(read_messages(spark, odd), keywords).collect()}
     assert set(got) == names
-    bad = [(n, got[n], oracle.keyword_label(n, keyword_rows)) for n in names
-           if got[n] != oracle.keyword_label(n, keyword_rows)]
+    bad = [(n, got[n], bruteforce.keyword_label(n, keyword_rows)) for n in names
+           if got[n] != bruteforce.keyword_label(n, keyword_rows)]
     assert not bad, bad[:10]
 
 
@@ -67,7 +67,7 @@ def test_attach_categories_keeps_items_in_order(spark, keywords, keyword_rows):
     assert set(got) == {0, 1, 2, 3}
     first = got[0]
     assert [i.name if i else None for i in first] == ["Leche entera", None, None, "pan"]
-    assert first[0].category == oracle.keyword_label("Leche entera", keyword_rows)
+    assert first[0].category == bruteforce.keyword_label("Leche entera", keyword_rows)
     assert first[0].quantity == "2"
     assert first[1].category == "Otros" and first[2] is None
     assert got[1] == [] and got[2] == [] and got[3] == []
@@ -76,11 +76,11 @@ def test_attach_categories_keeps_items_in_order(spark, keywords, keyword_rows):
 def test_attach_categories_whole_table(spark, odd, keywords, keyword_rows):
     rows = pq.read_table(f"{odd}/receipt_messages.parquet").to_pylist()
     want = {}
-    for pos, r in oracle.distinct_messages(rows).items():
-        reason, rec = oracle.parse_message(r["value"])
+    for pos, r in bruteforce.distinct_messages(rows).items():
+        reason, rec = bruteforce.parse_message(r["value"])
         if rec is not None:
             want[pos] = [None if i is None else
-                         (i["name"], "Otros" if i["name"] is None else oracle.keyword_label(i["name"], keyword_rows))
+                         (i["name"], "Otros" if i["name"] is None else bruteforce.keyword_label(i["name"], keyword_rows))
                          for i in (rec["items"] or [])]
     got = {(r.topic, r.partition, r.offset): [None if i is None else (i.name, i.category) for i in r.items]
            for r in enrichment.attach_categories(read_messages(spark, odd), keywords).collect()}
@@ -93,7 +93,7 @@ def test_category_reply_audit(spark, odd):
     for r in rows:
         w = want[r["model"]]
         w[0] += 1
-        w[1] += r["reply"] is not None and r["reply"].strip() in oracle.CATEGORIES
+        w[1] += r["reply"] is not None and r["reply"].strip() in bruteforce.CATEGORIES
         w[2] += r["reply"] is None
     from ticketlake.schemas import CATEGORY_REPLY
     replies = read_table(spark, odd, "category_replies", CATEGORY_REPLY)
@@ -102,7 +102,7 @@ def test_category_reply_audit(spark, odd):
     assert got == {m: (*w, w[1] / w[0]) for m, w in want.items()}
     labels = enrichment.validate_labels(replies).collect()
     assert len(labels) == len(rows)
-    assert all(r.label == oracle.validate(r.reply) for r in labels)
+    assert all(r.label == bruteforce.validate(r.reply) for r in labels)
 
 
 def test_learned_categories_reproduce_training_majority(spark, odd):
@@ -111,11 +111,11 @@ def test_learned_categories_reproduce_training_majority(spark, odd):
     names = enrichment.item_names(read_messages(spark, odd))
     got = {r.name: r.label for r in enrichment.learn_categories(replies, names).collect()}
     assert set(got) == {r.name for r in names.collect()}
-    assert set(got.values()) <= set(oracle.CATEGORIES)
+    assert set(got.values()) <= set(bruteforce.CATEGORIES)
     votes = collections.defaultdict(collections.Counter)
     for r in pq.read_table(f"{odd}/category_replies.parquet").to_pylist():
         if r["product_name"] is not None:
-            votes[r["product_name"]][oracle.validate(r["reply"])] += 1
+            votes[r["product_name"]][bruteforce.validate(r["reply"])] += 1
     checked = hits = 0
     for name, c in votes.items():
         top = c.most_common()
@@ -134,7 +134,7 @@ def test_learned_categories_generalise_to_unseen_names(spark):
     names = spark.createDataFrame([("LECHE semi",), ("pan rústico",), ("algo nuevo",)], "name string")
     got = {r.name: r.label for r in enrichment.learn_categories(train, names).collect()}
     assert got["LECHE semi"] == "Lácteos" and got["pan rústico"] == "Panadería"
-    assert got["algo nuevo"] in oracle.CATEGORIES
+    assert got["algo nuevo"] in bruteforce.CATEGORIES
 
 
 def test_categorize_with_model_validates_and_survives_failures(spark):

@@ -7,7 +7,7 @@ import pytest
 from ticketlake.operators import extraction
 from ticketlake.schemas import CATEGORY_KEYWORD, EXTRACTION_REPLY
 from ticketlake.sources.tables import read_table
-from tests import oracle
+from tests import bruteforce
 
 
 @pytest.fixture(scope="module")
@@ -24,10 +24,10 @@ def reply_rows(odd):
 def _outcome(reply):
     if reply is None:
         return "extraction_failed", None
-    j = oracle.salvage(reply)
+    j = bruteforce.salvage(reply)
     if j is None:
         return "no_json", None
-    obj = oracle.strict_loads(j)
+    obj = bruteforce.strict_loads(j)
     if not isinstance(obj, dict) or not obj:
         return "empty_result", j
     return None, j
@@ -39,7 +39,7 @@ def test_split_matches_bruteforce(replies, reply_rows):
     want = {}
     for rid, r in reply_rows.items():
         reason, j = _outcome(r["reply"])
-        want[rid] = (r["path"], oracle.salvage(r["reply"]), reason is None, reason)
+        want[rid] = (r["path"], bruteforce.salvage(r["reply"]), reason is None, reason)
     assert got == want
     salvaged = {r.request_id: r.json for r in extraction.salvage_replies(replies).collect()}
     assert salvaged == {k: v[1] for k, v in want.items()}
@@ -77,7 +77,7 @@ def test_messages_from_replies(spark, odd, replies, reply_rows):
             for it in obj["items"]:
                 if isinstance(it, dict):
                     name = it.get("name")
-                    it["category"] = "Otros" if name is None else oracle.keyword_label(name, keyword_rows)
+                    it["category"] = "Otros" if name is None else bruteforce.keyword_label(name, keyword_rows)
         want[rid] = (r["path"], obj)
     assert got.keys() == want.keys()
     bad = [k for k in got if got[k] != want[k]]

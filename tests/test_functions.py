@@ -10,7 +10,7 @@ from ticketlake.functions import (
     strict_json_valid,
     validate_category,
 )
-from tests import oracle
+from tests import bruteforce
 
 
 def column_values(spark, values, fn, dtype="string"):
@@ -28,13 +28,13 @@ STRICT_CASES = [
 
 def test_strict_json_matches_python(spark):
     got = column_values(spark, STRICT_CASES, strict_json_valid)
-    want = [oracle.is_valid_json(v) for v in STRICT_CASES]
+    want = [bruteforce.is_valid_json(v) for v in STRICT_CASES]
     assert got == want
 
 
 def test_json_object(spark):
     got = column_values(spark, STRICT_CASES, is_json_object)
-    want = [oracle.is_valid_json(v) and isinstance(oracle.strict_loads(v), dict) for v in STRICT_CASES]
+    want = [bruteforce.is_valid_json(v) and isinstance(bruteforce.strict_loads(v), dict) for v in STRICT_CASES]
     assert got == want
 
 
@@ -48,7 +48,7 @@ REPLIES = [
 
 def test_salvage_matches_python(spark):
     got = column_values(spark, REPLIES, salvage_json)
-    assert got == [oracle.salvage(r) for r in REPLIES]
+    assert got == [bruteforce.salvage(r) for r in REPLIES]
     assert got[1] == '{"total":1}' and got[2] == '{"total":1}' and got[4] is None
 
 
@@ -58,7 +58,7 @@ AMOUNTS = ["2.5", " 2.50 ", "2,99", "null", "NaN", "Infinity", "-0.5", "1e3", "1
 
 def test_decimal_amount(spark):
     got = column_values(spark, AMOUNTS, decimal_amount)
-    assert got == [oracle.decimal_amount(a) for a in AMOUNTS]
+    assert got == [bruteforce.decimal_amount(a) for a in AMOUNTS]
 
 
 def test_double_text_allows_nan_and_infinity(spark):
@@ -74,7 +74,7 @@ DATES = ["2024-03-05", "2024-3-5", "18/03/2024", "2024-02-30", "AAAA-MM-DD", Non
 
 def test_printed_month(spark):
     got = column_values(spark, DATES, printed_month)
-    assert got == [oracle.printed_month(d) for d in DATES]
+    assert got == [bruteforce.printed_month(d) for d in DATES]
 
 
 LABELS = [" Fruta\n", "Fruta", "\tFruta ", "fruta", "Lacteos", "Fruta.", '"Fruta"', "", None,
@@ -83,11 +83,11 @@ LABELS = [" Fruta\n", "Fruta", "\tFruta ", "fruta", "Lacteos", "Fruta.", '"Fruta
 
 def test_validate_category(spark):
     got = column_values(spark, LABELS, validate_category)
-    assert got == [oracle.validate(x) for x in LABELS]
+    assert got == [bruteforce.validate(x) for x in LABELS]
     assert got[0] == "Fruta" and got[3] == "Otros" and got[10] == "Lácteos" and got[11] == "Otros"
-    assert set(got) <= set(oracle.CATEGORIES)
+    assert set(got) <= set(bruteforce.CATEGORIES)
 
 
 @pytest.mark.parametrize("label", ["  Pan ", "Panadería\n", None])
 def test_validate_category_always_one_of_the_14(spark, label):
-    assert column_values(spark, [label], validate_category)[0] in oracle.CATEGORIES
+    assert column_values(spark, [label], validate_category)[0] in bruteforce.CATEGORIES

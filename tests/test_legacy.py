@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from ticketlake.operators import display, legacy
 from ticketlake.schemas import LEGACY, RECEIPT
 from ticketlake.sources.tables import read_table
-from tests import oracle
+from tests import bruteforce
 
 
 @pytest.fixture(scope="module")
@@ -25,7 +25,7 @@ def _array_of_objects(text):
     if text is None:
         return None, False
     try:
-        v = oracle.strict_loads(text)
+        v = bruteforce.strict_loads(text)
     except ValueError:
         return None, True
     if not isinstance(v, list) or any(e is not None and not isinstance(e, dict) for e in v):
@@ -59,7 +59,7 @@ def test_migrate_matches_bruteforce_and_round_trips(legacy_df, legacy_rows):
 def test_published_messages_parse_back(spark, legacy_df, legacy_rows):
     msgs = legacy.legacy_messages(legacy_df).collect()
     assert len(msgs) == len(legacy_rows)
-    assert all(m.key == oracle.sha256_hex(m.value.encode("utf-8")) for m in msgs)
+    assert all(m.key == bruteforce.sha256_hex(m.value.encode("utf-8")) for m in msgs)
     parsed = spark.createDataFrame([(m.value,) for m in msgs], "value string") \
         .select(F.from_json("value", RECEIPT).alias("r")).select("r.*").collect()
     def norm(sm, total, items):

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ticketlake.functions import salvage_json, strict_json_valid, validate_category
 from ticketlake.operators import reports
-from tests import oracle
+from tests import bruteforce
 from tests.helpers import assert_same_rows, messages_df
 
 json_values = st.recursive(
@@ -34,17 +34,17 @@ def json_like(draw):
 def test_strict_validity_and_salvage_agree_with_python(spark, texts):
     df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, t string")
     got = df.orderBy("i").select(strict_json_valid(F.col("t")), salvage_json(F.col("t"))).collect()
-    assert [tuple(r) for r in got] == [(oracle.is_valid_json(t), oracle.salvage(t)) for t in texts]
+    assert [tuple(r) for r in got] == [(bruteforce.is_valid_json(t), bruteforce.salvage(t)) for t in texts]
 
 
 @settings(max_examples=20, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
 @given(st.lists(st.one_of(st.none(), st.text(max_size=12),
-                          st.sampled_from(oracle.CATEGORIES).map(lambda c: f" \t{c}\n")), min_size=1, max_size=30))
+                          st.sampled_from(bruteforce.CATEGORIES).map(lambda c: f" \t{c}\n")), min_size=1, max_size=30))
 def test_validated_label_is_always_a_category(spark, labels):
     df = spark.createDataFrame([(i, t) for i, t in enumerate(labels)], "i int, t string")
     got = [r[0] for r in df.orderBy("i").select(validate_category(F.col("t"))).collect()]
-    assert all(g in oracle.CATEGORIES for g in got)
-    assert got == [oracle.validate(t) for t in labels]
+    assert all(g in bruteforce.CATEGORIES for g in got)
+    assert got == [bruteforce.validate(t) for t in labels]
 
 
 # Receipts made up for the test.

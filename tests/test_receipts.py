@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ticketlake.functions import format_items, format_taxes
 from ticketlake.operators import receipts, reports
-from tests import oracle
+from tests import bruteforce
 from tests.helpers import assert_same_rows, messages_df
 
 # Six receipt messages made up for the test, with planted defects.
@@ -95,8 +95,8 @@ def odd_messages(spark, odd):
 def parsed_odd(odd):
     rows = pq.read_table(f"{odd}/receipt_messages.parquet").to_pylist()
     out = []
-    for pos, r in oracle.distinct_messages(rows).items():
-        reason, receipt = oracle.parse_message(r["value"])
+    for pos, r in bruteforce.distinct_messages(rows).items():
+        reason, receipt = bruteforce.parse_message(r["value"])
         out.append((pos, r, reason, receipt))
     return out
 
@@ -137,7 +137,7 @@ def test_spend_summary_matches_bruteforce(odd_messages, parsed_odd):
         if it is None:
             continue
         a = agg[(rec["supermarket"], it["category"])]
-        p = oracle.decimal_amount(it["total_price"])
+        p = bruteforce.decimal_amount(it["total_price"])
         if p is not None:
             a[0] = (a[0] or 0.0) + p
         a[1] += it["name"] is not None
@@ -152,8 +152,8 @@ def test_month_and_supermarket_reports_match_bruteforce(odd_messages, parsed_odd
     for pos, row, reason, rec in parsed_odd:
         if rec is None:
             continue
-        m = oracle.printed_month(rec["date"])
-        t = oracle.decimal_amount(rec["total"])
+        m = bruteforce.printed_month(rec["date"])
+        t = bruteforce.decimal_amount(rec["total"])
         if m:
             months[m] += 1
         if rec["supermarket"] is not None:
@@ -186,9 +186,9 @@ def test_item_reports_match_bruteforce(odd_messages, parsed_odd):
         u[0] += 1
         raw = it.get("total_price")
         u[1] += raw is None
-        u[2] += raw is not None and oracle.decimal_amount(raw) is None
-        p = oracle.decimal_amount(raw)
-        m = oracle.printed_month(rec["date"])
+        u[2] += raw is not None and bruteforce.decimal_amount(raw) is None
+        p = bruteforce.decimal_amount(raw)
+        m = bruteforce.printed_month(rec["date"])
         if m:
             a = cat_month[(c, m)]
             if p is not None:
@@ -204,7 +204,7 @@ def test_item_reports_match_bruteforce(odd_messages, parsed_odd):
     assert_same_rows([tuple(r) for r in reports.category_distribution(odd_messages).collect()],
                      [(k, v, v / total) for k, v in cats.items()], 1)
     assert_same_rows([tuple(r) for r in reports.item_category_audit(odd_messages).collect()],
-                     [(k, v, k in oracle.CATEGORIES) for k, v in audit.items()], 1)
+                     [(k, v, k in bruteforce.CATEGORIES) for k, v in audit.items()], 1)
     assert_same_rows([tuple(r) for r in reports.unparsed_amounts_report(odd_messages).collect()],
                      [(k, *v) for k, v in unparsed.items()], 1)
     assert_same_rows([tuple(r) for r in reports.spend_by_category_month(odd_messages).collect()],
@@ -218,7 +218,7 @@ def test_receipt_lines_match_bruteforce(odd_messages, parsed_odd):
     for pos, row, rec, i, it in _items(parsed_odd):
         it = it or {}
         want.append((*pos, i, row["key"], rec["supermarket"], rec["date"], it.get("name"), it.get("category"),
-                     *[oracle.decimal_amount(it.get(a)) for a in
+                     *[bruteforce.decimal_amount(it.get(a)) for a in
                        ["quantity", "unit_price", "total_price", "discount", "original_price"]]))
     got = [tuple(r) for r in reports.receipt_lines(odd_messages).collect()]
     assert_same_rows(got, want, 4)
@@ -234,7 +234,7 @@ def test_approximate_reports_within_bounds(odd_messages, parsed_odd):
             names[rec["supermarket"]].add(it["name"])
     for pos, row, reason, rec in parsed_odd:
         if rec and rec["supermarket"] is not None:
-            t = oracle.decimal_amount(rec["total"])
+            t = bruteforce.decimal_amount(rec["total"])
             if t is not None:
                 totals[rec["supermarket"]].append(t)
     got = {r.supermarket: r.n_products for r in
@@ -257,11 +257,11 @@ def test_approximate_reports_within_bounds(odd_messages, parsed_odd):
 def test_resent_receipts_match_bruteforce(odd_messages, odd):
     rows = pq.read_table(f"{odd}/receipt_messages.parquet").to_pylist()
     groups = collections.defaultdict(list)
-    for pos, r in oracle.distinct_messages(rows).items():
-        reason, rec = oracle.parse_message(r["value"])
+    for pos, r in bruteforce.distinct_messages(rows).items():
+        reason, rec = bruteforce.parse_message(r["value"])
         if rec is not None:
             groups[r["value"]].append(r)
-    want = [(oracle.sha256_hex(v), len(rs), sorted({r["key"] for r in rs if r["key"] is not None}),
+    want = [(bruteforce.sha256_hex(v), len(rs), sorted({r["key"] for r in rs if r["key"] is not None}),
              min(r["timestamp"] for r in rs), max(r["timestamp"] for r in rs))
             for v, rs in groups.items() if len(rs) >= 2]
     got = [(r.value_sha256, r.n_messages, r.keys, r.first_seen, r.last_seen)
@@ -271,7 +271,7 @@ def test_resent_receipts_match_bruteforce(odd_messages, odd):
 
 def test_receipt_total_reconciliation_matches_bruteforce(odd_messages, parsed_odd):
     def amount_sum(elements, field):
-        vals = [oracle.decimal_amount((e or {}).get(field)) for e in elements or []]
+        vals = [bruteforce.decimal_amount((e or {}).get(field)) for e in elements or []]
         vals = [v for v in vals if v is not None]
         return sum(vals) if vals else None
 
@@ -283,7 +283,7 @@ def test_receipt_total_reconciliation_matches_bruteforce(odd_messages, parsed_od
         if rec is None:
             continue
         lines, taxes = amount_sum(rec["items"], "total_price"), amount_sum(rec["taxes"], "amount")
-        sub, tot = oracle.decimal_amount(rec["subtotal"]), oracle.decimal_amount(rec["total"])
+        sub, tot = bruteforce.decimal_amount(rec["subtotal"]), bruteforce.decimal_amount(rec["total"])
         want.append((*pos, rec["supermarket"], len(rec["items"] or []), lines, taxes, sub, tot,
                      ok(lines, sub), ok(tot, None if sub is None else sub + (taxes or 0.0))))
     got = [tuple(r) for r in reports.receipt_total_reconciliation(odd_messages).collect()]

@@ -101,7 +101,7 @@ def to_silver(messages: DataFrame) -> DataFrame:
 
 
 def receipt_text_columns(parsed: DataFrame) -> list[Column]:
-    """Original layout: items and taxes as compact JSON text, null fields
+    """Text layout: items and taxes as compact JSON text, null fields
     left out, a null or wrongly shaped array null; amounts as doubles."""
     r = F.col("receipt")
     cols = [F.col(c) for c in POSITION]
@@ -116,7 +116,7 @@ def receipt_text_columns(parsed: DataFrame) -> list[Column]:
 
 
 def to_silver_text(messages: DataFrame) -> DataFrame:
-    """One row per message in the original receipt-table layout."""
+    """One row per message in the text layout of the receipt table."""
     parsed = parse_messages(messages)
     return distinct_positions(parsed.select(*receipt_text_columns(parsed)))
 

@@ -70,7 +70,7 @@ SILVER = T.StructType(
     + [T.StructField("is_corrupt", T.BooleanType())]
 )
 
-# Receipt table of the original layout: items and taxes as JSON text.
+# Receipt table in the text layout: items and taxes as JSON text.
 SILVER_TEXT = T.StructType(
     [T.StructField("topic", T.StringType()),
      T.StructField("partition", T.IntegerType()),

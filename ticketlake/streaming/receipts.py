@@ -4,7 +4,7 @@ Silver appends one typed row per message.  Gold is the spend summary by
 supermarket and category; by default it is cumulative over every message
 so far (a streaming aggregation in complete mode, rewritten after each
 update).  ``latest_batch`` instead overwrites gold with the summary of the
-last micro-batch alone, as the original job did.
+last micro-batch alone.
 """
 
 from pyspark.sql import DataFrame, SparkSession, types as T
@@ -31,7 +31,7 @@ def start_silver(messages: DataFrame, silver_path: str, checkpoint: str,
 
 def start_silver_text(messages: DataFrame, silver_path: str, checkpoint: str,
                       trigger: str | None = "5 seconds") -> StreamingQuery:
-    """The original silver stream: items and taxes as JSON text."""
+    """Silver in the text layout: items and taxes as JSON text."""
     return append_parquet(receipts.to_silver_text(messages), silver_path, checkpoint, trigger,
                           name="silver_text")
 
@@ -107,8 +107,8 @@ def receipt_stream_to_silver(spark: SparkSession, tables: str) -> DataFrame:
     return _once(spark, tables, "stream_silver", start_silver, SILVER)
 
 
-def stream_silver_reference_layout(spark: SparkSession, tables: str) -> DataFrame:
-    """Stream the exported topic into the original silver layout once."""
+def stream_silver_text_layout(spark: SparkSession, tables: str) -> DataFrame:
+    """Stream the exported topic into silver in the text layout once."""
     return _once(spark, tables, "stream_silver_text", start_silver_text, SILVER_TEXT)
 
 
