@@ -72,6 +72,17 @@ def keyword_labels(names: DataFrame, keywords: DataFrame) -> DataFrame:
     return best.select("name", validate_category(F.col("best.category")).alias("label"))
 
 
+def categorize_names(names: DataFrame, lexicon: DataFrame | None = None,
+                     classifier: Callable[[], Callable] | None = None) -> DataFrame:
+    """Label distinct names by the keyword ``lexicon`` or, when given, by a
+    caller's ``classifier`` (a factory called once per partition)."""
+    if classifier is not None:
+        return categorize_with_model(names, classifier).select("name", "label")
+    if lexicon is None:
+        raise ValueError("give a keyword lexicon or a classifier")
+    return keyword_labels(names, lexicon)
+
+
 def categorize_products(messages: DataFrame, keywords: DataFrame) -> DataFrame:
     """Keyword label of every distinct item name in the receipts."""
     return keyword_labels(item_names(messages), keywords)

@@ -55,6 +55,11 @@ def classify_replies(replies: DataFrame) -> DataFrame:
     )
 
 
+def split_rejects(classified: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The two sides of ``classify_replies`` output: accepted and rejected."""
+    return classified.where(F.col("accepted")), classified.where(~F.col("accepted"))
+
+
 def extraction_outcomes_by_model(replies: DataFrame) -> DataFrame:
     """Requests per model and outcome, with the share of the model's requests."""
     once = distinct_requests(replies.select("request_id", "model", "reply"))

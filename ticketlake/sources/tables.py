@@ -108,3 +108,27 @@ def overwrite(df: DataFrame, path: str) -> None:
 def append(df: DataFrame, path: str) -> None:
     """Append ``df`` to the table at ``path``."""
     df.write.mode("append").parquet(path)
+
+
+def read_silver(spark: SparkSession, path: str, json_columns: bool = False) -> DataFrame:
+    """Every receipt of a silver table; an absent table gives no rows.
+
+    With ``json_columns`` the table is in the text layout and items and taxes
+    are parsed back from JSON text to arrays.
+    """
+    from ticketlake.operators.silver import decode_nested
+    from ticketlake.schemas import SILVER, SILVER_TEXT
+    if json_columns:
+        return decode_nested(read_or_empty(spark, path, SILVER_TEXT))
+    return read_or_empty(spark, path, SILVER)
+
+
+def read_gold(spark: SparkSession, path: str) -> DataFrame:
+    """The spend summary rows as stored, not re-aggregated."""
+    from ticketlake.schemas import GOLD
+    return read_or_empty(spark, path, GOLD)
+
+
+def write_gold(summary: DataFrame, path: str) -> None:
+    """Replace the whole spend summary table."""
+    overwrite(summary, path)

@@ -8,7 +8,7 @@ files of the same shape, such as an export of the topic.
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from ticketlake.schemas import MESSAGE, RECEIPT_TOPIC
+from ticketlake.schemas import MESSAGE, RECEIPT_FIELDS, RECEIPT_TOPIC
 from ticketlake.sources.tables import read_table, stream_table
 
 
@@ -45,6 +45,28 @@ def stream_kafka(spark: SparkSession, bootstrap_servers: str, topic: str = RECEI
     return reader.load()
 
 
+def read_receipt_stream(spark: SparkSession, source: str, fmt: str = "kafka", **options) -> DataFrame:
+    """The receipt topic as a stream: Kafka bootstrap servers, or a folder of
+    exported files of the same shape (``fmt`` = ``parquet``)."""
+    if fmt == "kafka":
+        return stream_kafka(spark, source, **options)
+    return spark.readStream.schema(MESSAGE).format(fmt).load(source)
+
+
+def receipt_messages(receipts: DataFrame, key: str = "ticket_id") -> DataFrame:
+    """One ``(key, value)`` message per receipt row: the value is compact JSON
+    of the ten receipt fields (null fields left out), the key the receipt id."""
+    fields = [F.col(f) for f in RECEIPT_FIELDS if f in receipts.columns]
+    return receipts.select(F.col(key).cast("string").alias("key"), F.to_json(F.struct(*fields)).alias("value"))
+
+
+def publish_receipts(receipts: DataFrame, fmt: str, path: str | None = None,
+                     topic: str = RECEIPT_TOPIC, options: dict[str, str] | None = None) -> None:
+    """Serialise receipts to JSON messages keyed by ``ticket_id`` and write
+    them to Kafka or a file sink in one bulk write; a failed write raises."""
+    publish(receipt_messages(receipts), fmt, path, topic, options)
+
+
 def publish(messages: DataFrame, fmt: str, path: str | None = None,
             topic: str = RECEIPT_TOPIC, options: dict[str, str] | None = None) -> None:
     """Write ``(key, value)`` messages to Kafka or to a file sink.

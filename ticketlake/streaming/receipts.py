@@ -22,6 +22,12 @@ CUMULATIVE = "cumulative"
 LATEST_BATCH = "latest_batch"
 
 
+def write_silver(silver: DataFrame, silver_path: str, checkpoint: str,
+                 trigger: str | None = "5 seconds") -> StreamingQuery:
+    """Append a silver stream to an unpartitioned Parquet table."""
+    return append_parquet(silver, silver_path, checkpoint, trigger, name="silver")
+
+
 def start_silver(messages: DataFrame, silver_path: str, checkpoint: str,
                  trigger: str | None = "5 seconds") -> StreamingQuery:
     """Append one typed silver row per message; corrupt messages are flagged
