@@ -104,3 +104,14 @@ def test_extract_receipts_isolates_failures(spark):
     assert got["/u/1.jpg"][0] is None and "cannot read" in got["/u/1.jpg"][1]
     assert all(got[p][0] == '{"bytes": %d}' % (3 + i) and got[p][1] is None
                for i, p in enumerate(f"/u/{i}.jpg" for i in range(6)) if i != 1)
+
+
+def test_reply_with_repeated_keys_is_published_as_salvaged(spark, odd):
+    from pyspark.sql import functions as F
+    keywords = read_table(spark, odd, "category_keywords", CATEGORY_KEYWORD)
+    # Replies made up for the test.
+    df = spark.createDataFrame([(1, "/a.jpg", '{"total":1,"total":2}'), (2, "/b.jpg", '{"total":1}')],
+                               "request_id long, path string, json string")
+    got = {r.request_id: r.value for r in extraction.receipt_messages_from_replies(df, keywords).collect()}
+    assert got[1] == '{"total":1,"total":2}'
+    assert json.loads(got[2]) == {"total": 1, "items": []}

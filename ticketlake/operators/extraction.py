@@ -88,7 +88,7 @@ def receipt_messages_from_replies(accepted: DataFrame, keywords: DataFrame,
     name (Otros for a null or absent name).  Everything else is kept as
     parsed JSON.  The rewrite runs on Spark's VARIANT type, in the JVM.
     """
-    parsed = accepted.select("request_id", F.col(key).alias("key"),
+    parsed = accepted.select("request_id", F.col(key).alias("key"), "json",
                              F.try_parse_json(F.col("json")).alias("v"))
     items = F.try_variant_get(F.col("v"), "$.items", "array<variant>")
     lines = parsed.select("request_id", F.posexplode(items).alias("pos", "item")) \
@@ -120,8 +120,11 @@ def receipt_messages_from_replies(accepted: DataFrame, keywords: DataFrame,
         F.map_filter(top, lambda k, _: k != "items"),
         F.create_map(F.lit("items"), F.to_variant_object(new_items)),
     )
-    value = F.when(items.isNotNull() | items_missing, F.to_json(F.to_variant_object(rebuilt))) \
-        .otherwise(F.to_json(v))
+    # A reply with repeated object keys cannot be read as VARIANT; it is
+    # published as salvaged.
+    value = (F.when(v.isNull(), F.col("json"))
+             .when(items.isNotNull() | items_missing, F.to_json(F.to_variant_object(rebuilt)))
+             .otherwise(F.to_json(v)))
     return joined.select("request_id", "key", value.alias("value"))
 
 
