@@ -303,3 +303,28 @@ def test_supermarket_name_variants_matches_bruteforce(odd_messages, parsed_odd):
     got = {r.normalized: (r.n_variants, r.n_receipts, [(v.name, v.receipts) for v in r.variants])
            for r in reports.supermarket_name_variants(odd_messages).collect()}
     assert got == want
+
+
+def test_purchase_lag_by_month_matches_bruteforce(odd_messages, parsed_odd):
+    import datetime
+    lags = collections.defaultdict(list)
+    for pos, row, reason, rec in parsed_odd:
+        if rec is None:
+            continue
+        m = bruteforce.printed_month(rec["date"])
+        if m is None:
+            continue
+        y, mo, d = (int(x) for x in rec["date"].split("-"))
+        ts = row["timestamp"].replace(tzinfo=None) if row["timestamp"].tzinfo else row["timestamp"]
+        lags[m].append((ts - datetime.datetime(y, mo, d)).total_seconds() / 3600)
+    got = {r.month: r for r in reports.purchase_lag_by_month(odd_messages).collect()}
+    assert set(got) == set(lags)
+    for m, vals in lags.items():
+        vals.sort()
+        r = got[m]
+        assert r.ticket_count == len(vals)
+        assert abs(r.max_hours - vals[-1]) < 1e-6
+        assert r.late_over_30d == sum(v > 720 for v in vals)
+        for q, v in ((0.5, r.p50_hours), (0.9, r.p90_hours)):
+            ranks = [i + 1 for i, x in enumerate(vals) if abs(x - v) < 1e-6]
+            assert ranks and min(abs(k - q * len(vals)) for k in ranks) <= 0.01 * len(vals) + 1

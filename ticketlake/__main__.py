@@ -29,6 +29,7 @@ JOBS = {
     "resent_receipts": reports.resent_receipts,
     "receipt_total_reconciliation": reports.receipt_total_reconciliation,
     "supermarket_name_variants": reports.supermarket_name_variants,
+    "purchase_lag_by_month": reports.purchase_lag_by_month,
     "silver_from_topic_export": silver.silver_from_topic_export,
     "quarantine_corrupt_messages": silver.quarantine_corrupt_messages,
     "categorize_products": enrichment.categorize_products,

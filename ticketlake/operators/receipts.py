@@ -168,12 +168,14 @@ def receipt_items(messages: DataFrame, header: list[str],
 
 
 def receipt_headers(messages: DataFrame,
-                    fields: dict[str, Callable[[Column], Column]]) -> DataFrame:
+                    fields: dict[str, Callable[[Column], Column]],
+                    keep: tuple[str, ...] = ()) -> DataFrame:
     """One row per message whose value is one JSON object, with the given
-    header fields as functions of the ``receipt`` struct."""
+    header fields as functions of the ``receipt`` struct, plus the message
+    columns named in ``keep``."""
     parsed = parse_messages(messages)
     r = F.col("receipt")
-    slim = parsed.select(*POSITION, r.isNotNull().alias("_object"),
+    slim = parsed.select(*POSITION, *keep, r.isNotNull().alias("_object"),
                          *[fn(r).alias(n) for n, fn in fields.items()])
     return distinct_positions(slim).where(F.col("_object")).drop("_object")
 

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Window, functions as F
 
 from ticketlake.functions.amounts import decimal_amount
 from ticketlake.functions.categories import valid_category
-from ticketlake.functions.dates import printed_month
+from ticketlake.functions.dates import printed_date, printed_month
 from ticketlake.functions.json_text import is_json_object
 from ticketlake.functions.text import nfc_lower
 from ticketlake.operators.receipts import distinct_positions, receipt_headers, receipt_items
@@ -297,3 +297,26 @@ def supermarket_name_variants(messages: DataFrame) -> DataFrame:
                                              F.col("n").alias("receipts")))).alias("variants"),
     )
     return grouped.where(F.col("n_variants") > 1)
+
+
+def purchase_lag_by_month(messages: DataFrame, accuracy: int = 10000) -> DataFrame:
+    """Per printed month: how long after the purchase receipts reach the topic.
+
+    The lag is the record time minus the start of the printed date, in
+    hours (negative when a record time precedes its printed date).
+    ``p50_hours`` and ``p90_hours`` are approximate percentiles (rank error
+    about 1/accuracy); ``max_hours`` and ``late_over_30d`` (receipts more
+    than 30 days late) are exact.  This sizes how far back late data reaches,
+    which is why the streaming reports keep no watermark.
+    """
+    timed = receipt_headers(messages, {"day": lambda r: printed_date(r["date"])}, keep=("timestamp",)) \
+        .where(F.col("day").isNotNull())
+    lag = (F.unix_micros(F.col("timestamp")) - F.unix_micros(F.col("day").cast("timestamp"))) / F.lit(3.6e9)
+    with_lag = timed.select(F.date_format("day", "yyyy-MM").alias("month"), lag.alias("lag"))
+    q = F.percentile_approx("lag", [0.5, 0.9], accuracy)
+    return with_lag.groupBy("month").agg(
+        F.count(F.lit(1)).alias("ticket_count"),
+        q[0].alias("p50_hours"), q[1].alias("p90_hours"),
+        F.max("lag").alias("max_hours"),
+        F.count_if(F.col("lag") > 30 * 24).cast("long").alias("late_over_30d"),
+    )

@@ -108,3 +108,8 @@ def receipt_total_reconciliation(spark: SparkSession, tables: str) -> DataFrame:
 def supermarket_name_variants(spark: SparkSession, tables: str) -> DataFrame:
     """Supermarket spellings that differ only in case, accents' encoding or spacing."""
     return reports.supermarket_name_variants(read_messages(spark, tables))
+
+
+def purchase_lag_by_month(spark: SparkSession, tables: str) -> DataFrame:
+    """Per printed month, how long after the purchase receipts reach the topic."""
+    return reports.purchase_lag_by_month(read_messages(spark, tables))
