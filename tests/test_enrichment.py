@@ -149,3 +149,24 @@ def test_categorize_with_model_validates_and_survives_failures(spark):
 
     got = {r.name: r.label for r in enrichment.categorize_with_model(names, make, batch_size=1).collect()}
     assert got == {"leche": "Lácteos", "pan": "Otros", "boom": "Otros", "x": "Fruta"}
+
+
+def test_learned_categories_held_out_accuracy(spark, data_dir):
+    """Names held out of training by a hash split are never seen, so this
+    measures the word model alone (about 0.8 at sf0.1, against a 0.14
+    majority-class baseline)."""
+    from ticketlake.schemas import CATEGORY_REPLY
+    replies = read_table(spark, f"{data_dir}/sf0.1", "category_replies", CATEGORY_REPLY) \
+        .where(F.col("product_name").isNotNull())
+    held = F.abs(F.xxhash64("product_name")) % 5 == 0
+    train, test = replies.where(~held), replies.where(held)
+    votes = collections.defaultdict(collections.Counter)
+    for r in enrichment.validate_labels(test).groupBy("product_name", "label").count().collect():
+        votes[r.product_name][r.label] += r["count"]
+    names = spark.createDataFrame([(n,) for n in votes], "name string")
+    predicted = {r.name: r.label for r in enrichment.learn_categories(train, names).collect()}
+    truth = {n: c.most_common(1)[0][0] for n, c in votes.items()}
+    accuracy = sum(predicted[n] == t for n, t in truth.items()) / len(truth)
+    baseline = collections.Counter(truth.values()).most_common(1)[0][1] / len(truth)
+    assert len(truth) > 100
+    assert accuracy >= 0.6 and accuracy > 3 * baseline
