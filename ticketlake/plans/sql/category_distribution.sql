@@ -1,4 +1,6 @@
 -- Items and share of items per written category.
+-- DuckDB's JSON reader also accepts bare NaN or Infinity and trailing commas, which the job
+-- treats as invalid JSON; this statement holds for tables without them.
 WITH msg AS (
   -- One row per position: rows repeating a position are copies.
   SELECT topic, "partition", "offset", any_value(key) AS key, any_value(value) AS value
