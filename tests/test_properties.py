@@ -5,7 +5,7 @@ import json
 from hypothesis import HealthCheck, given, settings, strategies as st
 from pyspark.sql import functions as F
 
-from ticketlake.functions import salvage_json, strict_json_valid, validate_category
+from ticketlake.functions import is_json_object, salvage_json, strict_json_valid, validate_category
 from ticketlake.operators import reports
 from tests import bruteforce
 from tests.helpers import assert_same_rows, messages_df
@@ -33,8 +33,11 @@ def json_like(draw):
 @given(st.lists(json_like(), min_size=1, max_size=40))
 def test_strict_validity_and_salvage_agree_with_python(spark, texts):
     df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, t string")
-    got = df.orderBy("i").select(strict_json_valid(F.col("t")), salvage_json(F.col("t"))).collect()
-    assert [tuple(r) for r in got] == [(bruteforce.is_valid_json(t), bruteforce.salvage(t)) for t in texts]
+    got = df.orderBy("i").select(strict_json_valid(F.col("t")), salvage_json(F.col("t")),
+                                 is_json_object(F.col("t"))).collect()
+    want = [(bruteforce.is_valid_json(t), bruteforce.salvage(t),
+             bruteforce.is_valid_json(t) and isinstance(bruteforce.strict_loads(t), dict)) for t in texts]
+    assert [tuple(r) for r in got] == want
 
 
 @settings(max_examples=20, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])

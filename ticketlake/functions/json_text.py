@@ -23,27 +23,38 @@ STRICT_JSON_OPTIONS = {
     "mode": "PERMISSIVE",
 }
 
+# Any JSON value, each element copied out as text.
 _ANY_ARRAY = T.ArrayType(T.StringType())
+# Objects only: the reader checks every token but keeps none of the fields.
+_OBJECT_ARRAY = T.ArrayType(T.StructType([]))
 _JSON_WS = "[ \\t\\n\\r]*"
 
 
-def _array_size(text: Column) -> Column:
-    parsed = F.from_json(text, _ANY_ARRAY, STRICT_JSON_OPTIONS)
+def _array_size(text: Column, schema: T.ArrayType = _ANY_ARRAY) -> Column:
+    parsed = F.from_json(text, schema, STRICT_JSON_OPTIONS)
     return F.coalesce(F.size(parsed), F.lit(-1))
 
 
+def _single_value(text: Column, schema: T.ArrayType) -> Column:
+    one = _array_size(F.concat(F.lit("["), text, F.lit("]")), schema)
+    two = _array_size(F.concat(F.lit("["), text, F.lit(","), text, F.lit("]")), schema)
+    return (one == 1) & (two == 2)
+
+
 def strict_json_valid(text: Column) -> Column:
     """True when ``text`` is exactly one valid JSON value (JSON white space
     around it allowed); false for null, empty or anything else."""
-    one = _array_size(F.concat(F.lit("["), text, F.lit("]")))
-    two = _array_size(F.concat(F.lit("["), text, F.lit(","), text, F.lit("]")))
-    return F.coalesce((one == 1) & (two == 2), F.lit(False))
+    return F.coalesce(_single_value(text, _ANY_ARRAY), F.lit(False))
 
 
 def is_json_object(text: Column) -> Column:
-    """True when ``text`` is exactly one JSON object."""
+    """True when ``text`` is exactly one JSON object.
+
+    Parsed into empty structs, so the reader validates every token without
+    copying the object out: cheaper than the general check on large texts.
+    """
     return F.coalesce(
-        F.regexp_like(text, F.lit("^" + _JSON_WS + "\\{")) & strict_json_valid(text),
+        F.regexp_like(text, F.lit("^" + _JSON_WS + "\\{")) & _single_value(text, _OBJECT_ARRAY),
         F.lit(False),
     )
 
