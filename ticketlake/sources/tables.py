@@ -49,38 +49,30 @@ def read_table(spark: SparkSession, folder: str, name: str,
     return spread(reader.parquet(table_path(folder, name)))
 
 
-def _input_files(spark: SparkSession, path: str) -> list[str]:
+def _scan_splits(spark: SparkSession, path: str, schema: T.StructType) -> int:
+    """Input splits a batch scan of ``path`` would have now; 0 when unknown."""
     try:
-        return spark.read.parquet(path).inputFiles()
-    except AnalysisException:
-        return []
-
-
-def _is_single_file(files: list[str], path: str) -> bool:
-    return len(files) == 1 and files[0].rstrip("/").endswith(path.rstrip("/").split("/")[-1])
+        return spark.read.schema(schema).parquet(path).rdd.getNumPartitions()
+    except Exception:
+        return 0
 
 
 def stream_table(spark: SparkSession, folder: str, name: str, schema: T.StructType,
                  max_files_per_trigger: int | None = None) -> DataFrame:
     """Read table ``name`` of ``folder`` as a file stream.
 
-    A directory table streams its part files as they are added.  A table
-    stored as one file is streamed from the folder with a file-name filter,
-    since a file source needs a directory.
+    The table is named by a one-name glob, ``folder/{NAME.parquet}``, which a
+    file source accepts whether the table is one file or a directory of part
+    files, without listing the files on the driver first.
     """
-    path = table_path(folder, name)
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    files = _input_files(spark, path)
-    if _is_single_file(files, path):
-        stream = reader.option("pathGlobFilter", f"{name}.parquet").parquet(folder)
-    else:
-        stream = reader.parquet(path)
-    # A table of fewer files than cores would be parsed by few tasks per batch;
-    # only small tables have so few files, so the added exchange stays small.
+    stream = reader.parquet(f"{folder.rstrip('/')}/{{{name}.parquet}}")
+    # A table of fewer splits than cores would be parsed by few tasks per
+    # batch; only small tables have so few, so the added exchange stays small.
     cores = cluster_cores(spark)
-    if len(files) < cores:
+    if _scan_splits(spark, table_path(folder, name), schema) < cores:
         stream = stream.repartition(cores)
     return stream
 
