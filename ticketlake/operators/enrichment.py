@@ -16,7 +16,7 @@ from ticketlake.functions.categories import strip_space, valid_category, validat
 from ticketlake.functions.text import nfc_lower
 from ticketlake.operators.joins import broadcast_if_small
 from ticketlake.operators.receipts import distinct_positions, parse_messages, receipt_items
-from ticketlake.schemas import CATEGORIES, FALLBACK_CATEGORY, ITEM, POSITION
+from ticketlake.schemas import FALLBACK_CATEGORY, ITEM, POSITION
 
 # A word: a maximal run of letters and digits.
 _WORD = "[\\p{L}\\p{N}]+"
@@ -230,9 +230,3 @@ def categorize_with_model(names: DataFrame, make_classifier: Callable[[], Classi
     raw = names.select("name").mapInPandas(classify, "name string, reply string")
     return raw.withColumn("label", validate_category(F.col("reply")))
 
-
-__all__ = [
-    "CATEGORIES", "item_names", "keyword_lexicon", "keyword_labels", "categorize_products",
-    "attach_labels", "attach_categories", "validate_labels", "category_reply_audit",
-    "learn_categories", "categorize_with_model",
-]

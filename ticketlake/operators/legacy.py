@@ -5,7 +5,7 @@ from pyspark.sql import Column, DataFrame, functions as F
 from ticketlake.functions.json_text import STRICT_JSON_OPTIONS, strict_json_valid
 from ticketlake.operators.reports import summarize_spend
 from ticketlake.functions.amounts import decimal_amount
-from ticketlake.schemas import ITEMS, POSITION, RECEIPT_FIELDS, SILVER, TAXES
+from ticketlake.schemas import ITEMS, RECEIPT_FIELDS, SILVER, TAXES
 
 _ARRAY_START = "^[ \\t\\n\\r]*\\["
 
@@ -89,6 +89,3 @@ def spend_from_receipts(receipts: DataFrame) -> DataFrame:
     )
     return summarize_spend(lines)
 
-
-__all__ = ["POSITION", "migrate_legacy", "legacy_messages", "all_receipts", "spend_from_receipts",
-           "parse_object_array"]
