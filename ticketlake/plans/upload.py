@@ -26,8 +26,7 @@ def upload_flow(spark: SparkSession, files: DataFrame, keywords: DataFrame,
     scanned = images.scan_images(files)
     routed = images.triage_images(scanned)
     overwrite(routed.where(F.col("action") == images.REJECT), f"{folder}/rejected_files")
-    usable = scanned.join(routed.where(F.col("action") != images.REJECT).select("path"), "path", "left_semi")
-    replies = extraction.extract_receipts(usable, make_extractor, model=model)
+    replies = extraction.extract_receipts(images.routable(scanned), make_extractor, model=model)
     with_ids = replies.withColumn("request_id", F.xxhash64("path", "replied_at"))
     overwrite(with_ids, f"{folder}/replies")
     classified = extraction.classify_replies(spark.read.parquet(f"{folder}/replies"))

@@ -59,8 +59,7 @@ def start_extraction(files: DataFrame, make_extractor: Callable[[], Callable], r
     """Call the extraction model once per arriving, triaged image and append
     raw replies or errors."""
     # Rejected formats are never sent to the model.
-    usable = files.where(images.content_format(F.col("content")) != images.UNKNOWN) \
-        .select("path", "content")
+    usable = images.routable(files).select("path", "content")
     replies = extraction.extract_receipts(usable, make_extractor, model=model)
     return append_parquet(replies, replies_path, checkpoint, trigger, name="extraction")
 
