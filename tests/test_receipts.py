@@ -328,3 +328,76 @@ def test_purchase_lag_by_month_matches_bruteforce(odd_messages, parsed_odd):
         for q, v in ((0.5, r.p50_hours), (0.9, r.p90_hours)):
             ranks = [i + 1 for i, x in enumerate(vals) if abs(x - v) < 1e-6]
             assert ranks and min(abs(k - q * len(vals)) for k in ranks) <= 0.01 * len(vals) + 1
+
+
+def _drop_nulls(elements):
+    if elements is None:
+        return None
+    return [None if e is None else {k: v for k, v in e.items() if v is not None} for e in elements]
+
+
+def test_text_layout_matches_bruteforce(odd_messages, parsed_odd):
+    got = {(r.topic, r.partition, r.offset): (
+        r.supermarket, None if r.items is None else json.loads(r.items),
+        None if r.taxes is None else json.loads(r.taxes), r.total)
+        for r in receipts.to_silver_text(odd_messages).collect()}
+    want = {}
+    for pos, row, reason, rec in parsed_odd:
+        rec = rec or {}
+        total = rec.get("total")
+        want[pos] = (rec.get("supermarket"), _drop_nulls(rec.get("items")), _drop_nulls(rec.get("taxes")),
+                     None if total is None else _double(total))
+    assert got.keys() == want.keys()
+    bad = [k for k in got if got[k][:3] != want[k][:3]
+           or not (got[k][3] == want[k][3] or (got[k][3] != got[k][3] and want[k][3] != want[k][3]))]
+    assert not bad, [(got[k], want[k]) for k in bad[:3]]
+
+
+def test_live_listing_matches_bruteforce(spark, odd, parsed_odd):
+    from ticketlake.plans import legacy as legacy_jobs
+
+    def render(elements, fmt):
+        if elements is None or any(e is None for e in elements):
+            return "Error al parsear"
+        return "\n".join(fmt(e) for e in elements)
+
+    def shown(value, missing):
+        return missing if value is None else value
+
+    item = lambda e: (f"- {shown(e['name'], 'N/A')} (x{shown(e['quantity'], '1')}): "
+                      f"{shown(e['total_price'], 'N/A')} - {shown(e['category'], 'N/A')}")
+    tax = lambda e: f"- {shown(e['name'], 'N/A')}: {shown(e['amount'], 'N/A')}"
+    out = legacy_jobs.dashboard_listing_live(spark, odd)
+    got = {(r.topic, r.partition, r.offset): (r["items"], r["taxes"]) for r in out.collect()}
+    want = {pos: (render((rec or {}).get("items"), item), render((rec or {}).get("taxes"), tax))
+            for pos, row, reason, rec in parsed_odd}
+    bad = [(k, got.get(k), want.get(k)) for k in set(got) | set(want) if got.get(k) != want.get(k)]
+    assert not bad, bad[:3]
+
+
+def test_combined_spend_matches_bruteforce(spark, odd, parsed_odd):
+    from ticketlake.plans import legacy as legacy_jobs
+    agg = collections.defaultdict(lambda: [None, 0])
+
+    def add(supermarket, items):
+        for it in items or []:
+            if it is None:
+                continue
+            a = agg[(supermarket, it.get("category"))]
+            p = bruteforce.decimal_amount(it.get("total_price"))
+            if p is not None:
+                a[0] = (a[0] or 0.0) + p
+            a[1] += it.get("name") is not None
+
+    for pos, row, reason, rec in parsed_odd:
+        if rec is not None:
+            add(rec["supermarket"], rec["items"])
+    for r in pq.read_table(f"{odd}/legacy_receipts.parquet").to_pylist():
+        try:
+            items = bruteforce.strict_loads(r["items"]) if r["items"] is not None else None
+        except ValueError:
+            items = None
+        if isinstance(items, list) and all(e is None or isinstance(e, dict) for e in items):
+            add(r["supermarket"], items)
+    got = [tuple(r) for r in legacy_jobs.combined_spend_by_supermarket_category(spark, odd).collect()]
+    assert_same_rows(got, [(*k, *v) for k, v in agg.items()], 2)
