@@ -7,10 +7,11 @@ update).  ``latest_batch`` instead overwrites gold with the summary of the
 last micro-batch alone.
 """
 
-from pyspark.sql import DataFrame, SparkSession, types as T
+from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 from pyspark.errors import StreamingQueryException
 from pyspark.sql.streaming import StreamingQuery
 
+from ticketlake.functions.dates import printed_month
 from ticketlake.operators import receipts, reports
 from ticketlake.schemas import GOLD, MESSAGE, SILVER, SILVER_TEXT
 from ticketlake.session import run_folder
@@ -23,16 +24,23 @@ LATEST_BATCH = "latest_batch"
 
 
 def write_silver(silver: DataFrame, silver_path: str, checkpoint: str,
-                 trigger: str | None = "5 seconds") -> StreamingQuery:
-    """Append a silver stream to an unpartitioned Parquet table."""
+                 trigger: str | None = "5 seconds", by_month: bool = False) -> StreamingQuery:
+    """Append a silver stream to a Parquet table.
+
+    With ``by_month`` the table is partitioned by the printed month (null
+    for undated receipts), so month filters prune files.
+    """
+    if by_month:
+        silver = silver.withColumn("month", printed_month(F.col("date")))
+        return append_parquet(silver, silver_path, checkpoint, trigger, name="silver", partition_by=["month"])
     return append_parquet(silver, silver_path, checkpoint, trigger, name="silver")
 
 
 def start_silver(messages: DataFrame, silver_path: str, checkpoint: str,
-                 trigger: str | None = "5 seconds") -> StreamingQuery:
+                 trigger: str | None = "5 seconds", by_month: bool = False) -> StreamingQuery:
     """Append one typed silver row per message; corrupt messages are flagged
     and kept.  Repeated positions are dropped with streaming state."""
-    return append_parquet(receipts.to_silver(messages), silver_path, checkpoint, trigger, name="silver")
+    return write_silver(receipts.to_silver(messages), silver_path, checkpoint, trigger, by_month)
 
 
 def start_silver_text(messages: DataFrame, silver_path: str, checkpoint: str,
