@@ -302,7 +302,7 @@ def supermarket_name_variants(messages: DataFrame) -> DataFrame:
 def purchase_lag_by_month(messages: DataFrame, accuracy: int = 10000) -> DataFrame:
     """Per printed month: how long after the purchase receipts reach the topic.
 
-    The lag is the record time minus the start of the printed date, in
+    The lag is the record time minus the start (UTC) of the printed date, in
     hours (negative when a record time precedes its printed date).
     ``p50_hours`` and ``p90_hours`` are approximate percentiles (rank error
     about 1/accuracy); ``max_hours`` and ``late_over_30d`` (receipts more
@@ -311,7 +311,9 @@ def purchase_lag_by_month(messages: DataFrame, accuracy: int = 10000) -> DataFra
     """
     timed = receipt_headers(messages, {"day": lambda r: printed_date(r["date"])}, keep=("timestamp",)) \
         .where(F.col("day").isNotNull())
-    lag = (F.unix_micros(F.col("timestamp")) - F.unix_micros(F.col("day").cast("timestamp"))) / F.lit(3.6e9)
+    # Printed dates are read as UTC days, whatever the session time zone.
+    day_start = F.unix_date(F.col("day")).cast("double") * F.lit(86400.0 * 1e6)
+    lag = (F.unix_micros(F.col("timestamp")).cast("double") - day_start) / F.lit(3.6e9)
     with_lag = timed.select(F.date_format("day", "yyyy-MM").alias("month"), lag.alias("lag"))
     q = F.percentile_approx("lag", [0.5, 0.9], accuracy)
     return with_lag.groupBy("month").agg(
