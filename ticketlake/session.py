@@ -6,20 +6,36 @@ folder must be shared by all executors (HDFS, object store); jobs never fall
 back to a machine-local temporary folder.
 """
 
+import tempfile
 import time
 import uuid
 
 from pyspark.sql import SparkSession
 
 
+def _local_master(spark: SparkSession) -> bool:
+    try:
+        return spark.sparkContext.master.startswith("local")
+    except Exception:
+        return False
+
+
 def shared_folder(spark: SparkSession) -> str:
-    """The cluster's shared checkpoint folder."""
+    """The cluster's shared checkpoint folder.
+
+    When the setting is absent and Spark runs in local mode, where the one
+    machine is the whole cluster, a fresh temporary folder is taken and set
+    on the session.  On a cluster the setting is required.
+    """
     folder = spark.conf.get("spark.checkpoint.dir", None)
     if not folder:
         try:
             folder = spark.sparkContext.getCheckpointDir()
         except Exception:
             folder = None
+    if not folder and _local_master(spark):
+        folder = tempfile.mkdtemp(prefix="ticketlake-")
+        spark.conf.set("spark.checkpoint.dir", folder)
     if not folder:
         raise RuntimeError("spark.checkpoint.dir is not set: give output paths explicitly "
                            "or name a folder every executor can reach")
