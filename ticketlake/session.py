@@ -23,9 +23,9 @@ def _local_master(spark: SparkSession) -> bool:
 def shared_folder(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder.
 
-    When the setting is absent and Spark runs in local mode, where the one
-    machine is the whole cluster, a fresh temporary folder is taken and set
-    on the session.  On a cluster the setting is required.
+    When no checkpoint folder is set and Spark runs in local mode, where the
+    one machine is the whole cluster, a fresh temporary folder is taken and
+    made the context's checkpoint folder.  On a cluster the setting is required.
     """
     folder = spark.conf.get("spark.checkpoint.dir", None)
     if not folder:
@@ -35,7 +35,7 @@ def shared_folder(spark: SparkSession) -> str:
             folder = None
     if not folder and _local_master(spark):
         folder = tempfile.mkdtemp(prefix="ticketlake-")
-        spark.conf.set("spark.checkpoint.dir", folder)
+        spark.sparkContext.setCheckpointDir(folder)
     if not folder:
         raise RuntimeError("spark.checkpoint.dir is not set: give output paths explicitly "
                            "or name a folder every executor can reach")
