@@ -401,3 +401,14 @@ def test_combined_spend_matches_bruteforce(spark, odd, parsed_odd):
             add(r["supermarket"], items)
     got = [tuple(r) for r in legacy_jobs.combined_spend_by_supermarket_category(spark, odd).collect()]
     assert_same_rows(got, [(*k, *v) for k, v in agg.items()], 2)
+
+
+def test_marked_unique_positions_skip_deduplication(spark):
+    from ticketlake.sources.topic import mark_unique_positions
+    values = [SIX[0], SIX[0]]
+    df = messages_df(spark, values, positions=[("t", 0, 1), ("t", 0, 1)])
+    assert receipts.to_silver(df).count() == 1
+    marked = mark_unique_positions(df)
+    assert receipts.to_silver(marked).count() == 2
+    plan = reports.spend_by_supermarket_category(mark_unique_positions(messages_df(spark, SIX)))
+    assert "SortAggregate" not in plan._jdf.queryExecution().executedPlan().toString()

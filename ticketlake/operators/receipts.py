@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, functions as F
 
 from ticketlake.functions.amounts import double_text
 from ticketlake.functions.json_text import STRICT_JSON_OPTIONS, is_json_object
-from ticketlake.schemas import ITEM, POSITION, RECEIPT, RECEIPT_FIELDS
+from ticketlake.schemas import ITEM, POSITION, RECEIPT, RECEIPT_FIELDS, UNIQUE_POSITIONS
 
 _CORRUPT = "_corrupt_record"
 _PARSE_SCHEMA = RECEIPT.add(_CORRUPT, "string")
@@ -35,7 +35,14 @@ def distinct_positions(df: DataFrame) -> DataFrame:
     parsed fields above it: they are never pushed down to the scan, where
     they would parse every message a second time.  On a stream the state
     store keeps the positions seen.
+
+    A source that reads the topic through its offsets (Kafka) delivers each
+    position once per checkpoint and marks ``offset`` with the
+    ``unique_positions`` metadata; such input passes through unchanged, so a
+    long-running stream keeps no de-duplication state.
     """
+    if df.schema["offset"].metadata.get(UNIQUE_POSITIONS):
+        return df
     return df.dropDuplicates(POSITION)
 
 

@@ -58,6 +58,9 @@ MESSAGE = T.StructType([
     T.StructField("timestampType", T.IntegerType()),
 ])
 POSITION = ["topic", "partition", "offset"]
+# Column metadata on ``offset`` saying every position occurs once (a topic read
+# through its offsets), so de-duplication by position can be skipped.
+UNIQUE_POSITIONS = "unique_positions"
 
 # Typed receipt table, one row per message.
 SILVER = T.StructType(

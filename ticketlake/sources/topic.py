@@ -8,7 +8,7 @@ files of the same shape, such as an export of the topic.
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from ticketlake.schemas import MESSAGE, RECEIPT_FIELDS, RECEIPT_TOPIC
+from ticketlake.schemas import MESSAGE, RECEIPT_FIELDS, RECEIPT_TOPIC, UNIQUE_POSITIONS
 from ticketlake.sources.tables import read_table, stream_table
 
 
@@ -42,7 +42,13 @@ def stream_kafka(spark: SparkSession, bootstrap_servers: str, topic: str = RECEI
         reader = reader.option("maxOffsetsPerTrigger", str(max_offsets_per_trigger))
     if min_partitions:
         reader = reader.option("minPartitions", str(min_partitions))
-    return reader.load()
+    return mark_unique_positions(reader.load())
+
+
+def mark_unique_positions(messages: DataFrame) -> DataFrame:
+    """Mark ``offset`` as unique per position, for input read through the
+    topic's offsets, so jobs skip de-duplication by position."""
+    return messages.withColumn("offset", F.col("offset").alias("offset", metadata={UNIQUE_POSITIONS: True}))
 
 
 def read_receipt_stream(spark: SparkSession, source: str, fmt: str = "kafka", **options) -> DataFrame:
