@@ -9,16 +9,26 @@ from ticketlake.schemas import ITEMS, TAXES
 ALWAYS_KEPT = ("items", "taxes")
 
 
-def drop_null_columns(df: DataFrame, keep: tuple[str, ...] = ALWAYS_KEPT) -> DataFrame:
+def drop_null_columns(df: DataFrame, keep: tuple[str, ...] = ALWAYS_KEPT,
+                      materialize: bool = True) -> DataFrame:
     """Drop every column that is null in all rows, except ``keep``.
 
     One aggregate pass counts non-null values per column; only that single
     row reaches the driver.  The result's schema depends on the data, so this
-    is a batch step.
+    is a batch step.  With ``materialize`` the input is first checkpointed to
+    the cluster's checkpoint folder, so the count and the result read it
+    instead of computing it twice (and the lineage is cut).
     """
     probe = [c for c in df.columns if c not in keep]
     if not probe:
         return df
+    if materialize:
+        try:
+            df = df.checkpoint(eager=True)
+        except Exception:
+            # Sessions without a checkpoint folder (or without RDD access)
+            # compute the input twice instead.
+            pass
     counts = df.agg(*[F.count(F.col(c)).alias(c) for c in probe]).first()
     return df.select(*[c for c in df.columns if c in keep or counts[c] > 0])
 
