@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, functions as F
 
 from ticketlake.functions.display import format_items, format_taxes
+from ticketlake.operators.joins import materialize as checkpointed
 from ticketlake.operators.legacy import parse_object_array
 from ticketlake.schemas import ITEMS, TAXES
 
@@ -23,12 +24,7 @@ def drop_null_columns(df: DataFrame, keep: tuple[str, ...] = ALWAYS_KEPT,
     if not probe:
         return df
     if materialize:
-        try:
-            df = df.checkpoint(eager=True)
-        except Exception:
-            # Sessions without a checkpoint folder (or without RDD access)
-            # compute the input twice instead.
-            pass
+        df = checkpointed(df)
     counts = df.agg(*[F.count(F.col(c)).alias(c) for c in probe]).first()
     return df.select(*[c for c in df.columns if c in keep or counts[c] > 0])
 

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, functions as F, types as T
 
 from ticketlake.functions.categories import strip_space, valid_category, validate_category
 from ticketlake.functions.text import nfc_lower
-from ticketlake.operators.joins import broadcast_if_small
+from ticketlake.operators.joins import broadcast_if_small, materialize
 from ticketlake.operators.receipts import distinct_positions, parse_messages, receipt_items
 from ticketlake.schemas import FALLBACK_CATEGORY, ITEM, POSITION
 
@@ -154,8 +154,9 @@ def learn_categories(replies: DataFrame, names: DataFrame, smoothing: float = 1.
     smoothing; a name without known words takes the most frequent label.
     Every step is a join or an aggregation over words or labels.
     """
-    train = validate_labels(replies.where(F.col("product_name").isNotNull())) \
-        .select(F.col("product_name").alias("name"), "label")
+    # Training rows and their words feed several statistics: computed once.
+    train = materialize(validate_labels(replies.where(F.col("product_name").isNotNull()))
+                        .select(F.col("product_name").alias("name"), "label"))
 
     per_name = train.groupBy("name", "label").agg(F.count(F.lit(1)).alias("n"))
     memorised = per_name.groupBy("name").agg(F.min(F.struct((-F.col("n")).alias("neg"), "label")).alias("m")) \
@@ -165,7 +166,7 @@ def learn_categories(replies: DataFrame, names: DataFrame, smoothing: float = 1.
         return df.select("*", F.explode(F.split(nfc_lower(F.col("name")), _NOT_WORD)).alias("word")) \
             .where(F.col("word") != "")
 
-    train_words = words_of(train)
+    train_words = materialize(words_of(train))
     word_label = train_words.groupBy("word", "label").agg(F.count(F.lit(1)).alias("c"))
     vocab = train_words.select(F.count_distinct("word")).scalar()
     all_docs = train.select(F.count(F.lit(1))).scalar()

@@ -1,4 +1,4 @@
-"""Join helpers."""
+"""Join and staging helpers."""
 
 from pyspark.sql import DataFrame, functions as F
 
@@ -16,3 +16,13 @@ def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> Dat
     if df.limit(max_rows + 1).count() <= max_rows:
         return F.broadcast(df)
     return df
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Checkpoint ``df`` to the cluster's checkpoint folder when it feeds
+    several computations, so it is computed once and its lineage is cut.
+    Sessions that cannot checkpoint get ``df`` back unchanged."""
+    try:
+        return df.checkpoint(eager=True)
+    except Exception:
+        return df
