@@ -2,15 +2,36 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from ticketlake.llm import decontamination, similarity_join
+from ticketlake.llm import decontamination, language_id, language_model, similarity_join
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
+def _remainder(id_col: str, divisor: int) -> Column:
+    """The id's share of the rows: the checksum of its text, by remainder."""
+    return F.crc32(F.coalesce(F.col(id_col).cast("string"), F.lit(""))) % divisor
+
+
+def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Log-probabilities of all documents; a fifth of them is held out from the model."""
+    scored = language_model.score_texts(_table(spark, folder, "documents"), _remainder("doc_id", 5) != 1)
+    return scored.select("doc_id", (~F.col("training")).alias("held_out"), "n_tokens", "n_known", "train_tokens",
+                         "base_score", "score")
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """The language of each document, learned from two thirds of the labelled ones."""
+    docs = _table(spark, folder, "documents")
+    held_out = _remainder("doc_id", 3) == 1
+    model = language_id.learn_languages(docs.where(~held_out))
+    found = language_id.identify_languages(docs.select("doc_id", held_out.alias("held_out"), "text"), model)
+    return found.select("doc_id", "held_out", "lang_pred", "score", "languages")
+
+
 def near_copies(spark: SparkSession, folder: str) -> DataFrame:
     """Components of documents whose word-triple sets overlap by 90% or more."""
     return similarity_join.near_copies(_table(spark, folder, "documents"))

@@ -7,6 +7,7 @@ have no words.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -83,6 +84,22 @@ def text_bytes(texts: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarra
     return np.frombuffer(texts.buffers()[2], np.uint8)[offsets[0]: offsets[-1]], offsets - offsets[0]
 
 
+def chunks(data: np.ndarray, letters: np.ndarray) -> Iterator[tuple[int, int]]:
+    """Ranges that cover ``data`` in order, each ending after a separator or at the end."""
+    low = 0
+    while low < len(data):
+        size = _CHUNK
+        while True:
+            high = min(low + size, len(data))
+            gaps = np.flatnonzero(letters[data[low:high]] == 0) if high < len(data) else ()
+            if high == len(data) or len(gaps):
+                break
+            size *= 2
+        high = low + int(gaps[-1]) + 1 if len(gaps) else high
+        yield low, high
+        low = high
+
+
 def words_of(texts: pa.Array | pa.ChunkedArray, letters: np.ndarray) -> Words:
     """Hash every word of ``texts``; ``letters`` says what a word is.
 
@@ -92,18 +109,8 @@ def words_of(texts: pa.Array | pa.ChunkedArray, letters: np.ndarray) -> Words:
     """
     data, offsets = text_bytes(texts)
     values = np.where(letters == 0, np.uint64(0), _BYTE_VALUES[letters])
-    hashes, starts, low = [], [], 0
-    while low < len(data):
-        size = _CHUNK
-        while True:
-            high = min(low + size, len(data))
-            if high == len(data):
-                break
-            gaps = np.flatnonzero(letters[data[low:high]] == 0)
-            if len(gaps):
-                high = low + int(gaps[-1]) + 1
-                break
-            size *= 2
+    hashes, starts = [], []
+    for low, high in chunks(data, letters):
         part = data[low:high]
         inside = letters[part] != 0
         begins = inside.copy()
@@ -118,7 +125,6 @@ def words_of(texts: pa.Array | pa.ChunkedArray, letters: np.ndarray) -> Words:
                 terms *= power[: len(part)]
                 hashes.append(mix(np.add.reduceat(terms, at) * inverse[at]))
             starts.append(at + low)
-        low = high
     if not hashes:
         return Words(np.zeros(0, np.uint64), np.zeros(len(offsets), np.int64))
     return Words(np.concatenate(hashes), np.searchsorted(np.concatenate(starts), offsets))
