@@ -178,27 +178,28 @@ def near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     shared_folder(docs.sparkSession)
     signed = _signatures(docs, id_col, text_col, shingle_words, percent).checkpoint()
     usable = signed.where("doc is not null and n > 0")
-    sets = usable.groupBy("set_a", "set_b").agg(F.min(F.struct("doc", "n", "prefix", "sketch")).alias("least"))
-    entries = sets.select("least.doc", "least.n", "least.sketch", F.posexplode("least.prefix").alias("pos", "token"))
+    sets = (usable.groupBy("set_a", "set_b").agg(F.min(F.struct("doc", "n", "sketch", "prefix")).alias("least"))
+            .select("set_a", "set_b", "least.*").checkpoint())
 
-    least = entries.groupBy("token").agg(F.min(F.struct("pos", "doc", "n", "sketch")).alias("y"),
-                                         F.count("*").alias("holders")).where("holders > 1")
-    first = (entries.alias("x").join(least.select("token", "y", "holders").alias("p"), "token")
-             .select(F.struct("x.doc", "x.n", "x.pos", "x.sketch").alias("x"), "y")
+    # Most prefix shingles have one holder: they go before anything else travels.
+    entries = sets.select("doc", "n", F.posexplode("prefix").alias("pos", "token"))
+    holders = entries.groupBy("token").agg(F.count("*").alias("holders")).where("holders > 1")
+    shared = entries.join(holders, "token").join(sets.select("doc", "sketch"), "doc").checkpoint()
+
+    least = shared.groupBy("token").agg(F.min(F.struct("pos", "doc", "n", "sketch")).alias("y"))
+    first = (shared.select("token", F.struct("doc", "n", "pos", "sketch").alias("x")).join(least, "token")
              .where((F.col("x.doc") != F.col("y.doc")) & _may_link(percent))
              .select(*_pair("x.doc", "y.doc")).distinct().checkpoint())
     links = _verified(first, docs, id_col, text_col, shingle_words, percent).checkpoint()
     joined = connected_components(links)
 
     parts = F.ceil(F.col("holders") / HOT_GROUP).cast("int")
-    shared = (entries.join(least.select("token", "holders"), "token")
-              .join(joined.withColumnRenamed("node", "doc"), "doc", "left")
-              .withColumn("component", F.coalesce("component", "doc")))
-    mixed = (shared.groupBy("token").agg(F.min("component").alias("low"), F.max("component").alias("high"))
-             .where("low != high").select("token"))
-    shared = shared.join(mixed, "token").withColumn("parts", parts)
-    left = shared.withColumn("part", F.pmod(F.xxhash64("doc"), F.col("parts")).cast("int"))
-    right = shared.withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
+    labelled = (shared.join(joined.withColumnRenamed("node", "doc"), "doc", "left")
+                .withColumn("component", F.coalesce("component", "doc")).withColumn("parts", parts))
+    mixed = labelled.groupBy("token").agg(F.min("component").alias("low"), F.max("component").alias("high"))
+    labelled = labelled.join(mixed.where("low != high").select("token"), "token").checkpoint()
+    left = labelled.withColumn("part", F.pmod(F.xxhash64("doc"), F.col("parts")).cast("int"))
+    right = labelled.withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
     second = (left.alias("x").join(
         right.alias("y"),
         (F.col("x.token") == F.col("y.token")) & (F.col("x.part") == F.col("y.part"))
@@ -206,7 +207,7 @@ def near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
         .select(*_pair("x.doc", "y.doc")).distinct().join(first, ["a", "b"], "left_anti").checkpoint())
     links = links.unionByName(_verified(second, docs, id_col, text_col, shingle_words, percent))
 
-    copies = (usable.join(sets.select("set_a", "set_b", F.col("least.doc").alias("b")), ["set_a", "set_b"])
+    copies = (usable.join(sets.select("set_a", "set_b", F.col("doc").alias("b")), ["set_a", "set_b"])
               .select(F.col("doc").alias("a"), "b").where("a != b"))
     found = connected_components(links.unionByName(copies))
     return (signed.select("doc", "n").join(found.withColumnRenamed("node", "doc"), "doc", "left")
