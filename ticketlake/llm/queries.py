@@ -4,7 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from ticketlake.llm import decontamination, language_id, language_model, similarity_join
+from ticketlake.llm import (decontamination, language_id, language_model, secrets, similarity_join, top_vectors, toxicity,
+                            url_filter)
+from ticketlake.session import shared_folder
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -43,3 +45,50 @@ def benchmark_overlaps(spark: SparkSession, folder: str) -> DataFrame:
     return found.select("doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
                         F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
                         (F.col("n_hit") > 0).alias("contaminated"), "items", "spans")
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The five vectors with the highest inner product for every fiftieth vector."""
+    vectors = _table(spark, folder, "embeddings").select("vec_id", top_vectors.quantised(F.col("embedding")).alias("vector"))
+    found = top_vectors.top_inner_products(vectors, vectors.where("vec_id % 50 = 0"))
+    return found.select("query_id", "rank", "vec_id", "score")
+
+
+def toxic_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """A toxicity score for every document, learned from four fifths of the labels."""
+    docs = _table(spark, folder, "documents").select("doc_id", "text")
+    held_out = _remainder("doc_id", 5) == 0
+    labels = _table(spark, folder, "labels").select("doc_id", "toxic")
+    lexicon = toxicity.learn_lexicon(docs.where(~held_out).join(labels, "doc_id"))
+    found = toxicity.score_toxicity(docs.withColumn("held_out", held_out), lexicon, ["doc_id", "held_out"])
+    return found.select("doc_id", "held_out", "score", (F.col("score") >= 0.5).cast("int").alias("predicted"), "terms")
+
+
+#: Rules for parts of the web; the longest that fits decides.
+URL_RULES = {"net/": "block", "example.net/en/": "allow", "example.com/de/": "block", "org/fr/": "allow"}
+#: Words in a host's name that put it on the block list.
+SPAM_WORDS = ["ads", "adult", "bets", "casino", "pills", "porn", "spam", "xxx"]
+
+
+def judged_urls(spark: SparkSession, folder: str) -> DataFrame:
+    """Which pages to keep by their url: by rule, else unless the host's name is one of a spammer."""
+    shared_folder(spark)
+    pages = _table(spark, folder, "pages").select("page_id", "url")
+    rules = spark.createDataFrame(list(URL_RULES.items()), "key string, verdict string")
+    judged = url_filter.judge_urls(pages, rules)
+    spam = F.arrays_overlap(F.split("host", "[.-]"), F.lit(SPAM_WORDS))
+    judged = url_filter.with_membership(judged, "host", judged.where(spam).select(F.col("host").alias("key")).distinct())
+    verdict = F.coalesce("verdict", F.when(F.col("listed"), "block").otherwise("allow"))
+    return judged.select("page_id", "host", "path", "rule", verdict.alias("verdict"), "listed")
+
+
+def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
+    """Credentials in every document, as counts and as spans."""
+    docs = _table(spark, folder, "documents").select("doc_id", secrets.secret_spans(F.col("text")).alias("found"))
+    base = F.filter("found", lambda s: s["kind"] < len(secrets.PATTERNS))
+    count = lambda kind: F.size(F.filter("found", lambda s: s["kind"] == kind)).cast("long")
+    kinds = F.array(*map(F.lit, secrets.KINDS))
+    text = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(
+        ":", F.get(kinds, s["kind"]), s["start"].cast("string"), s["end"].cast("string"))), ",")
+    return docs.select("doc_id", count(0).alias("n_assign"), count(1).alias("n_access"), count(2).alias("n_hex"),
+                       F.sha2(text(base), 256).alias("base_sha256"), text("found").alias("spans"))

@@ -102,6 +102,17 @@ def in_cascade(levels: list[_Level], key: Column) -> Column:
     return found
 
 
+def with_membership(rows: DataFrame, key_col: str, listed: DataFrame) -> DataFrame:
+    """``rows`` with a boolean ``listed``: whether ``key_col`` is a ``key`` of ``listed``; null keys are not."""
+    universe = rows.select(F.col(key_col).alias("key")).where("key is not null").distinct().checkpoint()
+    listed = listed.where("key is not null").select("key").distinct()
+    levels = build_cascade(listed, universe)
+    if levels is None:
+        return (rows.drop("listed").join(listed.select(F.col("key").alias(key_col), F.lit(True).alias("listed")), key_col, "left")
+                .withColumn("listed", F.coalesce("listed", F.lit(False))))
+    return rows.withColumn("listed", F.coalesce(in_cascade(levels, F.col(key_col)), F.lit(False)))
+
+
 def judge_urls(pages: DataFrame, rules: DataFrame, url_col: str = "url") -> DataFrame:
     """``pages`` with ``host``, ``path``, ``rule`` and ``verdict``.
 
