@@ -12,7 +12,7 @@ def sample(rng, insults, n):
         toxic = rng.random() < 0.3
         for _ in range(rng.randint(1, 3) if toxic else 0):
             words.insert(rng.randrange(len(words)), rng.choice(insults)(rng))
-        if not toxic and rng.random() < 0.06:
+        if not toxic and rng.random() < 0.03:
             words.insert(rng.randrange(len(words)), "glorp cake")
         out.append((i, " ".join(words), int(toxic)))
     return out
@@ -24,6 +24,7 @@ def test_held_out_accuracy(spark):
     schema = "doc_id long, text string, toxic int"
     lexicon = learn_lexicon(spark.createDataFrame(sample(rng, insults, 1500) + [(0, None, 0), (0, "x", None)], schema).repartition(4))
     assert len(lexicon.terms) < 8 and " vequ" in lexicon.terms
+    assert " glorp cake " in lexicon.exceptions
     tests = sample(rng, insults, 600)
     got = {r.doc_id: r.score for r in score_toxicity(spark.createDataFrame(tests, schema), lexicon, ["doc_id"]).collect()}
     assert sum((got[i] >= 0.5) == bool(toxic) for i, _, toxic in tests) >= 0.97 * len(tests)

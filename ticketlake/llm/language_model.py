@@ -55,6 +55,19 @@ class _Grams:
         return np.concatenate(([0], np.searchsorted(self.known, np.array(edges, np.uint64)), [len(self.known)]))
 
 
+def _packed(known: np.ndarray) -> bytes:
+    """Sorted hashes as differences, first all lowest bytes, last all highest.
+
+    The high bytes are zero, so the shuffle compresses them away.
+    """
+    return np.diff(known, prepend=np.uint64(0)).view(np.uint8).reshape(-1, 8).T.tobytes()
+
+
+def _unpacked(packed: pa.Buffer) -> np.ndarray:
+    parts = np.frombuffer(packed, np.uint8).reshape(8, -1)
+    return np.cumsum(np.ascontiguousarray(parts.T).view(np.uint64).ravel(), dtype=np.uint64)
+
+
 def _log(values: np.ndarray) -> np.ndarray:
     with np.errstate(divide="ignore"):
         return np.log10(values)
@@ -74,15 +87,15 @@ def _traverse(tokens: list[int], size: int, arcs: dict[int, float], root: list[f
 
 
 def score_texts(docs: DataFrame, training: Column, id_col: str = "doc_id", text_col: str = "text",
-                weight: float = 2.0, block_bytes: int = 6 << 20) -> DataFrame:
+                backoff: float = 0.7, block_bytes: int = 6 << 20) -> DataFrame:
     """``(id, training, n_tokens, n_known, train_tokens, base_score, score)`` per row.
 
     The model learns from the rows for which ``training`` holds.  Tokens are
     words in lower case (A-Z) and one end of text; null texts are empty.
     ``base_score`` is the log10 probability under word frequencies with half a
-    count added, ``score`` that under the automaton.  ``weight`` says how many
-    counts the word frequencies are worth beside a state's own arcs.  In both, the
-    words never seen in training are one further type; the automaton gives it
+    count added, ``score`` that under the automaton.  ``backoff`` is the
+    share of the word frequencies in a state's probabilities; the rest goes to the
+    pairs seen there.  In both scores, the words never seen in training are one further type; the automaton gives it
     the share of training words seen once.
     """
     shared_folder(docs.sparkSession)
@@ -99,11 +112,11 @@ def score_texts(docs: DataFrame, training: Column, id_col: str = "doc_id", text_
         some = np.flatnonzero(np.diff(edges))
         return pa.table({
             "block": pa.array(np.full(len(some), key[0].as_py()), pa.int32()), "part": pa.array(some, pa.int32()),
-            "grams": pa.array([grams.known[edges[i]:edges[i + 1]].tobytes() for i in some], pa.binary()),
+            "grams": pa.array([_packed(grams.known[edges[i]:edges[i + 1]]) for i in some], pa.binary()),
             "counts": pa.array([counts[edges[i]:edges[i + 1]].tobytes() for i in some], pa.binary())})
 
     def answer(key, group):
-        grams = [np.frombuffer(x.as_buffer(), np.uint64) for x in group["grams"]]
+        grams = [_unpacked(x.as_buffer()) for x in group["grams"]]
         counts = np.concatenate([np.frombuffer(x.as_buffer(), np.int32) for x in group["counts"]])
         known, index = np.unique(np.concatenate(grams), return_inverse=True)
         totals = np.bincount(index, counts, len(known)).astype(np.int64)
@@ -133,11 +146,11 @@ def score_texts(docs: DataFrame, training: Column, id_col: str = "doc_id", text_
         words, pairs = grams.index[:n], grams.index[n:]
         base = np.log10((totals[words] + 0.5) / (tokens + 0.5 * (types + 1)))
         share = np.where(totals > 0, totals * (1 - unseen) / max(tokens, 1), unseen)
-        root, failure = _log(share), np.where(totals > 0, _log(weight / (totals + weight)), 0.0)
+        root, failure = _log(share), np.where(totals > 0, math.log10(backoff), 0.0)
         arc, at = np.unique(pairs[totals[pairs] > 0], return_index=True)
         ends = grams.second[totals[pairs] > 0][at]
         state, word = words[ends - 1], words[ends]
-        weights = _log((totals[arc] + weight * share[word]) / (totals[state] + weight))
+        weights = _log((1 - backoff) * totals[arc] / totals[state] + backoff * share[word])
         arcs = dict(zip((state * len(totals) + word).tolist(), weights.tolist()))
         root, failure, read = root.tolist(), failure.tolist(), words.tolist()
         bounds = grams.first.tolist()

@@ -131,7 +131,8 @@ def _calibrated(rows: DataFrame, lexicon: Lexicon, least_texts: int) -> Lexicon:
                     seen |= {folded[before:end]} if before >= 0 else set()
                 found.update((phrase, int(label)) for phrase in seen)
         if found:
-            yield pd.DataFrame([(p, n * (1 - label), n * label) for (p, label), n in found.items()], columns=["phrase", "harmless", "toxic"])
+            yield pd.DataFrame([(phrase, n * (1 - label), n * label) for (phrase, label), n in found.items()],
+                               columns=["phrase", "harmless", "toxic"])
 
     safe = (rows.mapInPandas(phrases, "phrase string, harmless long, toxic long").groupBy("phrase")
             .agg(F.sum("harmless").alias("harmless"), F.sum("toxic").alias("toxic"))
@@ -174,7 +175,8 @@ def score_toxicity(docs: DataFrame, lexicon: Lexicon, id_cols: list[str], text_c
                 scores.append(density / (density + lexicon.middle))
                 terms.append(sorted({text[a:b].strip() for a, b, _ in hits}))
             yield pa.RecordBatch.from_arrays(
-                [*batch.columns[:-1], pa.array(scores, pa.float64()), pa.array(terms, pa.list_(pa.string()))], [*id_cols, "score", "terms"])
+                [*batch.columns[:-1], pa.array(scores, pa.float64()), pa.array(terms, pa.list_(pa.string()))],
+                [*id_cols, "score", "terms"])
 
     fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in kept.schema.fields[:-1])
     return kept.mapInArrow(score, f"{fields}, score double, terms array<string>")
