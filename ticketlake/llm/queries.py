@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from ticketlake.llm import (decontamination, language_id, language_model, secrets, similarity_join, top_vectors, toxicity,
-                            url_filter)
+from ticketlake.llm import (decontamination, html_text, language_id, language_model, piece_sampling, secrets, similarity_join,
+                            top_vectors, toxicity, url_filter)
 from ticketlake.session import shared_folder
 
 
@@ -92,3 +94,28 @@ def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
         ":", F.get(kinds, s["kind"]), s["start"].cast("string"), s["end"].cast("string"))), ",")
     return docs.select("doc_id", count(0).alias("n_assign"), count(1).alias("n_access"), count(2).alias("n_hex"),
                        F.sha2(text(base), 256).alias("base_sha256"), text("found").alias("spans"))
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The visible text of every page, with its layout."""
+    return html_text.extract_text(_table(spark, folder, "pages"))
+
+
+def sampled_pieces(spark: SparkSession, folder: str, vocabulary_file: str | None = None) -> DataFrame:
+    """Two segmentations of every document, and whether decoding each restores the text.
+
+    The vocabulary is that of ``vocabulary_file``, or of ``piece_bpe_32k.model`` in the
+    folder that the environment variable TOKENIZER_DIR names.
+    """
+    return encoded_twice(_table(spark, folder, "documents"), vocabulary_file)
+
+
+def encoded_twice(docs: DataFrame, vocabulary_file: str | None = None) -> DataFrame:
+    """``doc_id, sample, pieces, log_prob, inclusion, restored`` for documents."""
+    path = vocabulary_file or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    vocabulary = piece_sampling.read_vocabulary(path)
+    docs = docs.select("doc_id", F.xxhash64(F.coalesce("text", F.lit(""))).alias("digest"), "text")
+    encoded = piece_sampling.sample_pieces(docs, vocabulary, ["doc_id", "digest"])
+    decoded = piece_sampling.join_pieces(encoded.withColumn("kept", F.col("pieces")), vocabulary)
+    return decoded.select("doc_id", "sample", F.col("kept").alias("pieces"), "log_prob", "inclusion",
+                          (F.xxhash64("text") == F.col("digest")).alias("restored"))

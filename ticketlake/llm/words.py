@@ -60,11 +60,11 @@ def _powers(factor: int, count: int) -> np.ndarray:
     return np.cumprod(out, dtype=np.uint64)
 
 
-_BYTE_VALUES = mix(np.arange(1, 257, dtype=np.uint64))
+BYTE_VALUES = mix(np.arange(1, 257, dtype=np.uint64))
 _tables: dict[str, np.ndarray] = {}
 
 
-def _power_tables(count: int) -> tuple[np.ndarray, np.ndarray]:
+def power_tables(count: int) -> tuple[np.ndarray, np.ndarray]:
     if len(_tables.get("power", ())) < count:
         _tables["power"] = _powers(_FACTOR, count)
         _tables["inverse"] = _powers(pow(_FACTOR, -1, _MASK + 1), count)
@@ -108,7 +108,7 @@ def words_of(texts: pa.Array | pa.ChunkedArray, letters: np.ndarray) -> Words:
     beyond itself.
     """
     data, offsets = text_bytes(texts)
-    values = np.where(letters == 0, np.uint64(0), _BYTE_VALUES[letters])
+    values = np.where(letters == 0, np.uint64(0), BYTE_VALUES[letters])
     hashes, starts = [], []
     for low, high in chunks(data, letters):
         part = data[low:high]
@@ -119,7 +119,7 @@ def words_of(texts: pa.Array | pa.ChunkedArray, letters: np.ndarray) -> Words:
         begins[rows] = inside[rows]
         at = np.flatnonzero(begins)
         if len(at):
-            power, inverse = _power_tables(len(part))
+            power, inverse = power_tables(len(part))
             with np.errstate(over="ignore"):
                 terms = values[part]
                 terms *= power[: len(part)]
