@@ -105,7 +105,7 @@ class _Lattice:
         arcs.append((lone, lone + 1, words.single[data[lone]]))
         low, high, self.piece = (np.concatenate(x) for x in zip(*arcs))
 
-        order = np.lexsort((low, ends[low] - low))
+        order = np.argsort((ends[low] - low) * size + low, kind="stable")
         low, high, self.piece = low[order], high[order], self.piece[order]
         total, final = np.zeros(size + 1), high == ends[low]
         scores = words.weight[self.piece]
@@ -126,7 +126,7 @@ class _Lattice:
         summed = np.cumsum(self.chance)
         upto = summed - np.concatenate(([0.0], summed))[self.first[self.low]]
         upto[np.diff(self.low, append=size) > 0] = 1.0
-        self.steps = self.low + np.minimum(upto, 1.0)
+        self.upto = upto
 
     def walk(self, at: np.ndarray, ends: np.ndarray, seeds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Draw a way from each node to its word's end: arcs in order, and how many each."""
@@ -135,7 +135,11 @@ class _Lattice:
         while len(active):
             with np.errstate(over="ignore"):
                 chance = _uniform(seeds[active] + counts[active].astype(np.uint64) * _STEP)
-            arc = np.searchsorted(self.steps, at + chance, side="right")
+            arc = self.first[at]
+            later = np.flatnonzero(self.upto[arc] < chance)
+            while len(later):
+                arc[later] += 1
+                later = later[self.upto[arc[later]] < chance[later]]
             taken.append((active, arc))
             counts[active] += 1
             more = self.high[arc] < ends[active]
