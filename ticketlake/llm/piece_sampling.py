@@ -30,7 +30,8 @@ from ticketlake.llm.words import BYTE_VALUES, power_tables, mix, text_bytes
 
 #: Longer words are cut, so that one word's lattice stays small.
 WORD_BYTES = 48
-_BATCH_BYTES = 4 << 20
+#: Texts are segmented, and pieces joined, about so many bytes or pieces at a time.
+_PART = 1 << 20
 _STEP, _SAMPLE = np.uint64(0xD1B54A32D192ED03), np.uint64(0x8CB92BA72F3D8DD7)
 
 
@@ -268,6 +269,13 @@ def _results(lattice: _Lattice, paths: list[_Path], queue: list) -> list[tuple]:
     return out
 
 
+def _parts(lengths: pa.Array) -> list[tuple[int, int]]:
+    """Ranges of rows that together hold about ``_PART`` elements each."""
+    part = np.cumsum(pc.fill_null(lengths, 0).to_numpy().astype(np.int64)) // _PART
+    bounds = np.flatnonzero(np.diff(part, prepend=-1, append=-2))
+    return list(zip(bounds[:-1].tolist(), bounds[1:].tolist()))
+
+
 def sample_pieces(docs: DataFrame, vocabulary: Vocabulary, key_cols: list[str], text_col: str = "text",
                   samples: int = 2, seed: int = 0) -> DataFrame:
     """``key_cols`` with ``sample`` (from 1), ``pieces``, ``log_prob`` and ``inclusion``.
@@ -285,9 +293,7 @@ def sample_pieces(docs: DataFrame, vocabulary: Vocabulary, key_cols: list[str],
         for batch in batches:
             seeds = batch.column(len(key_cols)).to_numpy().view(np.uint64)
             texts = batch.column(len(key_cols) + 1)
-            parts = np.cumsum(pc.fill_null(pc.binary_length(texts), 0).to_numpy().astype(np.int64)) // _BATCH_BYTES
-            for part in np.unique(parts):
-                low, high = np.searchsorted(parts, [part, part + 1])
+            for low, high in _parts(pc.binary_length(texts)):
                 found = _segment(texts.slice(low, high - low), seeds[low:high], samples, sent.value)
                 row = pa.array(np.repeat(np.arange(low, high), [len(f) for f in found]))
                 flat = [(i + 1, *f) for many in found for i, f in enumerate(many)]
@@ -311,14 +317,18 @@ def join_pieces(encoded: DataFrame, vocabulary: Vocabulary, pieces_col: str = "p
         sizes = np.array([len(t) for t in sent.value])
         begin, letters = np.cumsum(sizes) - sizes, np.frombuffer(b"".join(sent.value), np.uint8)
         for batch in batches:
-            pieces = batch.column(len(kept))
-            ids = pieces.flatten().to_numpy()
-            length = sizes[ids]
-            ends = np.concatenate(([0], np.cumsum(length)))
-            data = letters[np.repeat(begin[ids] - ends[:-1], length) + np.arange(ends[-1])].tobytes()
-            bounds = ends[np.concatenate(([0], np.cumsum(pc.fill_null(pc.list_value_length(pieces), 0).to_numpy())))].tolist()
-            texts = [data[a + 1:b].decode() if ok else None for a, b, ok in zip(bounds, bounds[1:], pieces.is_valid().to_pylist())]
-            yield pa.RecordBatch.from_arrays([*batch.columns[:-1], pa.array(texts, pa.string())], [*kept, out_col])
+            for low, high in _parts(pc.list_value_length(batch.column(len(kept)))):
+                part = batch.slice(low, high - low)
+                pieces = part.column(len(kept))
+                ids = pieces.flatten().to_numpy()
+                length = sizes[ids]
+                ends = np.concatenate(([0], np.cumsum(length)))
+                data = letters[np.repeat(begin[ids] - ends[:-1], length) + np.arange(ends[-1])].tobytes()
+                counts = pc.fill_null(pc.list_value_length(pieces), 0).to_numpy()
+                bounds = ends[np.concatenate(([0], np.cumsum(counts)))].tolist()
+                texts = [data[a + 1:b].decode() if ok else None
+                         for a, b, ok in zip(bounds, bounds[1:], pieces.is_valid().to_pylist())]
+                yield pa.RecordBatch.from_arrays([*part.columns[:-1], pa.array(texts, pa.string())], [*kept, out_col])
 
     fields = [f"`{f.name}` {f.dataType.simpleString()}" for f in encoded.select(*kept).schema]
     return encoded.select(*kept, pieces_col).mapInArrow(decode, ", ".join([*fields, f"`{out_col}` string"]))
