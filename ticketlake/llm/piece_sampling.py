@@ -31,7 +31,9 @@ from ticketlake.llm.words import BYTE_VALUES, power_tables, mix, text_bytes
 #: Longer words are cut, so that one word's lattice stays small.
 WORD_BYTES = 48
 #: Texts are segmented, and pieces joined, about so many bytes or pieces at a time.
-_PART = 1 << 20
+_PART = 2 << 20
+#: Paths that share a start of this log-probability are too rare ever to come next.
+_NEVER = -100.0
 _STEP, _SAMPLE = np.uint64(0xD1B54A32D192ED03), np.uint64(0x8CB92BA72F3D8DD7)
 
 
@@ -106,28 +108,31 @@ class _Lattice:
         arcs.append((lone, lone + 1, words.single[data[lone]]))
         low, high, self.piece = (np.concatenate(x) for x in zip(*arcs))
 
-        order = np.argsort((ends[low] - low) * size + low, kind="stable")
-        low, high, self.piece = low[order], high[order], self.piece[order]
+        # Arcs go by their start's distance from the word's end, so each start comes after all it leads to.
+        left = ends[low] - low
+        order = np.argsort((left * size + low) * (2 * WORD_BYTES) + high - low)
+        low, high, left, self.piece = low[order], high[order], left[order], self.piece[order]
+        first = np.flatnonzero(np.diff(low, prepend=-1))
+        count = np.diff(np.append(first, len(low)))
         total, final = np.zeros(size + 1), high == ends[low]
         scores = words.weight[self.piece]
-        left = ends[low] - low
-        bounds = np.searchsorted(left, np.arange(1, int(left.max(initial=0)) + 2))
-        for a, b in zip(bounds[:-1], bounds[1:]):
+        level = np.searchsorted(left[first], np.arange(1, int(left.max(initial=0)) + 2))
+        for a, b in zip(level[:-1], level[1:]):
             if a < b:
-                scores[a:b] += np.where(final[a:b], 0.0, total[high[a:b]])
-                first = np.flatnonzero(np.diff(low[a:b], prepend=-1))
-                top = np.maximum.reduceat(scores[a:b], first)
-                count = np.diff(np.append(first, b - a))
-                total[low[a:b][first]] = top + np.log(np.add.reduceat(np.exp(scores[a:b] - np.repeat(top, count)), first))
-        order = np.argsort(low, kind="stable")
-        self.low, self.high, self.piece = low[order], high[order], self.piece[order]
-        self.log_chance = np.minimum(0.0, (scores - total[low])[order])
+                arcs = slice(first[a], first[b - 1] + count[b - 1])
+                scores[arcs] += np.where(final[arcs], 0.0, total[high[arcs]])
+                starts = first[a:b] - first[a]
+                top = np.maximum.reduceat(scores[arcs], starts)
+                total[low[first[a:b]]] = top + np.log(np.add.reduceat(np.exp(scores[arcs] - np.repeat(top, count[a:b])), starts))
+        self.low, self.high = low, high
+        self.log_chance = np.minimum(0.0, scores - total[low])
         self.chance = np.exp(self.log_chance)
-        self.first = np.searchsorted(self.low, np.arange(size + 1))
+        #: The first arc of each node, and how many it has.
+        self.first, self.count = np.zeros(size + 1, np.int64), np.zeros(size + 1, np.int64)
+        self.first[low[first]], self.count[low[first]] = first, count
         summed = np.cumsum(self.chance)
-        upto = summed - np.concatenate(([0.0], summed))[self.first[self.low]]
-        upto[np.diff(self.low, append=size) > 0] = 1.0
-        self.upto = upto
+        self.upto = summed - np.repeat(summed[first] - self.chance[first], count)
+        self.upto[first + count - 1] = 1.0
 
     def walk(self, at: np.ndarray, ends: np.ndarray, seeds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Draw a way from each node to its word's end: arcs in order, and how many each."""
@@ -231,14 +236,20 @@ def _segment(texts: pa.Array, seeds: np.ndarray, count: int, vocabulary: Vocabul
 
 def _branch(lattice: _Lattice, path: _Path, start: int, count: int, index: int, queue: list, draw: np.random.Generator) -> None:
     """Queue the best sets of paths that leave ``path`` at its arcs from ``start`` on."""
-    logs = lattice.log_chance[path.arcs]
+    size = 128
+    while True:
+        logs = lattice.log_chance[path.arcs[: start + size]]
+        reach = np.cumsum(logs) - logs
+        if start + size >= len(path.arcs) or reach[-1] < _NEVER:
+            break
+        size *= 4
     with np.errstate(divide="ignore"):
-        mass = (np.cumsum(logs) - logs + np.log(np.maximum(0.0, -np.expm1(logs))))[start:]
+        mass = (reach + np.log(np.maximum(0.0, -np.expm1(logs))))[start:]
         values = -np.logaddexp(-path.value, np.log(draw.exponential(size=len(mass))) - mass)
     best = np.argpartition(-values, count)[:count] if len(values) > count else range(len(values))
     for at in best:
         arc = path.arcs[start + at]
-        if values[at] > -np.inf and lattice.first[lattice.low[arc] + 1] - lattice.first[lattice.low[arc]] > 1:
+        if values[at] > -np.inf and lattice.count[lattice.low[arc]] > 1:
             heapq.heappush(queue, (-float(values[at]), index, start + int(at), (int(arc),)))
 
 
@@ -247,7 +258,7 @@ def _leave(lattice: _Lattice, row: int, paths: list[_Path], queue: list, draw: n
     value, index, at, used = heapq.heappop(queue)
     path = paths[index]
     node = lattice.low[path.arcs[at]]
-    arcs = np.setdiff1d(np.arange(lattice.first[node], lattice.first[node + 1]), used)
+    arcs = np.setdiff1d(np.arange(lattice.first[node], lattice.first[node] + lattice.count[node]), used)
     chances = lattice.chance[arcs]
     arc = int(draw.choice(arcs, p=chances / chances.sum()))
     if len(arcs) > 1:
@@ -269,6 +280,20 @@ def _results(lattice: _Lattice, paths: list[_Path], queue: list) -> list[tuple]:
     return out
 
 
+def _speller(pieces: list[bytes]):
+    """A function from piece ids and their number in each row to all bytes and where each row begins."""
+    sizes = np.array([len(t) for t in pieces])
+    begin, letters = np.cumsum(sizes) - sizes, np.frombuffer(b"".join(pieces), np.uint8)
+
+    def spell(ids: np.ndarray, counts: np.ndarray) -> tuple[bytes, list[int]]:
+        length = sizes[ids]
+        ends = np.concatenate(([0], np.cumsum(length)))
+        data = letters[np.repeat(begin[ids] - ends[:-1], length) + np.arange(ends[-1])].tobytes()
+        return data, ends[np.concatenate(([0], np.cumsum(counts)))].tolist()
+
+    return spell
+
+
 def _parts(lengths: pa.Array) -> list[tuple[int, int]]:
     """Ranges of rows that together hold about ``_PART`` elements each."""
     part = np.cumsum(pc.fill_null(lengths, 0).to_numpy().astype(np.int64)) // _PART
@@ -278,11 +303,12 @@ def _parts(lengths: pa.Array) -> list[tuple[int, int]]:
 
 def sample_pieces(docs: DataFrame, vocabulary: Vocabulary, key_cols: list[str], text_col: str = "text",
                   samples: int = 2, seed: int = 0) -> DataFrame:
-    """``key_cols`` with ``sample`` (from 1), ``pieces``, ``log_prob`` and ``inclusion``.
+    """``key_cols`` with ``sample`` (from 1), ``pieces``, ``log_prob``, ``inclusion`` and ``restored``.
 
     A row for each of up to ``samples`` distinct segmentations, fewer if a text has
     fewer.  ``log_prob`` is the natural logarithm of a segmentation's probability,
-    ``inclusion`` the probability that the sample holds it, given the others.
+    ``inclusion`` the probability that the sample holds it, given the others, and
+    ``restored`` says whether the pieces, decoded, spell the text again.
     Null and empty texts have one segmentation without pieces.  Rows with the same
     keys and text get the same samples.
     """
@@ -290,22 +316,28 @@ def sample_pieces(docs: DataFrame, vocabulary: Vocabulary, key_cols: list[str],
     kept = docs.select(*key_cols, F.xxhash64(F.lit(seed), *key_cols).alias("row_seed"), F.col(text_col).alias("row_text"))
 
     def encode(batches):
+        spell = _speller(sent.value.text)
         for batch in batches:
             seeds = batch.column(len(key_cols)).to_numpy().view(np.uint64)
             texts = batch.column(len(key_cols) + 1)
             for low, high in _parts(pc.binary_length(texts)):
                 found = _segment(texts.slice(low, high - low), seeds[low:high], samples, sent.value)
-                row = pa.array(np.repeat(np.arange(low, high), [len(f) for f in found]))
+                rows = np.repeat(np.arange(low, high), [len(f) for f in found])
                 flat = [(i + 1, *f) for many in found for i, f in enumerate(many)]
                 number, pieces, chance, inside = zip(*flat)
-                bounds = np.cumsum([0, *map(len, pieces)]).astype(np.int32)
+                counts, ids = np.array([len(p) for p in pieces]), np.concatenate(pieces)
+                bounds = np.concatenate(([0], np.cumsum(counts))).astype(np.int32)
+                data, ends = spell(ids, counts)
+                whole = [(t.as_py() or "").encode() for t in texts.slice(low, high - low)]
+                same = [data[a + 1:b] == whole[r - low] for r, a, b in zip(rows.tolist(), ends, ends[1:])]
                 yield pa.RecordBatch.from_arrays(
-                    [*(c.take(row) for c in batch.columns[:len(key_cols)]), pa.array(number, pa.int32()),
-                     pa.ListArray.from_arrays(bounds, pa.array(np.concatenate(pieces))), pa.array(chance), pa.array(inside)],
-                    [*key_cols, "sample", "pieces", "log_prob", "inclusion"])
+                    [*(c.take(pa.array(rows)) for c in batch.columns[:len(key_cols)]), pa.array(number, pa.int32()),
+                     pa.ListArray.from_arrays(bounds, pa.array(ids)), pa.array(chance), pa.array(inside), pa.array(same)],
+                    [*key_cols, "sample", "pieces", "log_prob", "inclusion", "restored"])
 
     fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.select(*key_cols).schema)
-    return kept.mapInArrow(encode, f"{fields}, sample int, pieces array<int>, log_prob double, inclusion double")
+    return kept.mapInArrow(
+        encode, f"{fields}, sample int, pieces array<int>, log_prob double, inclusion double, restored boolean")
 
 
 def join_pieces(encoded: DataFrame, vocabulary: Vocabulary, pieces_col: str = "pieces", out_col: str = "text") -> DataFrame:
@@ -314,18 +346,12 @@ def join_pieces(encoded: DataFrame, vocabulary: Vocabulary, pieces_col: str = "p
     kept = [c for c in encoded.columns if c not in (pieces_col, out_col)]
 
     def decode(batches):
-        sizes = np.array([len(t) for t in sent.value])
-        begin, letters = np.cumsum(sizes) - sizes, np.frombuffer(b"".join(sent.value), np.uint8)
+        spell = _speller(sent.value)
         for batch in batches:
             for low, high in _parts(pc.list_value_length(batch.column(len(kept)))):
                 part = batch.slice(low, high - low)
                 pieces = part.column(len(kept))
-                ids = pieces.flatten().to_numpy()
-                length = sizes[ids]
-                ends = np.concatenate(([0], np.cumsum(length)))
-                data = letters[np.repeat(begin[ids] - ends[:-1], length) + np.arange(ends[-1])].tobytes()
-                counts = pc.fill_null(pc.list_value_length(pieces), 0).to_numpy()
-                bounds = ends[np.concatenate(([0], np.cumsum(counts)))].tolist()
+                data, bounds = spell(pieces.flatten().to_numpy(), pc.fill_null(pc.list_value_length(pieces), 0).to_numpy())
                 texts = [data[a + 1:b].decode() if ok else None
                          for a, b, ok in zip(bounds, bounds[1:], pieces.is_valid().to_pylist())]
                 yield pa.RecordBatch.from_arrays([*part.columns[:-1], pa.array(texts, pa.string())], [*kept, out_col])

@@ -113,9 +113,4 @@ def sampled_pieces(spark: SparkSession, folder: str, vocabulary_file: str | None
 def encoded_twice(docs: DataFrame, vocabulary_file: str | None = None) -> DataFrame:
     """``doc_id, sample, pieces, log_prob, inclusion, restored`` for documents."""
     path = vocabulary_file or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
-    vocabulary = piece_sampling.read_vocabulary(path)
-    docs = docs.select("doc_id", F.xxhash64(F.coalesce("text", F.lit(""))).alias("digest"), "text")
-    encoded = piece_sampling.sample_pieces(docs, vocabulary, ["doc_id", "digest"])
-    decoded = piece_sampling.join_pieces(encoded.withColumn("kept", F.col("pieces")), vocabulary)
-    return decoded.select("doc_id", "sample", F.col("kept").alias("pieces"), "log_prob", "inclusion",
-                          (F.xxhash64("text") == F.col("digest")).alias("restored"))
+    return piece_sampling.sample_pieces(docs, piece_sampling.read_vocabulary(path), ["doc_id"])
