@@ -99,19 +99,39 @@ def test_extract_receipts_isolates_failures(spark):
         return extract
 
     got = {r.path: (r.reply, r.error) for r in
-           extraction.extract_receipts(images, make, batch_size=3, retries=1).collect()}
+           extraction.extract_receipts(images, make, retries=1).collect()}
     assert len(got) == 6
     assert got["/u/1.jpg"][0] is None and "cannot read" in got["/u/1.jpg"][1]
     assert all(got[p][0] == '{"bytes": %d}' % (3 + i) and got[p][1] is None
                for i, p in enumerate(f"/u/{i}.jpg" for i in range(6)) if i != 1)
 
 
-def test_reply_with_repeated_keys_is_published_as_salvaged(spark, odd):
+def test_of_repeated_keys_the_last_counts(spark, odd):
     from pyspark.sql import functions as F
     keywords = read_table(spark, odd, "category_keywords", CATEGORY_KEYWORD)
     # Replies made up for the test.
     df = spark.createDataFrame([(1, "/a.jpg", '{"total":1,"total":2}'), (2, "/b.jpg", '{"total":1}')],
                                "request_id long, path string, json string")
     got = {r.request_id: r.value for r in extraction.receipt_messages_from_replies(df, keywords).collect()}
-    assert got[1] == '{"total":1,"total":2}'
+    assert json.loads(got[1]) == {"total": 2, "items": []}
     assert json.loads(got[2]) == {"total": 1, "items": []}
+
+
+def test_a_failing_image_costs_no_other_calls(spark, scratch):
+    # Contents made up for the test; each call leaves a file with the image's name.
+    import os
+    images = spark.createDataFrame([(f"{i}", bytearray(b"bad" if i == 3 else b"fine")) for i in range(8)], "path string, content binary")
+
+    def make():
+        def extract(batch):
+            for path in batch["path"]:
+                open(os.path.join(scratch, f"{path}-{len(os.listdir(scratch))}"), "w").close()
+            if b"bad" in list(map(bytes, batch["content"])):
+                raise ValueError("unreadable")
+            return batch["path"]
+        return extract
+
+    got = extraction.extract_receipts(images.coalesce(1), make, retries=2).toPandas()
+    assert sorted(got["reply"].dropna()) == [str(i) for i in range(8) if i != 3]
+    calls = [name.split("-")[0] for name in os.listdir(scratch)]
+    assert all(calls.count(str(i)) == (3 if i == 3 else 1) for i in range(8))

@@ -97,3 +97,13 @@ def test_drop_null_columns(spark):
     df = spark.createDataFrame([(1, None, None, None), (2, None, "x", None)],
                                "a int, b string, c string, items string")
     assert display.drop_null_columns(df).columns == ["a", "c", "items"]
+
+
+def test_array_holding_null_is_corrupt(spark):
+    from ticketlake.operators.legacy import migrate_legacy
+    from ticketlake.schemas import LEGACY
+    # Rows made up for the test.
+    rows = [{"supermarket": "a", "items": "[null]"}, {"supermarket": "b", "items": "[]", "taxes": "[{}]"}, {"supermarket": "c"}]
+    df = spark.createDataFrame([tuple(r.get(f) for f in LEGACY.names) for r in rows], LEGACY)
+    got = {r.supermarket: (r["items"], r.is_corrupt) for r in migrate_legacy(df).collect()}
+    assert got == {"a": (None, True), "b": ([], False), "c": (None, False)}

@@ -276,7 +276,7 @@ def test_receipt_total_reconciliation_matches_bruteforce(odd_messages, parsed_od
         return sum(vals) if vals else None
 
     def ok(a, b):
-        return None if a is None or b is None else abs(a - b) <= 0.01
+        return None if a is None or b is None else round(abs(a - b), 6) <= 0.01
 
     want = []
     for pos, row, reason, rec in parsed_odd:
@@ -412,3 +412,12 @@ def test_marked_unique_positions_skip_deduplication(spark):
     assert receipts.to_silver(marked).count() == 2
     plan = reports.spend_by_supermarket_category(mark_unique_positions(messages_df(spark, SIX)))
     assert "SortAggregate" not in plan._jdf.queryExecution().executedPlan().toString()
+
+
+def test_totals_a_cent_apart_match(spark):
+    from tests.helpers import messages_df
+    # Receipts made up for the test: amounts one and two cents apart.
+    text = '{"items":[{"name":"x","total_price":%s}],"subtotal":%s,"total":%s}'
+    df = messages_df(spark, [text % v for v in (("1.00", "1.01", "1.02"), ("3.49", "3.50", "3.52"))])
+    got = [(r.lines_match_subtotal, r.total_matches) for r in reports.receipt_total_reconciliation(df).orderBy("offset").collect()]
+    assert got == [(True, True), (True, False)]

@@ -9,6 +9,9 @@ stays in the JVM with Jackson's strict options: double-quoted strings only,
 no NaN or Infinity tokens, no comments, no leading zeros.
 """
 
+import json
+
+import pandas as pd
 from pyspark.sql import Column, functions as F, types as T
 
 # Reader options that reject everything RFC 8259 rejects.
@@ -67,6 +70,12 @@ def is_nonempty_json_object(valid_text: Column) -> Column:
     )
 
 
+@F.pandas_udf(T.StringType())
+def last_keys(text: pd.Series) -> pd.Series:
+    """Valid JSON text with each repeated object key reduced to its last value; null stays null."""
+    return text.map(lambda t: json.dumps(json.loads(t), ensure_ascii=False), na_action="ignore")
+
+
 def salvage_json(reply: Column) -> Column:
     """The JSON text a model reply carries.
 

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, functions as F, types as T
 
 from ticketlake.functions.categories import strip_space, valid_category, validate_category
 from ticketlake.functions.text import nfc_lower
-from ticketlake.operators.joins import broadcast_if_small, materialize
+from ticketlake.operators.joins import materialize
 from ticketlake.operators.receipts import distinct_positions, parse_messages, receipt_items
 from ticketlake.schemas import FALLBACK_CATEGORY, ITEM, POSITION
 
@@ -57,7 +57,7 @@ def keyword_labels(names: DataFrame, keywords: DataFrame) -> DataFrame:
     14 once trimmed, gives ``Otros``.
     """
     # The lexicon is a small curated table: broadcast it once its size is checked.
-    lexicon = broadcast_if_small(keyword_lexicon(keywords))
+    lexicon = keyword_lexicon(keywords)
     normed = names.select("name", nfc_lower(F.col("name")).alias("norm"))
     # Each name once with each of its distinct words; a name without words
     # keeps one row with a null word, so every name reaches the grouping.

@@ -12,7 +12,7 @@ from collections.abc import Callable, Iterator
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Window, functions as F, types as T
 
-from ticketlake.functions.json_text import is_nonempty_json_object, salvage_json
+from ticketlake.functions.json_text import is_nonempty_json_object, last_keys, salvage_json
 from ticketlake.operators.enrichment import keyword_labels
 
 EXTRACTION_FAILED = "extraction_failed"
@@ -85,11 +85,13 @@ def receipt_messages_from_replies(accepted: DataFrame, keywords: DataFrame,
 
     The value is the reply's object with ``items`` set to [] when absent or
     null and each item's ``category`` replaced by the keyword label of its
-    name (Otros for a null or absent name).  Everything else is kept as
-    parsed JSON.  The rewrite runs on Spark's VARIANT type, in the JVM.
+    name (Otros for a null or absent name).  Of repeated keys of an object the
+    last counts.  Everything else is kept as parsed JSON.  The rewrite runs on Spark's VARIANT type, in the JVM.
     """
-    parsed = accepted.select("request_id", F.col(key).alias("key"), "json",
-                             F.try_parse_json(F.col("json")).alias("v"))
+    # VARIANT takes no repeated object keys; only such replies are rewritten first.
+    direct = F.try_parse_json(F.col("json"))
+    last = F.try_parse_json(last_keys(F.when(direct.isNull(), F.col("json"))))
+    parsed = accepted.select("request_id", F.col(key).alias("key"), "json", F.coalesce(direct, last).alias("v"))
     items = F.try_variant_get(F.col("v"), "$.items", "array<variant>")
     lines = parsed.select("request_id", F.posexplode(items).alias("pos", "item")) \
         .select("request_id", "pos", _item_name(F.col("item")).alias("name"))
@@ -120,8 +122,7 @@ def receipt_messages_from_replies(accepted: DataFrame, keywords: DataFrame,
         F.map_filter(top, lambda k, _: k != "items"),
         F.create_map(F.lit("items"), F.to_variant_object(new_items)),
     )
-    # A reply with repeated object keys cannot be read as VARIANT; it is
-    # published as salvaged.
+    # Replies beyond VARIANT's limits are published as salvaged.
     value = (F.when(v.isNull(), F.col("json"))
              .when(items.isNotNull() | items_missing, F.to_json(F.to_variant_object(rebuilt)))
              .otherwise(F.to_json(v)))
@@ -133,16 +134,16 @@ Extractor = Callable[[pd.DataFrame], pd.Series]
 
 def extract_receipts(images: DataFrame, make_extractor: Callable[[], Extractor],
                      model: str = "extractor", partitions: int | None = None,
-                     batch_size: int = 16, retries: int = 2) -> DataFrame:
+                     retries: int = 2) -> DataFrame:
     """Batch inference: one model call per image, yielding the raw reply or an
     error per image.
 
     ``images`` has ``path`` and ``content``.  ``make_extractor`` is called
     once per partition on the executors and returns a function from a pandas
-    DataFrame of ``path, content`` to a Series of replies.  A failed batch is
-    retried, then split so that one bad image loses only its own row.
-    Spreading the rows over ``partitions`` tasks bounds how many calls run at
-    once.
+    DataFrame of one row with ``path, content`` to a Series of one reply.  A
+    failed call is repeated up to ``retries`` times; other images are not
+    called again.  Spreading the rows over ``partitions`` tasks bounds how many
+    calls run at once.
     """
     rows = images.select("path", "content")
     if partitions:
@@ -151,32 +152,21 @@ def extract_receipts(images: DataFrame, make_extractor: Callable[[], Extractor],
     def call(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         extractor = make_extractor()
 
-        def attempt(chunk: pd.DataFrame) -> tuple[list, list]:
-            last = None
+        def attempt(image: pd.DataFrame) -> tuple[str | None, str | None]:
+            error = None
             for _ in range(retries + 1):
                 try:
-                    out = list(extractor(chunk.reset_index(drop=True)))
-                    if len(out) != len(chunk):
-                        raise ValueError("extractor returned a different number of replies")
-                    return out, [None] * len(chunk)
+                    (reply,) = extractor(image)
+                    return reply, None
                 except Exception as err:
-                    last = err
-            if len(chunk) > 1:
-                replies, errors = [], []
-                for i in range(len(chunk)):
-                    r, e = attempt(chunk.iloc[i:i + 1])
-                    replies += r
-                    errors += e
-                return replies, errors
-            return [None], [f"{type(last).__name__}: {last}"]
+                    error = f"{type(err).__name__}: {err}"
+            return None, error
 
         for batch in batches:
-            for start in range(0, len(batch), batch_size):
-                chunk = batch.iloc[start:start + batch_size]
-                replies, errors = attempt(chunk)
-                yield pd.DataFrame({"path": chunk["path"].to_numpy(),
-                                    "reply": pd.Series(replies, dtype="object").to_numpy(),
-                                    "error": pd.Series(errors, dtype="object").to_numpy()})
+            found = [attempt(batch.iloc[i:i + 1].reset_index(drop=True)) for i in range(len(batch))]
+            yield pd.DataFrame({"path": batch["path"].to_numpy(),
+                                "reply": pd.Series([r for r, _ in found], dtype="object").to_numpy(),
+                                "error": pd.Series([e for _, e in found], dtype="object").to_numpy()})
 
     out = rows.mapInPandas(call, "path string, reply string, error string")
     return out.select("path", F.lit(model).alias("model"), "reply", "error",

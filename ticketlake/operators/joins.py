@@ -1,28 +1,16 @@
-"""Join and staging helpers."""
+"""Staging helpers."""
 
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import DataFrame
 
-# Rows a dimension may have to be shipped whole to every task.
-BROADCAST_MAX_ROWS = 100_000
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Mark ``df`` for broadcast when it has at most ``max_rows`` rows.
-
-    The check counts at most ``max_rows + 1`` rows, so it stays cheap however
-    large ``df`` is; a larger table is joined by shuffle instead (and adaptive
-    execution may still broadcast it if its measured size is small).
-    """
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
+from ticketlake.session import shared_folder
 
 
 def materialize(df: DataFrame) -> DataFrame:
     """Checkpoint ``df`` to the cluster's checkpoint folder when it feeds
     several computations, so it is computed once and its lineage is cut.
-    Sessions that cannot checkpoint get ``df`` back unchanged."""
-    try:
-        return df.checkpoint(eager=True)
-    except Exception:
-        return df
+
+    Spark removes the files once ``df`` is gone if
+    ``spark.cleaner.referenceTracking.cleanCheckpoints`` is on.
+    """
+    shared_folder(df.sparkSession)
+    return df.checkpoint(eager=True)

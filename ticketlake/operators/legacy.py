@@ -18,27 +18,21 @@ def parse_object_array(text: Column, schema) -> Column:
     return F.when(ok, parsed)
 
 
-def _bad_array(text: Column, schema) -> Column:
-    return text.isNotNull() & parse_object_array(text, schema).isNull()
-
-
 def migrate_legacy(legacy: DataFrame) -> DataFrame:
     """Legacy rows in the current silver layout: items and taxes as arrays.
 
     One row per input row, identical rows kept.  ``ticket_id`` is null.  Text
     that is not a JSON array of objects gives null and sets ``is_corrupt``.
     """
-    cols = [F.lit(None).cast("string").alias("ticket_id")]
-    for f in RECEIPT_FIELDS:
-        if f == "items":
-            cols.append(parse_object_array(F.col(f), ITEMS).alias(f))
-        elif f == "taxes":
-            cols.append(parse_object_array(F.col(f), TAXES).alias(f))
-        else:
-            cols.append(F.col(f).cast(SILVER[f].dataType).alias(f))
-    corrupt = _bad_array(F.col("items"), ITEMS) | _bad_array(F.col("taxes"), TAXES)
-    cols.append(corrupt.alias("is_corrupt"))
-    return legacy.select(*cols)
+    arrays = {"items": ITEMS, "taxes": TAXES}
+    # Parsed once, into columns of their own; the flag is derived from them.
+    parsed = legacy.withColumns({f"_{f}": parse_object_array(F.col(f), schema) for f, schema in arrays.items()})
+    objects = {f: F.when(F.forall(f"_{f}", lambda e: e.isNotNull()), F.col(f"_{f}")) for f in arrays}
+    corrupt = [F.col(f).isNotNull() & objects[f].isNull() for f in arrays]
+    return parsed.select(
+        F.lit(None).cast("string").alias("ticket_id"),
+        *(objects.get(f, F.col(f).cast(SILVER[f].dataType)).alias(f) for f in RECEIPT_FIELDS),
+        (corrupt[0] | corrupt[1]).alias("is_corrupt"))
 
 
 def legacy_messages(legacy: DataFrame) -> DataFrame:

@@ -258,7 +258,7 @@ def receipt_total_reconciliation(messages: DataFrame, tolerance: float = 0.01) -
     so the only shuffle is the de-duplication of positions.
     """
     def delta_ok(a, b):
-        return F.when(a.isNotNull() & b.isNotNull(), F.abs(a - b) <= F.lit(tolerance))
+        return F.when(a.isNotNull() & b.isNotNull(), F.round(F.abs(a - b), 6) <= F.lit(tolerance))
 
     receipts = receipt_headers(messages, {
         "supermarket": lambda r: r["supermarket"],

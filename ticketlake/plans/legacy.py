@@ -5,12 +5,12 @@ from pyspark.sql import DataFrame, SparkSession
 from ticketlake.operators import display, legacy, receipts
 from ticketlake.schemas import LEGACY
 from ticketlake.session import run_folder
-from ticketlake.sources.tables import append, overwrite, read_table
+from ticketlake.sources.tables import append, overwrite, read_table, spread
 from ticketlake.sources.topic import publish, read_messages
 
 
 def _legacy(spark: SparkSession, tables: str) -> DataFrame:
-    return read_table(spark, tables, "legacy_receipts", LEGACY)
+    return spread(read_table(spark, tables, "legacy_receipts", LEGACY))
 
 
 def migrate_legacy_silver(spark: SparkSession, tables: str, silver_path: str | None = None) -> DataFrame:

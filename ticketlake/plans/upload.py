@@ -27,7 +27,7 @@ def upload_flow(spark: SparkSession, files: DataFrame, keywords: DataFrame,
     routed = images.triage_images(scanned)
     overwrite(routed.where(F.col("action") == images.REJECT), f"{folder}/rejected_files")
     replies = extraction.extract_receipts(images.routable(scanned), make_extractor, model=model)
-    with_ids = replies.withColumn("request_id", F.xxhash64("path", "replied_at"))
+    with_ids = replies.withColumn("request_id", F.concat_ws(" ", F.col("replied_at").cast("string"), "path"))
     overwrite(with_ids, f"{folder}/replies")
     classified = extraction.classify_replies(spark.read.parquet(f"{folder}/replies"))
     overwrite(classified, f"{folder}/classified")

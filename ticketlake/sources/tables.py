@@ -15,46 +15,26 @@ def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Spread a scan with fewer splits than the cluster has cores.
+#: Session setting: spread the rows of a table over so many partitions on reading.
+READ_PARTITIONS = "spark.ticketlake.read.partitions"
 
-    Parsing receipts is CPU-bound; a table stored as one unsplittable file
-    would otherwise be parsed by a single task.  Only small inputs have fewer
-    splits than cores, so the round-robin shuffle this adds is bounded; large
-    tables keep their scan splits and no shuffle.
-    """
-    cores = cluster_cores(df.sparkSession)
-    try:
-        splits = df.rdd.getNumPartitions()
-    except Exception:
-        # Sessions without RDD access (Spark Connect) keep the scan as it is.
-        return df
-    if cores and splits < cores:
-        return df.repartition(cores)
-    return df
 
+def spread(df: DataFrame) -> DataFrame:
+    """``df`` over as many partitions as the session's ``READ_PARTITIONS`` says.
 
-def cluster_cores(spark: SparkSession) -> int:
-    """Default parallelism of the cluster, or 0 when the session cannot tell."""
-    try:
-        return spark.sparkContext.defaultParallelism
-    except Exception:
-        return 0
+    Parsing receipts is CPU-bound, so a table stored as one unsplittable file
+    gains from it; it costs a shuffle of the raw rows.  Unset, which is right for
+    tables of many splits, a scan keeps its own partitions.
+    """
+    partitions = df.sparkSession.conf.get(READ_PARTITIONS, None)
+    return df.repartition(int(partitions)) if partitions else df
 
 
 def read_table(spark: SparkSession, folder: str, name: str,
                schema: T.StructType | None = None) -> DataFrame:
-    """Read table ``name`` of ``folder`` in batch."""
+    """Read table ``name`` of ``folder`` in batch, with the partitions of its files."""
     reader = spark.read if schema is None else spark.read.schema(schema)
-    return spread(reader.parquet(table_path(folder, name)))
-
-
-def _scan_splits(spark: SparkSession, path: str, schema: T.StructType) -> int:
-    """Input splits a batch scan of ``path`` would have now; 0 when unknown."""
-    try:
-        return spark.read.schema(schema).parquet(path).rdd.getNumPartitions()
-    except Exception:
-        return 0
+    return reader.parquet(table_path(folder, name))
 
 
 def stream_table(spark: SparkSession, folder: str, name: str, schema: T.StructType,
@@ -68,13 +48,7 @@ def stream_table(spark: SparkSession, folder: str, name: str, schema: T.StructTy
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    stream = reader.parquet(f"{folder.rstrip('/')}/{{{name}.parquet}}")
-    # A table of fewer splits than cores would be parsed by few tasks per
-    # batch; only small tables have so few, so the added exchange stays small.
-    cores = cluster_cores(spark)
-    if _scan_splits(spark, table_path(folder, name), schema) < cores:
-        stream = stream.repartition(cores)
-    return stream
+    return reader.parquet(f"{folder.rstrip('/')}/{{{name}.parquet}}")
 
 
 def read_or_empty(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:

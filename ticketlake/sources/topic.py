@@ -9,18 +9,18 @@ files of the same shape, such as an export of the topic.
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from ticketlake.schemas import MESSAGE, RECEIPT_FIELDS, RECEIPT_TOPIC, UNIQUE_POSITIONS
-from ticketlake.sources.tables import read_table, stream_table
+from ticketlake.sources.tables import read_table, spread, stream_table
 
 
 def read_messages(spark: SparkSession, folder: str, name: str = "receipt_messages") -> DataFrame:
     """Batch read of an exported topic table."""
-    return read_table(spark, folder, name, MESSAGE)
+    return spread(read_table(spark, folder, name, MESSAGE))
 
 
 def stream_messages(spark: SparkSession, folder: str, name: str = "receipt_messages",
                     max_files_per_trigger: int | None = None) -> DataFrame:
     """Stream an exported topic table as its files arrive."""
-    return stream_table(spark, folder, name, MESSAGE, max_files_per_trigger)
+    return spread(stream_table(spark, folder, name, MESSAGE, max_files_per_trigger))
 
 
 def stream_kafka(spark: SparkSession, bootstrap_servers: str, topic: str = RECEIPT_TOPIC,
