@@ -25,23 +25,25 @@ from ticketlake.llm.words import NON_SPACE, mix, word_runs, words_of
 from ticketlake.session import shared_folder
 
 _END = np.uint64(0x5EED0FED0C0DE5ED)
-_ONE = np.uint64(1)
+#: Hashes of words lie below, those of word pairs from here on.
+_PAIRS = 1 << 61
 
 
 class _Grams:
     """The tokens of a block's texts and their distinct words and pairs, by hash.
 
-    Hashes of words are even and hashes of pairs odd; ``known`` is sorted.
+    ``known`` is sorted.  Of a pair's hash the lowest ``spare`` bits are cleared.
     """
 
-    def __init__(self, texts: pa.ChunkedArray) -> None:
+    def __init__(self, texts: pa.ChunkedArray, spare: int) -> None:
         words = words_of(texts, NON_SPACE)
         tokens = np.insert(words.hashes, words.first[1:], _END)
         self.first = words.first + np.arange(len(words.first))
         self.rows = np.repeat(np.arange(len(texts)), np.diff(self.first))
         pairs = word_runs(tokens, 2)
         self.second = np.flatnonzero(self.rows[1:] == self.rows[:-1]) + 1
-        keys = np.concatenate([mix(tokens) & ~_ONE, pairs[self.second - 1] | _ONE])
+        pairs = (pairs[self.second - 1] >> np.uint64(3)) * np.uint64(7) + np.uint64(_PAIRS)
+        keys = np.concatenate([mix(tokens) >> np.uint64(3), pairs >> np.uint64(spare) << np.uint64(spare)])
         self.known, self.index = np.unique(keys, return_inverse=True)
 
     def counts(self, chosen: np.ndarray) -> np.ndarray:
@@ -58,7 +60,8 @@ class _Grams:
 def _packed(known: np.ndarray) -> bytes:
     """Sorted hashes as differences, first all lowest bytes, last all highest.
 
-    The high bytes are zero, so the shuffle compresses them away.
+    The high bytes, and of pairs the low ones, are zero, so the shuffle compresses
+    them away.
     """
     return np.diff(known, prepend=np.uint64(0)).view(np.uint8).reshape(-1, 8).T.tobytes()
 
@@ -68,6 +71,14 @@ def _unpacked(packed: pa.Buffer) -> np.ndarray:
     return np.cumsum(np.ascontiguousarray(parts.T).view(np.uint64).ravel(), dtype=np.uint64)
 
 
+def _squeezed(counts: np.ndarray) -> bytes:
+    return pa.compress(counts.tobytes(), "zstd", asbytes=True)
+
+
+def _restored(packed: pa.Scalar, count: int, kind: type) -> np.ndarray:
+    return np.frombuffer(pa.decompress(packed.as_buffer(), count * np.dtype(kind).itemsize, "zstd"), kind)
+
+
 def _log(values: np.ndarray) -> np.ndarray:
     with np.errstate(divide="ignore"):
         return np.log10(values)
@@ -101,29 +112,31 @@ def score_texts(docs: DataFrame, training: Column, id_col: str = "doc_id", text_
     shared_folder(docs.sparkSession)
     size = docs.agg(F.sum(F.octet_length(text_col))).first()[0] or 0
     blocks = max(1, math.ceil(size / block_bytes))
+    # With so many bits, one lookup in a million at most meets another pair's hash, whatever the corpus.
+    spare = max(0, 45 - int(size).bit_length())
     dealt = docs.select(
         F.pmod(F.xxhash64(id_col, text_col), F.lit(blocks)).cast("int").alias("block"), F.col(id_col).alias("id"),
         F.coalesce(training, F.lit(False)).alias("training"), F.col(text_col).alias("text"))
 
     def request(key, group):
-        grams = _Grams(group["text"])
+        grams = _Grams(group["text"], spare)
         counts = grams.counts(group["training"].to_numpy())
         edges = grams.ranges(blocks)
         some = np.flatnonzero(np.diff(edges))
         return pa.table({
             "block": pa.array(np.full(len(some), key[0].as_py()), pa.int32()), "part": pa.array(some, pa.int32()),
             "grams": pa.array([_packed(grams.known[edges[i]:edges[i + 1]]) for i in some], pa.binary()),
-            "counts": pa.array([counts[edges[i]:edges[i + 1]].tobytes() for i in some], pa.binary())})
+            "counts": pa.array([_squeezed(counts[edges[i]:edges[i + 1]]) for i in some], pa.binary())})
 
     def answer(key, group):
         grams = [_unpacked(x.as_buffer()) for x in group["grams"]]
-        counts = np.concatenate([np.frombuffer(x.as_buffer(), np.int32) for x in group["counts"]])
+        counts = np.concatenate([_restored(x, len(g), np.int32) for x, g in zip(group["counts"], grams)])
         known, index = np.unique(np.concatenate(grams), return_inverse=True)
         totals = np.bincount(index, counts, len(known)).astype(np.int64)
-        words = totals[(known & _ONE == 0) & (totals > 0)]
+        words = totals[(known < _PAIRS) & (totals > 0)]
         edges = np.cumsum([0, *map(len, grams)])
         found = totals[index]
-        packed = [pa.compress(found[a:b].tobytes(), "zstd", asbytes=True) for a, b in zip(edges[:-1], edges[1:])]
+        packed = [_squeezed(found[a:b]) for a, b in zip(edges[:-1], edges[1:])]
         once = [[0] * (len(grams) - 1) + [int(n)] for n in (words.sum(), len(words), (words == 1).sum())]
         return pa.table({"block": group["block"], "part": group["part"], "totals": pa.array(packed, pa.binary()),
                          "tokens": pa.array(once[0], pa.int64()), "types": pa.array(once[1], pa.int64()),
@@ -136,12 +149,12 @@ def score_texts(docs: DataFrame, training: Column, id_col: str = "doc_id", text_
     unseen = (singles + 0.5) / (tokens + 1) if tokens else 1.0
 
     def score(texts, found):
-        grams = _Grams(texts["text"])
+        grams = _Grams(texts["text"], spare)
         edges = grams.ranges(blocks)
         totals = np.zeros(len(grams.known), np.int64)
         for part, packed in zip(found["part"].to_pylist(), found["totals"]):
             low, high = edges[part], edges[part + 1]
-            totals[low:high] = np.frombuffer(pa.decompress(packed.as_buffer(), 8 * int(high - low), "zstd"), np.int64)
+            totals[low:high] = _restored(packed, int(high - low), np.int64)
         n = len(grams.rows)
         words, pairs = grams.index[:n], grams.index[n:]
         base = np.log10((totals[words] + 0.5) / (tokens + 0.5 * (types + 1)))

@@ -36,6 +36,8 @@ from ticketlake.session import shared_folder
 #: Counters of the shingle frequency table: 2 ** COUNTER_BITS.
 COUNTER_BITS = 18
 SKETCH_WORDS = 8
+#: Documents to verify are picked from the texts by a table of 2 ** FILTER_BITS flags.
+FILTER_BITS = 22
 #: A shared shingle held by more documents than this is joined in salted parts.
 HOT_GROUP = 1000
 
@@ -142,10 +144,16 @@ def _pair(x: str, y: str) -> list:
 
 def _verified(pairs: DataFrame, docs: DataFrame, id_col: str, text_col: str, size: int, percent: int) -> DataFrame:
     """The pairs that reach the threshold on their full shingle sets."""
-    needed = pairs.select(F.explode(F.array("a", "b")).alias("doc")).distinct()
+    slot = lambda doc: F.pmod(F.xxhash64(doc), F.lit(1 << FILTER_BITS)).cast("int")
+    needed = pairs.select(F.explode(F.array("a", "b")).alias("doc")).select(slot("doc").alias("slot")).distinct().toArrow()
+    flags = np.zeros(1 << FILTER_BITS, bool)
+    flags[needed["slot"].to_numpy()] = True
+    wanted = docs.sparkSession.sparkContext.broadcast(np.packbits(flags))
 
     def collect(batches):
+        flags = np.unpackbits(wanted.value).astype(bool)
         for batch in batches:
+            batch = batch.filter(pa.array(flags[batch.column(2).to_numpy()]))
             sets = [s.tobytes() for s in _sets(batch.column(1), size)]
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(sets, pa.binary())], ["doc", "shingles"])
 
@@ -159,7 +167,7 @@ def _verified(pairs: DataFrame, docs: DataFrame, id_col: str, text_col: str, siz
             yield batch.select([0, 1]).filter(pa.array(keep, pa.bool_()))
 
     kind = docs.select(id_col).schema[0].dataType.simpleString()
-    sets = (docs.select(F.col(id_col).alias("doc"), F.col(text_col).alias("text")).join(needed, "doc", "left_semi")
+    sets = (docs.where(F.col(id_col).isNotNull()).select(id_col, text_col, slot(id_col))
             .mapInArrow(collect, f"doc {kind}, shingles binary"))
     return (pairs.join(sets.select(F.col("doc").alias("a"), F.col("shingles").alias("left")), "a")
             .join(sets.select(F.col("doc").alias("b"), F.col("shingles").alias("right")), "b")
