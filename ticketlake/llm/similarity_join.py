@@ -36,6 +36,9 @@ from ticketlake.session import shared_folder
 #: Counters of the shingle frequency table: 2 ** COUNTER_BITS.
 COUNTER_BITS = 18
 SKETCH_WORDS = 8
+#: Sets of more shingles than this also get a sketch of FINE_WORDS words, as the short one fills up.
+LONG_SET = 1000
+FINE_WORDS = 128
 #: Documents to verify are picked from the texts by a table of 2 ** FILTER_BITS flags.
 FILTER_BITS = 22
 #: A shared shingle held by more documents than this is joined in salted parts.
@@ -96,7 +99,7 @@ def _signatures(docs: DataFrame, id_col: str, text_col: str, size: int, percent:
 
     def sign(batches):
         for batch in batches:
-            sizes, identity, prefix, sketch = [], [], [], []
+            sizes, identity, prefix, sketch, fine = [], [], [], [], []
             for shingles in _sets(batch.column(1), size):
                 n = len(shingles)
                 sizes.append(n)
@@ -107,17 +110,25 @@ def _signatures(docs: DataFrame, id_col: str, text_col: str, size: int, percent:
                 keep = n - -(-percent * n // 100) + 1 if n else 0
                 tokens = np.sort(np.partition(tokens, keep - 1)[:keep]) if keep else tokens
                 prefix.append(tokens.view(np.int64))
-                parity = np.bincount((shingles >> np.uint64(3)).astype(np.int64) % (64 * SKETCH_WORDS),
-                                     minlength=64 * SKETCH_WORDS) & 1
-                sketch.append(np.packbits(parity.astype(np.uint8)).view(np.int64))
+                sketch.append(_parity(shingles, SKETCH_WORDS))
+                fine.append(_parity(shingles, FINE_WORDS if n > LONG_SET else 0))
             ids = np.array(identity, np.uint64).reshape(-1, 2).view(np.int64)
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array(sizes, pa.int64()), pa.array(ids[:, 0]), pa.array(ids[:, 1]),
-                 _lists(prefix), _lists(sketch)], ["doc", "n", "set_a", "set_b", "prefix", "sketch"])
+                 _lists(prefix), _lists(sketch), _lists(fine)],
+                ["doc", "n", "set_a", "set_b", "prefix", "sketch", "fine"])
 
     kind = docs.select(id_col).schema[0].dataType.simpleString()
     return docs.select(id_col, text_col).mapInArrow(
-        sign, f"doc {kind}, n long, set_a long, set_b long, prefix array<long>, sketch array<long>")
+        sign, f"doc {kind}, n long, set_a long, set_b long, prefix array<long>, sketch array<long>, fine array<long>")
+
+
+def _parity(shingles: np.ndarray, words: int) -> np.ndarray:
+    """For each of ``64 * words`` buckets of shingles, whether it holds an odd number."""
+    if not words:
+        return np.zeros(0, np.int64)
+    odd = np.bincount((shingles >> np.uint64(3)).astype(np.int64) % (64 * words), minlength=64 * words) & 1
+    return np.packbits(odd.astype(np.uint8)).view(np.int64)
 
 
 def _lists(arrays: list[np.ndarray]) -> pa.Array:
@@ -138,6 +149,18 @@ def _may_link(percent: int):
             & (F.col("x.pos") + F.col("y.pos") <= most) & (differ <= most))
 
 
+def _still_close(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """``pairs`` without those of long sets whose finer sketches differ too much."""
+    fine = sets.where(F.size("fine") > 0)
+    for side in ("a", "b"):
+        pairs = pairs.join(fine.select(F.col("doc").alias(side), F.col("n").alias(f"n_{side}"), F.col("fine").alias(f"fine_{side}")),
+                           side, "left")
+    bits = F.zip_with("fine_a", "fine_b", lambda x, y: F.bit_count(x.bitwiseXOR(y)))
+    differ = F.aggregate(bits, F.lit(0), lambda total, n: total + n)
+    close = differ <= F.floor((F.col("n_a") + F.col("n_b")) * (100 - percent) / F.lit(100 + percent))
+    return pairs.where(F.coalesce(close, F.lit(True))).select("a", "b")
+
+
 def _pair(x: str, y: str) -> list:
     return [F.least(x, y).alias("a"), F.greatest(x, y).alias("b")]
 
@@ -186,7 +209,7 @@ def near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     shared_folder(docs.sparkSession)
     signed = _signatures(docs, id_col, text_col, shingle_words, percent).checkpoint()
     usable = signed.where("doc is not null and n > 0")
-    sets = (usable.groupBy("set_a", "set_b").agg(F.min(F.struct("doc", "n", "sketch", "prefix")).alias("least"))
+    sets = (usable.groupBy("set_a", "set_b").agg(F.min(F.struct("doc", "n", "sketch", "prefix", "fine")).alias("least"))
             .select("set_a", "set_b", "least.*").checkpoint())
 
     # Most prefix shingles have one holder: they go before anything else travels.
@@ -197,7 +220,8 @@ def near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     least = shared.groupBy("token").agg(F.min(F.struct("pos", "doc", "n", "sketch")).alias("y"))
     first = (shared.select("token", F.struct("doc", "n", "pos", "sketch").alias("x")).join(least, "token")
              .where((F.col("x.doc") != F.col("y.doc")) & _may_link(percent))
-             .select(*_pair("x.doc", "y.doc")).distinct().checkpoint())
+             .select(*_pair("x.doc", "y.doc")).distinct())
+    first = _still_close(first, sets, percent).checkpoint()
     links = _verified(first, docs, id_col, text_col, shingle_words, percent).checkpoint()
     joined = connected_components(links)
 
@@ -212,7 +236,8 @@ def near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
         right.alias("y"),
         (F.col("x.token") == F.col("y.token")) & (F.col("x.part") == F.col("y.part"))
         & (F.col("x.doc") < F.col("y.doc")) & (F.col("x.component") != F.col("y.component")) & _may_link(percent))
-        .select(*_pair("x.doc", "y.doc")).distinct().join(first, ["a", "b"], "left_anti").checkpoint())
+        .select(*_pair("x.doc", "y.doc")).distinct().join(first, ["a", "b"], "left_anti"))
+    second = _still_close(second, sets, percent).checkpoint()
     links = links.unionByName(_verified(second, docs, id_col, text_col, shingle_words, percent))
 
     copies = (usable.join(sets.select("set_a", "set_b", F.col("doc").alias("b")), ["set_a", "set_b"])
