@@ -27,7 +27,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, functions as F
 
 from ticketlake.llm.components import connected_components
 from ticketlake.llm.words import NON_SPACE, mix, word_runs, words_of
@@ -136,35 +136,47 @@ def _lists(arrays: list[np.ndarray]) -> pa.Array:
     return pa.ListArray.from_arrays(offsets, pa.array(np.concatenate([*arrays, np.zeros(0, np.int64)])))
 
 
-def _may_link(percent: int):
-    """Whether sets x and y that share a prefix shingle can reach the threshold.
+def _most_differing(percent: int) -> Column:
+    """In how many shingles linked sets x and y can differ: a share of their summed sizes."""
+    return F.floor((F.col("x.n") + F.col("y.n")) * (100 - percent) / F.lit(100 + percent))
 
-    Linked sets differ in at most ``(100 - percent) / (100 + percent)`` of their
-    summed sizes.  All shingles before the first shared one differ, and each
-    bit in which the parity sketches differ needs a differing shingle.
-    """
-    most = F.floor((F.col("x.n") + F.col("y.n")) * (100 - percent) / F.lit(100 + percent))
-    differ = sum(F.bit_count(F.col("x.sketch")[i].bitwiseXOR(F.col("y.sketch")[i])) for i in range(SKETCH_WORDS))
+
+def _sizes_fit(percent: int) -> Column:
+    """Whether sets x and y that share a prefix shingle can link, by their sizes and the
+    shingle's positions: all shingles before the first shared one differ."""
     return ((100 * F.least("x.n", "y.n") >= percent * F.greatest("x.n", "y.n"))
-            & (F.col("x.pos") + F.col("y.pos") <= most) & (differ <= most))
+            & (F.col("x.pos") + F.col("y.pos") <= _most_differing(percent)))
+
+
+def _sketches_fit(percent: int) -> Column:
+    """The same by their sketches: each bit that differs needs a differing shingle."""
+    differ = sum(F.bit_count(F.col("x.sketch")[i].bitwiseXOR(F.col("y.sketch")[i])) for i in range(SKETCH_WORDS))
+    return differ <= _most_differing(percent)
 
 
 def _still_close(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """``pairs`` without those of long sets whose finer sketches differ too much."""
-    fine = sets.where(F.size("fine") > 0)
-    for side in ("a", "b"):
-        pairs = pairs.join(fine.select(F.col("doc").alias(side), F.col("n").alias(f"n_{side}"), F.col("fine").alias(f"fine_{side}")),
-                           side, "left")
-    bits = F.zip_with("fine_a", "fine_b", lambda x, y: F.bit_count(x.bitwiseXOR(y)))
+    """``pairs`` without those whose sketches, or for long sets finer sketches, differ too much."""
+    for side, name in (("a", "x"), ("b", "y")):
+        pairs = pairs.join(sets.select(F.col("doc").alias(side), F.struct("n", "sketch", "fine").alias(name)), side)
+    bits = F.zip_with("x.fine", "y.fine", lambda x, y: F.bit_count(x.bitwiseXOR(y)))
     differ = F.aggregate(bits, F.lit(0), lambda total, n: total + n)
-    close = differ <= F.floor((F.col("n_a") + F.col("n_b")) * (100 - percent) / F.lit(100 + percent))
-    return pairs.where(F.coalesce(close, F.lit(True))).select("a", "b")
+    # Only of two long sets both finer sketches are there to compare.
+    close = F.coalesce(differ <= _most_differing(percent), F.lit(True))
+    return pairs.where(_sketches_fit(percent) & close).select("a", "b")
 
 
 def _pair(x: str, y: str) -> list:
     return [F.least(x, y).alias("a"), F.greatest(x, y).alias("b")]
 
 
+def _apart(left: DataFrame, right: DataFrame, keys: list[str], percent: int) -> DataFrame:
+    """Pairs of different components that agree in ``keys`` and may link."""
+    same = [F.col(f"x.{key}") == F.col(f"y.{key}") for key in keys]
+    return left.alias("x").join(right.alias("y"), [
+        *same, F.col("x.doc") < F.col("y.doc"), F.col("x.component") != F.col("y.component"),
+        _sizes_fit(percent), _sketches_fit(percent)]).select(*_pair("x.doc", "y.doc"))
+
+
 def _verified(pairs: DataFrame, docs: DataFrame, id_col: str, text_col: str, size: int, percent: int) -> DataFrame:
     """The pairs that reach the threshold on their full shingle sets."""
     slot = lambda doc: F.pmod(F.xxhash64(doc), F.lit(1 << FILTER_BITS)).cast("int")
@@ -215,28 +227,28 @@ def near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     # Most prefix shingles have one holder: they go before anything else travels.
     entries = sets.select("doc", "n", F.posexplode("prefix").alias("pos", "token"))
     holders = entries.groupBy("token").agg(F.count("*").alias("holders")).where("holders > 1")
-    shared = entries.join(holders, "token").join(sets.select("doc", "sketch"), "doc").checkpoint()
+    shared = entries.join(holders, "token").checkpoint()
 
-    least = shared.groupBy("token").agg(F.min(F.struct("pos", "doc", "n", "sketch")).alias("y"))
-    first = (shared.select("token", F.struct("doc", "n", "pos", "sketch").alias("x")).join(least, "token")
-             .where((F.col("x.doc") != F.col("y.doc")) & _may_link(percent))
+    least = shared.groupBy("token").agg(F.min(F.struct("pos", "doc", "n")).alias("y"))
+    first = (shared.select("token", F.struct("doc", "n", "pos").alias("x")).join(least, "token")
+             .where((F.col("x.doc") != F.col("y.doc")) & _sizes_fit(percent))
              .select(*_pair("x.doc", "y.doc")).distinct())
     first = _still_close(first, sets, percent).checkpoint()
     links = _verified(first, docs, id_col, text_col, shingle_words, percent).checkpoint()
     joined = connected_components(links)
 
     parts = F.ceil(F.col("holders") / HOT_GROUP).cast("int")
-    labelled = (shared.join(joined.withColumnRenamed("node", "doc"), "doc", "left")
-                .withColumn("component", F.coalesce("component", "doc")).withColumn("parts", parts))
+    labels = (sets.select("doc", "sketch").join(joined.withColumnRenamed("node", "doc"), "doc", "left")
+              .withColumn("component", F.coalesce("component", "doc")))
+    labelled = shared.join(labels, "doc").withColumn("parts", parts)
     mixed = labelled.groupBy("token").agg(F.min("component").alias("low"), F.max("component").alias("high"))
-    labelled = labelled.join(mixed.where("low != high").select("token"), "token").checkpoint()
-    left = labelled.withColumn("part", F.pmod(F.xxhash64("doc"), F.col("parts")).cast("int"))
-    right = labelled.withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
-    second = (left.alias("x").join(
-        right.alias("y"),
-        (F.col("x.token") == F.col("y.token")) & (F.col("x.part") == F.col("y.part"))
-        & (F.col("x.doc") < F.col("y.doc")) & (F.col("x.component") != F.col("y.component")) & _may_link(percent))
-        .select(*_pair("x.doc", "y.doc")).distinct().join(first, ["a", "b"], "left_anti"))
+    labelled = labelled.join(mixed.where("low != high").select("token"), "token").drop("holders").checkpoint()
+    # Both sides of the usual join are the same rows, so they are shuffled once.
+    usual, hot = labelled.where("parts = 1"), labelled.where("parts > 1")
+    left = hot.withColumn("part", F.pmod(F.xxhash64("doc"), F.col("parts")).cast("int"))
+    right = hot.withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
+    second = (_apart(usual, usual, ["token"], percent).unionByName(_apart(left, right, ["token", "part"], percent))
+              .distinct().join(first, ["a", "b"], "left_anti"))
     second = _still_close(second, sets, percent).checkpoint()
     links = links.unionByName(_verified(second, docs, id_col, text_col, shingle_words, percent))
 
