@@ -60,8 +60,8 @@ def toxic_documents(spark: SparkSession, folder: str) -> DataFrame:
     """A toxicity score for every document, learned from four fifths of the labels."""
     docs = _table(spark, folder, "documents").select("doc_id", "text")
     held_out = _remainder("doc_id", 5) == 0
-    labels = _table(spark, folder, "labels").select("doc_id", "toxic")
-    lexicon = toxicity.learn_lexicon(docs.where(~held_out).join(labels, "doc_id"))
+    labels = _table(spark, folder, "labels").where(~held_out)
+    lexicon = toxicity.learn_lexicon(toxicity.labelled_sample(docs, labels))
     found = toxicity.score_toxicity(docs.withColumn("held_out", held_out), lexicon, ["doc_id", "held_out"])
     return found.select("doc_id", "held_out", "score", (F.col("score") >= 0.5).cast("int").alias("predicted"), "terms")
 

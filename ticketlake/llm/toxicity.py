@@ -10,9 +10,10 @@ Aho-Corasick pass then finds all terms, except inside harmless phrases.
 from __future__ import annotations
 
 import math
-import re
+import sys
 from collections import Counter
 from dataclasses import dataclass, field
+from functools import cache
 
 import ahocorasick
 import numpy as np
@@ -24,14 +25,22 @@ from pyspark.sql import DataFrame, functions as F
 LOOK_ALIKES = dict(zip("аеорсухіјѕԁһӏԛԝɡαορνυιτκχε", "aeopcyxijsdhlqwgaopvuitkxe", strict=True))
 #: Digits and signs used in place of letters.
 DIGITS = {"0": "o", "1": "i", "3": "e", "4": "a", "5": "s", "7": "t", "8": "b", "@": "a", "$": "s"}
-_FOLD = str.maketrans({**LOOK_ALIKES, **DIGITS})
-_GAPS = re.compile(r"[\W_]+")
 _PREFIXES = range(4, 9)
 
 
+@cache
+def _folded_codes() -> np.ndarray:
+    """The folded character of each code point: a space for all but letters and digits."""
+    table = np.fromiter((i if chr(i).isalnum() else 32 for i in range(sys.maxunicode + 1)), np.dtype("<u4"))
+    for char, folded in {**LOOK_ALIKES, **DIGITS}.items():
+        table[ord(char)] = ord(folded)
+    return table
+
+
 def fold(text: str | None) -> str:
     """The words of ``text`` in folded letters, each between two single spaces."""
-    return " " + _GAPS.sub(" ", (text or "").lower().translate(_FOLD)).strip() + " "
+    codes = np.frombuffer((text or "").lower().encode("utf-32-le"), "<u4")
+    return " " + " ".join(_folded_codes()[codes].tobytes().decode("utf-32-le").split()) + " "
 
 
 @dataclass
@@ -73,6 +82,19 @@ def _terms(text: str) -> set[str]:
     return {f" {w} " for w in words} | {f" {w[:n]}" for w in words for n in _PREFIXES if n < len(w)}
 
 
+def labelled_sample(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", label_col: str = "toxic",
+                    sample_rows: int = 40_000) -> DataFrame:
+    """``docs`` with the labels of about ``sample_rows`` of them.
+
+    The labels are sampled before the join, so they are few enough to send to every
+    task, and no text is shuffled.  Labels other than 0 and 1 are left out.
+    """
+    labels = labels.where(f"{label_col} in (0, 1)").select(id_col, label_col).distinct()
+    share = min(1.0, sample_rows / max(1, labels.count()))
+    chosen = labels.where(F.pmod(F.xxhash64(id_col), F.lit(1_000_000)) < int(share * 1_000_000))
+    return docs.join(F.broadcast(chosen), id_col)
+
+
 def learn_lexicon(labelled: DataFrame, text_col: str = "text", label_col: str = "toxic", sample_rows: int = 40_000,
                   least_texts: int = 4, precision: float = 0.8) -> Lexicon:
     """Learn from texts labelled 1 (toxic) or 0, of which about ``sample_rows`` are used.
