@@ -68,36 +68,40 @@ def learn_languages(docs: DataFrame, lang_col: str = "lang", text_col: str = "te
     return names, np.log(totals / totals.sum(axis=0)).astype(np.float32)
 
 
-def _mixtures(words: np.ndarray, first: np.ndarray, allowed: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _mixtures(words: np.ndarray, first: np.ndarray, allowed: np.ndarray, rounds: int = _ROUNDS) -> tuple[np.ndarray, np.ndarray]:
     """Proportions of the allowed languages in each row, and the log-likelihood.
 
-    ``words`` has the likelihood of each word under each language; every row has words.
+    ``words`` has the likelihood of each word under each language; every row has
+    words.  Languages go down, words and rows across.
     """
-    share = allowed / allowed.sum(axis=1, keepdims=True)
-    counts = np.diff(np.append(first, len(words)))
-    for step in range(_ROUNDS + 1):
-        joint = np.repeat(share, counts, axis=0) * words
-        total = joint.sum(axis=1)
-        if step == _ROUNDS:
+    share = allowed / allowed.sum(axis=0)
+    counts = np.diff(np.append(first, words.shape[1]))
+    row = np.repeat(np.arange(len(first)), counts)
+    for step in range(rounds + 1):
+        joint = share.take(row, axis=1)
+        joint *= words
+        total = joint.sum(axis=0)
+        if step == rounds:
             return share, np.add.reduceat(np.log(total), first)
-        joint /= total[:, None]
-        share = np.add.reduceat(joint, first, axis=0) / counts[:, None]
+        joint /= total
+        share = np.add.reduceat(joint, first, axis=1) / counts
 
 
 def _select(words: np.ndarray, first: np.ndarray, penalty: float, most: int) -> np.ndarray:
     """Each row's proportions over the set of languages with the best penalised likelihood."""
     counts = np.diff(np.append(first, len(words)))
-    langs = words.shape[1]
-    full, _ = _mixtures(words, first, np.ones((len(first), langs)))
-    order = np.argsort(-full, axis=1, kind="stable")
-    rank = np.argsort(order, axis=1, kind="stable")
+    words = np.ascontiguousarray(words.T)
+    full, _ = _mixtures(words, first, np.ones((len(words), len(first))))
+    order = np.argsort(-full, axis=0, kind="stable")
+    rank = np.argsort(order, axis=0, kind="stable")
     best, chosen = np.full(len(first), -np.inf), full
-    for size in range(1, min(langs, most) + 1):
-        share, fit = _mixtures(words, first, (rank < size).astype(float))
+    for size in range(1, min(len(words), most) + 1):
+        # The proportion of a single language is known.
+        share, fit = _mixtures(words, first, (rank < size).astype(float), _ROUNDS if size > 1 else 0)
         fit -= penalty * size * np.log(counts + 1)
-        chosen = np.where((fit > best)[:, None], share, chosen)
+        chosen = np.where(fit > best, share, chosen)
         best = np.maximum(best, fit)
-    return chosen
+    return chosen.T
 
 
 def identify_languages(docs: DataFrame, model: tuple[list[str], np.ndarray], text_col: str = "text",
