@@ -1,3 +1,5 @@
+import pytest
+
 from ticketlake.__main__ import main
 
 
@@ -8,3 +10,9 @@ def test_job_and_run_once_streams(spark, odd, scratch):
     gold = spark.read.parquet(f"{scratch}/streams/gold")
     assert gold.columns == ["supermarket", "category", "total_spent", "num_items"] and gold.count() > 0
     assert spark.read.parquet(f"{scratch}/streams/silver").count() > 0
+    silver = ["--silver", f"{scratch}/streams/silver", "--tables", f"{scratch}/absent"]
+    assert main(["job", "tickets_per_month", *silver, "--out", f"{scratch}/stored"]) == 0
+    months = spark.read.parquet(f"{scratch}/months")
+    assert sorted(spark.read.parquet(f"{scratch}/stored").collect()) == sorted(months.collect())
+    with pytest.raises(SystemExit):
+        main(["job", "receipt_lines", *silver, "--out", f"{scratch}/lines"])

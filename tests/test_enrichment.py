@@ -170,3 +170,15 @@ def test_learned_categories_held_out_accuracy(spark, data_dir):
     baseline = collections.Counter(truth.values()).most_common(1)[0][1] / len(truth)
     assert len(truth) > 100
     assert accuracy >= 0.6 and accuracy > 3 * baseline
+
+
+def test_labels_of_dominant_and_missing_names(spark):
+    # Receipts made up for the test: most lines share one name or have none.
+    items = [("pan", "x"), (None, "x"), ("pan", None), ("raro", "x")]
+    kind = "array<struct<name:string,category:string>>"
+    receipts = spark.createDataFrame([(i, items) for i in range(300)], f"r long, items {kind}")
+    labels = spark.createDataFrame([("pan", "Panadería"), ("sal", "Comida")], "name string, label string")
+    got = enrichment.attach_labels(receipts, labels, ["r"]).collect()
+    assert len(got) == 300
+    assert {tuple(tuple(i) for i in row["items"]) for row in got} == {
+        (("pan", "Panadería"), (None, "Otros"), ("pan", "Panadería"), ("raro", "Otros"))}

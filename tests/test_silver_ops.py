@@ -4,6 +4,7 @@ from pyspark.sql import functions as F
 from ticketlake.operators import receipts, reports, silver
 from ticketlake.operators.extraction import classify_replies, split_rejects
 from ticketlake.operators.images import archive_images
+from ticketlake.plans import reports as plans
 from ticketlake.schemas import EXTRACTION_REPLY, RECEIPT
 from ticketlake.sources.tables import read_gold, read_silver, read_table, write_gold
 from ticketlake.sources.topic import publish_receipts, read_messages
@@ -29,6 +30,16 @@ def test_silver_reports_equal_message_reports(spark, odd, odd_silver):
                          [tuple(r) for r in from_messages(messages).collect()], keys)
 
 
+def test_dashboard_jobs_report_from_stored_silver(spark, odd, odd_silver, scratch):
+    odd_silver.write.parquet(f"{scratch}/silver")
+    jobs = [(plans.spend_by_supermarket_category, 2), (plans.tickets_per_month, 1), (plans.distinct_months, 1),
+            (plans.spend_by_supermarket, 1), (plans.category_distribution, 1)]
+    for job, keys in jobs:
+        # The folder of tables does not exist, so a job that read the topic would fail.
+        stored = job(spark, f"{scratch}/absent", silver_path=f"{scratch}/silver")
+        assert_same_rows([tuple(r) for r in stored.collect()], [tuple(r) for r in job(spark, odd).collect()], keys)
+
+
 def test_text_layout_round_trip(odd_silver):
     clean = odd_silver.where(~F.col("is_corrupt"))
     back = silver.decode_nested(silver.encode_nested(clean))

@@ -46,6 +46,10 @@ JOBS = {
     "combined_spend_by_supermarket_category": legacy.combined_spend_by_supermarket_category,
 }
 
+# Jobs that can report from a stored silver table instead of the topic.
+SILVER_REPORTS = ("spend_by_supermarket_category", "tickets_per_month", "distinct_months", "spend_by_supermarket",
+                  "category_distribution")
+
 
 def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="ticketlake")
@@ -63,9 +67,12 @@ def main(argv: list[str] | None = None) -> int:
     job = sub.add_parser("job", help="run one batch job")
     job.add_argument("name", choices=sorted(JOBS))
     job.add_argument("--tables", required=True, help="folder of input tables (NAME.parquet)")
+    job.add_argument("--silver", help=f"stored silver table to report from, for {', '.join(SILVER_REPORTS)}")
     job.add_argument("--out", required=True, help="Parquet folder for the result")
 
     args = parser.parse_args(argv)
+    if args.command == "job" and args.silver and args.name not in SILVER_REPORTS:
+        parser.error(f"{args.name} does not report from a silver table")
     spark = SparkSession.builder.appName(f"ticketlake-{args.command}").getOrCreate()
     if args.command == "streams":
         if args.kafka:
@@ -75,7 +82,8 @@ def main(argv: list[str] | None = None) -> int:
         triggers = (None, None) if args.once else ("5 seconds", "30 seconds")
         run_receipt_streams(spark, messages, args.root, *triggers, gold_mode=args.gold_mode)
     else:
-        JOBS[args.name](spark, args.tables).write.mode("overwrite").parquet(args.out)
+        options = {"silver_path": args.silver} if args.silver else {}
+        JOBS[args.name](spark, args.tables, **options).write.mode("overwrite").parquet(args.out)
     return 0
 
 

@@ -88,6 +88,20 @@ def categorize_products(messages: DataFrame, keywords: DataFrame) -> DataFrame:
     return keyword_labels(item_names(messages), keywords)
 
 
+def join_labels(lines: DataFrame, name: Column, labels: DataFrame, keys: list[str]) -> DataFrame:
+    """``lines`` with the ``label`` of their ``name``, null where there is none.
+
+    Lines without a name match nothing; a second key deals them out by ``keys``
+    instead of sending them all to one task.  Names that many lines share are
+    split by Spark's adaptive skew join.
+    """
+    dealt = F.when(name.isNull(), F.xxhash64(*keys)).otherwise(F.lit(0))
+    named = labels.select(F.col("name").alias("_name"), F.lit(0).cast("long").alias("_dealt"), "label")
+    return (lines.withColumns({"_key": name, "_part": dealt})
+            .join(named, (F.col("_key") == F.col("_name")) & (F.col("_part") == F.col("_dealt")), "left")
+            .drop("_key", "_part", "_name", "_dealt"))
+
+
 def attach_labels(receipts: DataFrame, labels: DataFrame, keys: list[str]) -> DataFrame:
     """Replace the category of every item of ``receipts`` (one row per ``keys``,
     column ``items``) by its name's label; Otros for a null name.
@@ -97,7 +111,7 @@ def attach_labels(receipts: DataFrame, labels: DataFrame, keys: list[str]) -> Da
     labels are small Spark broadcasts them and the gather needs no shuffle.
     """
     lines = receipts.select(*keys, F.posexplode_outer("items").alias("pos", "item"))
-    joined = lines.join(labels, lines["item.name"] == labels["name"], "left")
+    joined = join_labels(lines, F.col("item.name"), labels, keys)
     label = F.when(F.col("item.name").isNull(), F.lit(FALLBACK_CATEGORY)) \
         .otherwise(F.coalesce(F.col("label"), F.lit(FALLBACK_CATEGORY)))
     fixed = joined.select(

@@ -13,7 +13,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window, functions as F, types as T
 
 from ticketlake.functions.json_text import is_nonempty_json_object, last_keys, salvage_json
-from ticketlake.operators.enrichment import keyword_labels
+from ticketlake.operators.enrichment import join_labels, keyword_labels
 
 EXTRACTION_FAILED = "extraction_failed"
 NO_JSON = "no_json"
@@ -62,10 +62,10 @@ def split_rejects(classified: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 def extraction_outcomes_by_model(replies: DataFrame) -> DataFrame:
     """Requests per model and outcome, with the share of the model's requests."""
-    once = distinct_requests(replies.select("request_id", "model", "reply"))
-    json = salvage_json(F.col("reply"))
-    outcome = F.coalesce(_reject_reason(F.col("reply"), json), F.lit(ACCEPTED))
-    counts = once.groupBy("model", outcome.alias("outcome")).agg(F.count(F.lit(1)).alias("n_requests"))
+    salvaged = replies.select("request_id", "model", "reply", salvage_json(F.col("reply")).alias("json"))
+    outcome = F.coalesce(_reject_reason(F.col("reply"), F.col("json")), F.lit(ACCEPTED))
+    once = distinct_requests(salvaged.select("request_id", "model", outcome.alias("outcome")))
+    counts = once.groupBy("model", "outcome").agg(F.count(F.lit(1)).alias("n_requests"))
     # The window runs over the small (model, outcome) result.
     per_model = F.sum("n_requests").over(Window.partitionBy("model"))
     return counts.withColumn("share", F.col("n_requests") / per_model)
@@ -97,7 +97,7 @@ def receipt_messages_from_replies(accepted: DataFrame, keywords: DataFrame,
         .select("request_id", "pos", _item_name(F.col("item")).alias("name"))
     names = lines.select("name").where(F.col("name").isNotNull()).distinct()
     labels = keyword_labels(names, keywords)
-    labelled = lines.join(labels, "name", "left").select(
+    labelled = join_labels(lines, F.col("name"), labels, ["request_id", "pos"]).select(
         "request_id", "pos", F.coalesce(F.col("label"), F.lit("Otros")).alias("label"))
     by_request = labelled.groupBy("request_id").agg(
         F.map_from_entries(F.collect_list(F.struct("pos", "label"))).alias("labels"))

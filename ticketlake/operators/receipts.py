@@ -131,7 +131,9 @@ def to_silver_text(messages: DataFrame) -> DataFrame:
 def quarantine(messages: DataFrame) -> DataFrame:
     """One row per corrupt message with its reason and raw text."""
     parsed = parse_messages(messages)
-    flagged = parsed.select(*POSITION, "reason", F.col("value").cast("string").alias("raw"))
+    # Readable messages only take part with their position, not with their text.
+    raw = F.when(F.col("is_corrupt"), F.col("value").cast("string"))
+    flagged = parsed.select(*POSITION, "reason", raw.alias("raw"))
     return distinct_positions(flagged).where(F.col("reason").isNotNull())
 
 

@@ -9,7 +9,7 @@ not a hot reducer.  The functions work on streaming DataFrames too, except
 where noted.
 """
 
-from pyspark.sql import DataFrame, Window, functions as F
+from pyspark.sql import DataFrame, functions as F
 
 from ticketlake.functions.amounts import decimal_amount
 from ticketlake.functions.categories import valid_category
@@ -108,10 +108,10 @@ def category_counts(messages: DataFrame) -> DataFrame:
 def with_share(counts: DataFrame) -> DataFrame:
     """Add ``share``: item_count over the total of all rows (batch only).
 
-    The window spans the whole input, which is the small per-category
-    result, never the item lines.
+    Categories are free text, so their number has no bound: each task divides
+    its own by the one total, which is summed from the same exchange.
     """
-    total = F.sum("item_count").over(Window.partitionBy())
+    total = counts.agg(F.sum("item_count")).scalar()
     return counts.withColumn("share", F.col("item_count") / total)
 
 

@@ -1,20 +1,27 @@
-"""Batch reports over the receipt topic export (table ``receipt_messages``)."""
+"""Batch reports over the receipt topic export (table ``receipt_messages``).
+
+The dashboard's five reports also work from a stored silver table: given a
+``silver_path`` they read that and leave the topic alone.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ticketlake.operators import reports
+from ticketlake.operators import reports, silver
 from ticketlake.schemas import GOLD
 from ticketlake.session import run_folder
-from ticketlake.sources.tables import overwrite, read_or_empty
+from ticketlake.sources.tables import overwrite, read_or_empty, read_silver
 from ticketlake.sources.topic import read_messages
 
 
 def spend_by_supermarket_category(spark: SparkSession, tables: str,
-                                  gold_path: str | None = None) -> DataFrame:
+                                  gold_path: str | None = None,
+                                  silver_path: str | None = None) -> DataFrame:
     """Gold: total line spend and named-item count per supermarket and
     category over all receipts.  Replaces the gold table."""
     gold_path = gold_path or run_folder(spark, "gold")
-    overwrite(reports.spend_by_supermarket_category(read_messages(spark, tables)), gold_path)
+    summary = silver.spend_summary(read_silver(spark, silver_path)) if silver_path else \
+        reports.spend_by_supermarket_category(read_messages(spark, tables))
+    overwrite(summary, gold_path)
     return read_or_empty(spark, gold_path, GOLD)
 
 
@@ -30,18 +37,25 @@ def serve_gold_summary(spark: SparkSession, tables: str, gold_path: str | None =
     return read_or_empty(spark, gold_path, GOLD)
 
 
-def tickets_per_month(spark: SparkSession, tables: str, months: list[str] | None = None) -> DataFrame:
+def tickets_per_month(spark: SparkSession, tables: str, months: list[str] | None = None,
+                      silver_path: str | None = None) -> DataFrame:
     """Receipts per printed month, optionally for chosen months only."""
+    if silver_path:
+        return silver.tickets_per_month(read_silver(spark, silver_path), months)
     return reports.tickets_per_month(read_messages(spark, tables), months)
 
 
-def distinct_months(spark: SparkSession, tables: str) -> DataFrame:
+def distinct_months(spark: SparkSession, tables: str, silver_path: str | None = None) -> DataFrame:
     """Months that have dated receipts, for a month filter."""
+    if silver_path:
+        return silver.distinct_months(read_silver(spark, silver_path))
     return reports.distinct_months(read_messages(spark, tables))
 
 
-def spend_by_supermarket(spark: SparkSession, tables: str) -> DataFrame:
+def spend_by_supermarket(spark: SparkSession, tables: str, silver_path: str | None = None) -> DataFrame:
     """Total of receipt totals per supermarket."""
+    if silver_path:
+        return silver.spend_by_supermarket(read_silver(spark, silver_path))
     return reports.spend_by_supermarket(read_messages(spark, tables))
 
 
@@ -50,8 +64,10 @@ def spend_by_supermarket_month(spark: SparkSession, tables: str) -> DataFrame:
     return reports.spend_by_supermarket_month(read_messages(spark, tables))
 
 
-def category_distribution(spark: SparkSession, tables: str) -> DataFrame:
+def category_distribution(spark: SparkSession, tables: str, silver_path: str | None = None) -> DataFrame:
     """Number and share of items per category."""
+    if silver_path:
+        return silver.category_distribution(read_silver(spark, silver_path))
     return reports.category_distribution(read_messages(spark, tables))
 
 

@@ -104,7 +104,11 @@ def run_receipt_streams(spark: SparkSession, messages: DataFrame, root: str,
     either ends the run with an error.  Returns gold as read back.
     """
     silver = start_silver(messages, f"{root}/silver", f"{root}/checkpoints/silver", silver_trigger)
-    gold = start_gold(messages, f"{root}/gold", f"{root}/checkpoints/gold", gold_trigger, gold_mode)
+    try:
+        gold = start_gold(messages, f"{root}/gold", f"{root}/checkpoints/gold", gold_trigger, gold_mode)
+    except Exception:
+        silver.stop()
+        raise
     await_all([silver, gold])
     return read_or_empty(spark, f"{root}/gold", GOLD)
 

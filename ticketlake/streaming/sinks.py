@@ -31,11 +31,26 @@ def append_parquet(stream: DataFrame, path: str, checkpoint: str, trigger: str |
     return with_trigger(writer, trigger).start(path)
 
 
+def _replace(path: str, batch: DataFrame, transform: Callable[[DataFrame], DataFrame] | None) -> None:
+    """Write a micro-batch, changed by ``transform``, as the whole folder ``path``.
+
+    A transform may use the batch several times; it is persisted meanwhile, so
+    that the stream's input and state are read once.
+    """
+    if transform is None:
+        batch.write.mode("overwrite").parquet(path)
+        return
+    batch.persist()
+    try:
+        transform(batch).write.mode("overwrite").parquet(path)
+    finally:
+        batch.unpersist()
+
+
 def rewrite_table(path: str, finish: Callable[[DataFrame], DataFrame] | None = None):
     """foreachBatch function that replaces the table with the batch's rows."""
     def write(batch: DataFrame, batch_id: int) -> None:
-        out = finish(batch) if finish else batch
-        out.write.mode("overwrite").parquet(path)
+        _replace(path, batch, finish)
     return write
 
 
@@ -46,8 +61,7 @@ def batch_folder_writer(path: str, transform: Callable[[DataFrame], DataFrame] |
     holds each batch once.
     """
     def write(batch: DataFrame, batch_id: int) -> None:
-        out = transform(batch) if transform else batch
-        out.write.mode("overwrite").parquet(f"{path}/{BATCH_COLUMN}={batch_id}")
+        _replace(f"{path}/{BATCH_COLUMN}={batch_id}", batch, transform)
     return write
 
 
