@@ -16,6 +16,12 @@ PAGES = [
     ("<pre>\n a\n   b </pre>c<br>d<br/>e", " a\n   b \n\nc\nd\ne"),
     ("<dl><dt>k<dd>v<dt>l<dd>w</dl>", "k\nv\nl\nw"), ("</p></div>a</b>", "a"), ("a <i> b</i> c&nbsp;d", "a b c\xa0d"),
     ("<div>" * 5000 + "deep", "deep"), ("<table><tr><td>" * 900 + "x<td>y", "x y"), ("<h1>H</h1><div>a</div><div>b</div>", "H\n\na\nb"), ("<p>a</div>b</p>", "ab"),
+    ("<table><colgroup><col><col><tr><td>a<td>b</table>c", "a  b\n\nc"), ("<table><colgroup>x<tr><td>a</table>", "x\n\na"),
+    ("<head><title>T</title><h1>H</h1>a", "H\n\na"), ("<html><head><meta charset=utf-8>a<p>b", "a\n\nb"),
+    ("<table><tr><form><td>a<td>b</form></tr><tr><td>c</table>", "a  b\nc"),
+    ("<table><tbody><td>a<td>b<tr><td>c</tbody></table>", "a  b\nc"), ("<table><th>a<td>b</table>", "a  b"),
+    ("x<table><tr>y<td>a</td><div>z<td>b</table>", "xy\nz\n\na  b"), ("<table><caption>C<tr><td>a</table>", "C\na"),
+    ("<table><tr hidden>y<td>a</table><table><tr><table><tr><td>b", "y\n\nb"),
 ]
 
 

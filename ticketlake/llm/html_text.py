@@ -1,7 +1,8 @@
 """The visible text of HTML pages, laid out as a reader sees it.
 
-A page becomes a tree: end tags that HTML lets authors leave out are implied,
-and void elements never hold anything.  The tree is then rendered: blocks on
+A page becomes a tree: tags that HTML lets authors leave out are implied, void
+elements never hold anything, and what stands between a table's cells goes before
+the table, as in browsers.  The tree is then rendered: blocks on
 lines of their own, list items with their marks, and table cells in aligned
 columns.  Scripts, styles, and whatever is marked as hidden are left out; all
 other text stays, navigation and footers included.
@@ -26,8 +27,17 @@ SPACED = {"blockquote", "dl", "figure", "h1", "h2", "h3", "h4", "h5", "h6", "ol"
 IMPLIED = {
     "li": ({"li"}, {"ul", "ol", "menu"}), "dt": ({"dt", "dd"}, {"dl"}), "dd": ({"dt", "dd"}, {"dl"}),
     "option": ({"option"}, {"select"}), "body": ({"head"}, {"html"}),
-    "td": ({"td", "th"}, {"tr", "table"}), "th": ({"td", "th"}, {"tr", "table"}), "tr": ({"tr", "td", "th"}, {"table"}),
-    "tbody": ({"thead", "tbody", "tr"}, {"table"}), "tfoot": ({"thead", "tbody", "tr"}, {"table"}),
+}
+ROW_GROUPS = {"thead", "tbody", "tfoot"}
+#: A part of a table ends all open elements up to the nearest one named here.
+PLACES = {
+    "td": {"tr", "table"} | ROW_GROUPS, "th": {"tr", "table"} | ROW_GROUPS, "tr": {"table"} | ROW_GROUPS,
+    "thead": {"table"}, "tbody": {"table"}, "tfoot": {"table"}, "caption": {"table"}, "colgroup": {"table"},
+    "col": {"colgroup", "table"},
+}
+#: All that these elements can hold; anything else ends them.
+HOLDS = {
+    "head": {"base", "link", "meta", "noscript", "script", "style", "template", "title"}, "colgroup": {"col", "template"},
 }
 #: Tables nested deeper than this run on as text, without columns.
 MAX_TABLES = 20
@@ -55,7 +65,34 @@ class _Tree(HTMLParser):
                 # A row's end also ends its cells, so go on to the outermost one.
                 del self.open[at:]
 
+    def _add(self, item: _Node | str) -> None:
+        """Put ``item`` into the open element, or before the table if it stands between a table's cells."""
+        at = len(self.open) - 1
+        while self.open[at].tag == "tr" or self.open[at].tag in ROW_GROUPS:
+            at -= 1
+        if self.open[at].tag == "table" and (isinstance(item, str) or item.tag not in PLACES):
+            # An open table is the last child of its parent.
+            self.open[at - 1].children.insert(-1, item)
+        else:
+            self.open[-1].children.append(item)
+
+    def _make_room(self, tag: str) -> None:
+        """End the elements that cannot hold ``tag``, and begin the row that a cell needs."""
+        if self.open[-1].tag in HOLDS and tag not in HOLDS[self.open[-1].tag]:
+            self.open.pop()
+        if tag in PLACES:
+            at = next((i for i in range(len(self.open) - 1, 0, -1) if self.open[i].tag in PLACES[tag]), None)
+            if at is not None:
+                del self.open[at + 1:]
+                if tag in ("td", "th") and self.open[at].tag != "tr":
+                    self.open.append(_Node("tr"))
+                    self.open[at].children.append(self.open[-1])
+        elif tag == "table" and self.open[-1].tag in {"table", "tr"} | ROW_GROUPS:
+            # Only a cell can hold another table.
+            self.handle_endtag("table")
+
     def handle_starttag(self, tag: str, attrs: list) -> None:
+        self._make_room(tag)
         if tag in IMPLIED:
             self._close(*IMPLIED[tag])
         elif tag in BLOCKS:
@@ -63,8 +100,10 @@ class _Tree(HTMLParser):
         values = dict(attrs)
         hidden = tag in UNSEEN or "hidden" in values or bool(_HIDDEN_STYLE.search(values.get("style") or ""))
         node = _Node(tag, hidden)
-        self.open[-1].children.append(node)
-        if tag not in VOID:
+        # A form between a table's cells holds nothing: the cells go on in their row.
+        holds = tag not in VOID and not (tag == "form" and self.open[-1].tag in {"table", "tr"} | ROW_GROUPS)
+        self._add(node)
+        if holds:
             self.open.append(node)
 
     def handle_startendtag(self, tag: str, attrs: list) -> None:
@@ -76,7 +115,11 @@ class _Tree(HTMLParser):
         self._close({tag}, walls - {tag}) if any(n.tag == tag for n in self.open) else None
 
     def handle_data(self, data: str) -> None:
-        self.open[-1].children.append(data)
+        if data.strip(" \t\n\r\f"):
+            self._make_room("")
+            self._add(data)
+        else:
+            self.open[-1].children.append(data)
 
 
 class _Page:
@@ -103,6 +146,8 @@ class _Page:
         self.gap |= spaced
 
     def put(self, lines: list[str]) -> None:
+        if not lines:
+            return
         if self.gap and self.lines:
             self.lines.append("")
         self.gap = False
@@ -116,7 +161,7 @@ def _cells(node: _Node) -> list[list[_Node]]:
         if isinstance(child, _Node) and not child.hidden:
             if child.tag == "tr":
                 rows.append([c for c in child.children if isinstance(c, _Node) and c.tag in ("td", "th") and not c.hidden])
-            elif child.tag in ("thead", "tbody", "tfoot"):
+            elif child.tag in ROW_GROUPS:
                 rows += _cells(child)
     return rows
 
