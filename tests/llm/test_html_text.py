@@ -22,6 +22,11 @@ PAGES = [
     ("<table><tbody><td>a<td>b<tr><td>c</tbody></table>", "a  b\nc"), ("<table><th>a<td>b</table>", "a  b"),
     ("x<table><tr>y<td>a</td><div>z<td>b</table>", "xy\nz\n\na  b"), ("<table><caption>C<tr><td>a</table>", "C\na"),
     ("<table><tr hidden>y<td>a</table><table><tr><table><tr><td>b", "y\n\nb"),
+    ("<div hidden><div>a</div>b</div>c", "c"), ("<span hidden><span>a</span>b</span>c", "c"),
+    ("<table><tr><td>a<td><table><tr><td>x</td></tr></table>y</td><td>z</td></tr><tr><td>long<td>b</table>c",
+     "a     x  y  z\nlong  b\n\nc"),
+    ("<ol><li>a<ol><li>b</li><li>c</li></ol>d</li><li>e</li></ol>f", "1. a\n  1. b\n  2. c\n\nd\n2. e\n\nf"),
+    ("<ol><li>a<ol></li><li>b</ol><li>c</ol>", "1. a\n  1. b\n\n2. c"),
 ]
 
 

@@ -29,6 +29,7 @@ IMPLIED = {
     "option": ({"option"}, {"select"}), "body": ({"head"}, {"html"}),
 }
 ROW_GROUPS = {"thead", "tbody", "tfoot"}
+BETWEEN_CELLS = {"table", "tr"} | ROW_GROUPS
 #: A part of a table ends all open elements up to the nearest one named here.
 PLACES = {
     "td": {"tr", "table"} | ROW_GROUPS, "th": {"tr", "table"} | ROW_GROUPS, "tr": {"table"} | ROW_GROUPS,
@@ -39,6 +40,8 @@ PLACES = {
 HOLDS = {
     "head": {"base", "link", "meta", "noscript", "script", "style", "template", "title"}, "colgroup": {"col", "template"},
 }
+#: An end tag ends the nearest element of its name, but none outside these; other tags' wall is the table.
+WALLS = {"table": set(), "body": set(), "html": set(), "li": {"ul", "ol", "menu", "table"}}
 #: Tables nested deeper than this run on as text, without columns.
 MAX_TABLES = 20
 _HIDDEN_STYLE = re.compile(r"(?:display\s*:\s*none|visibility\s*:\s*hidden)", re.I)
@@ -62,19 +65,20 @@ class _Tree(HTMLParser):
             if self.open[at].tag in within:
                 return
             if self.open[at].tag in tags:
-                # A row's end also ends its cells, so go on to the outermost one.
+                # Several may be open: go on to the outermost one.
                 del self.open[at:]
 
     def _add(self, item: _Node | str) -> None:
         """Put ``item`` into the open element, or before the table if it stands between a table's cells."""
-        at = len(self.open) - 1
-        while self.open[at].tag == "tr" or self.open[at].tag in ROW_GROUPS:
-            at -= 1
-        if self.open[at].tag == "table" and (isinstance(item, str) or item.tag not in PLACES):
-            # An open table is the last child of its parent.
-            self.open[at - 1].children.insert(-1, item)
-        else:
-            self.open[-1].children.append(item)
+        if self.open[-1].tag in BETWEEN_CELLS and (isinstance(item, str) or item.tag not in PLACES):
+            at = len(self.open) - 1
+            while self.open[at].tag in BETWEEN_CELLS - {"table"}:
+                at -= 1
+            if self.open[at].tag == "table":
+                # An open table is the last child of its parent.
+                self.open[at - 1].children.insert(-1, item)
+                return
+        self.open[-1].children.append(item)
 
     def _make_room(self, tag: str) -> None:
         """End the elements that cannot hold ``tag``, and begin the row that a cell needs."""
@@ -87,7 +91,7 @@ class _Tree(HTMLParser):
                 if tag in ("td", "th") and self.open[at].tag != "tr":
                     self.open.append(_Node("tr"))
                     self.open[at].children.append(self.open[-1])
-        elif tag == "table" and self.open[-1].tag in {"table", "tr"} | ROW_GROUPS:
+        elif tag == "table" and self.open[-1].tag in BETWEEN_CELLS:
             # Only a cell can hold another table.
             self.handle_endtag("table")
 
@@ -101,7 +105,7 @@ class _Tree(HTMLParser):
         hidden = tag in UNSEEN or "hidden" in values or bool(_HIDDEN_STYLE.search(values.get("style") or ""))
         node = _Node(tag, hidden)
         # A form between a table's cells holds nothing: the cells go on in their row.
-        holds = tag not in VOID and not (tag == "form" and self.open[-1].tag in {"table", "tr"} | ROW_GROUPS)
+        holds = tag not in VOID and not (tag == "form" and self.open[-1].tag in BETWEEN_CELLS)
         self._add(node)
         if holds:
             self.open.append(node)
@@ -110,9 +114,12 @@ class _Tree(HTMLParser):
         self.handle_starttag(tag, attrs)
 
     def handle_endtag(self, tag: str) -> None:
-        # Tags of the page's other parts don't end a table's cell.
-        walls = {"table"} if tag not in ("table", "body", "html") else set()
-        self._close({tag}, walls - {tag}) if any(n.tag == tag for n in self.open) else None
+        for at in range(len(self.open) - 1, 0, -1):
+            if self.open[at].tag == tag:
+                del self.open[at:]
+                return
+            if self.open[at].tag in WALLS.get(tag, {"table"}):
+                return
 
     def handle_data(self, data: str) -> None:
         if data.strip(" \t\n\r\f"):
