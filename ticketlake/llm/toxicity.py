@@ -101,7 +101,8 @@ def learn_lexicon(labelled: DataFrame, text_col: str = "text", label_col: str =
 
     A term must occur in ``least_texts`` toxic texts that no stronger term
     explains, and at least the share ``precision`` of its texts must be toxic.
-    Two-word phrases around a term that only harmless texts have become exceptions.
+    Two-word phrases around a term that only harmless texts have become exceptions;
+    harmless texts that have a term only in such phrases do not count against it.
     """
     rows = labelled.where(f"{label_col} in (0, 1)").select(F.col(text_col).alias("text"), F.col(label_col).alias("toxic"))
     share = min(1.0, sample_rows / max(1, rows.count()))
@@ -117,8 +118,13 @@ def learn_lexicon(labelled: DataFrame, text_col: str = "text", label_col: str =
 
     counts = (rows.mapInPandas(count, "term string, toxic long, harmless long").groupBy("term")
               .agg(F.sum("toxic").alias("toxic"), F.sum("harmless").alias("harmless"))
-              .where((F.col("toxic") >= least_texts) & (F.col("toxic") >= precision * (F.col("toxic") + F.col("harmless")))))
+              .where(F.col("toxic") >= least_texts))
     counts = {r.term: (r.toxic, r.harmless) for r in counts.collect()}
+    allowed = {term: toxic * (1 - precision) / precision + 1e-9 for term, (toxic, _) in counts.items()}
+    excess = {term: harmless - allowed[term] for term, (_, harmless) in counts.items() if harmless}
+    for term, harmless in _harmless_outside_phrases(rows, excess, least_texts).items():
+        counts[term] = counts[term][0], harmless
+    counts = {term: n for term, n in counts.items() if n[1] <= allowed[term]}
 
     def present(batches):
         for batch in batches:
@@ -137,6 +143,54 @@ def learn_lexicon(labelled: DataFrame, text_col: str = "text", label_col: str =
     return _calibrated(rows, Lexicon(weights), least_texts)
 
 
+def _harmless_outside_phrases(rows: DataFrame, excess: dict[str, float], least_texts: int) -> dict[str, int]:
+    """How many harmless texts have a term outside phrases that only harmless texts have.
+
+    ``excess`` says for each term how many of its harmless texts such phrases must
+    explain; terms whose phrases are too rare for that are left out.
+    """
+    def phrases(batches):
+        toxic, harmless = Counter(), Counter()
+        for batch in batches:
+            for text, label in zip(batch["text"], batch["toxic"]):
+                words = fold(text).split()
+                (toxic if label else harmless).update({f" {a} {b} " for a, b in zip(words, words[1:])})
+        if found := list(toxic.keys() | harmless.keys()):
+            yield pd.DataFrame({"phrase": found, "harmless": [harmless[p] for p in found], "toxic": [toxic[p] for p in found]})
+
+    def by_term(batches):
+        for batch in batches:
+            found = [(term, excess[term], phrase, n) for phrase, n in zip(batch["phrase"], batch["harmless"])
+                     for term in _terms(phrase) & excess.keys()]
+            if found:
+                yield pd.DataFrame(found, columns=["term", "excess", "phrase", "harmless"])
+
+    safe = (rows.mapInPandas(phrases, "phrase string, harmless long, toxic long").groupBy("phrase")
+            .agg(F.sum("harmless").alias("harmless"), F.sum("toxic").alias("toxic"))
+            .where(f"toxic = 0 and harmless >= {least_texts}"))
+    found = (safe.mapInPandas(by_term, "term string, excess double, phrase string, harmless long").groupBy("term", "excess")
+             .agg(F.sum("harmless").alias("harmless"), F.collect_list("phrase").alias("phrases"))
+             .where("harmless >= excess").collect())
+    terms, known = {r.term for r in found}, {phrase for r in found for phrase in r.phrases}
+    if not terms:
+        return {}
+
+    def outside(batches):
+        left = Counter()
+        for batch in batches:
+            for text in batch["text"]:
+                words = fold(text).split()
+                inside = [f" {a} {b} " in known for a, b in zip(words, words[1:])]
+                free = {w for w, before, after in zip(words, [False, *inside], [*inside, False]) if not (before or after)}
+                left.update(_terms(" ".join(free)) & terms)
+        if left:
+            yield pd.DataFrame({"term": list(left), "n": list(left.values())})
+
+    counts = (rows.where("toxic = 0").select("text").mapInPandas(outside, "term string, n long")
+              .groupBy("term").agg(F.sum("n").alias("n")).collect())
+    return dict.fromkeys(terms, 0) | {r.term: r.n for r in counts}
+
+
 def _calibrated(rows: DataFrame, lexicon: Lexicon, least_texts: int) -> Lexicon:
     """``lexicon`` with exceptions, and with the middle at which it errs least."""
     def phrases(batches):
