@@ -14,9 +14,15 @@ from ticketlake.llm import decontamination, language_id, queries, secrets, simil
 from ticketlake.session import run_folder
 
 
-def _without(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    """``docs`` but for those whose id is in ``ids``."""
-    return docs.join(ids.select(F.col("doc_id").alias("gone")).distinct(), F.col("doc_id").eqNullSafe(F.col("gone")), "left_anti")
+def _with_rows(docs: DataFrame) -> DataFrame:
+    """Stored ``docs`` with ``row``, a number of each row's own, as ids can be null or repeated.
+
+    It comes from the row's file and its place there, so it is the same whenever it is computed.
+    """
+    placed = docs.select("*", F.col("_metadata.file_path").alias("file"), F.col("_metadata.row_index").alias("place"))
+    files = sorted(r.file for r in placed.select("file").distinct().collect())
+    numbers = docs.sparkSession.createDataFrame([(f, n << 40) for n, f in enumerate(files)], "file string, first long")
+    return placed.join(F.broadcast(numbers), "file").select(*docs.columns, (F.col("first") + F.col("place")).alias("row"))
 
 
 def keep_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -27,20 +33,23 @@ def keep_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The document with the smallest id of each group of near copies.
+    """The document with the smallest id of each group of near copies; null ids come last.
 
-    Near copies share 80% of their runs of five words.  Documents with a null id
-    stay.
+    Near copies share 80% of their runs of five words.
     """
-    groups = similarity_join.near_copies(docs, shingle_words=5, percent=80)
-    return _without(docs, groups.where("doc_id != component_id"))
+    rows = _with_rows(docs)
+    groups = similarity_join.near_copies(rows, id_col="row", shingle_words=5, percent=80)
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row")).alias("first")
+    kept = groups.join(rows.select("row", "doc_id"), "row").groupBy("component_id").agg(first).select("first.row")
+    return rows.join(kept, "row", "left_semi").select(docs.columns)
 
 
 def keep_unseen_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without a passage of ten words from a benchmark."""
     items = spark.read.parquet(f"{sf_dir.rstrip('/')}/benchmark.parquet")
-    found = decontamination.benchmark_overlaps(docs, items)
-    return _without(docs, found.where("n_hit > 0"))
+    rows = _with_rows(docs)
+    found = decontamination.benchmark_overlaps(rows, items, id_col="row")
+    return rows.join(found.where("n_hit > 0").select("row"), "row", "left_anti").select(docs.columns)
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -8,6 +8,20 @@ import os
 import corpus_pipeline
 
 
+def test_null_and_repeated_ids(spark, scratch):
+    """Only the row with a benchmark passage goes, and one row of each group of copies stays."""
+    passage = " ".join(f"p{i}" for i in range(12))
+    rows = [(i, text) for i in (None, 5) for text in (f"on {i} see {passage} or {i} too", f"clean {i}", f"copy {i} of a text", f"copy {i} of a text")]
+    spark.createDataFrame(rows + [(6, "copy None of a text")], "doc_id long, text string").repartition(3).write.parquet(
+        os.path.join(scratch, "documents.parquet"))
+    spark.createDataFrame([(1, passage)], "item_id long, text string").write.parquet(os.path.join(scratch, "benchmark.parquet"))
+    docs = spark.read.parquet(os.path.join(scratch, "documents.parquet"))
+    kept = lambda stage: sorted((str(r.doc_id), r.text) for r in stage(spark, docs, scratch).collect())
+    assert kept(corpus_pipeline.keep_unseen_text) == sorted((str(i), t) for i, t in [*rows, (6, rows[2][1])] if passage not in t)
+    once = {(str(i), t) for i, t in rows if t != rows[2][1]} | {("6", rows[2][1])}
+    assert kept(corpus_pipeline.keep_one_of_each) == sorted(once)
+
+
 def test_stages_keep_clean_documents(spark, scratch):
     words = [f"{a}{b}" for a in ("ba", "ko", "mi", "tu", "re") for b in ("la", "sen", "dor", "pi", "vek", "zu")]
     passage = " ".join(words[:12])
