@@ -26,8 +26,13 @@ def _with_rows(docs: DataFrame) -> DataFrame:
 
 
 def keep_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents in a known language; texts without any letter go."""
+    """Documents in a known language; texts without any letter go.
+
+    Where no document is labelled, there is no language to know, and all texts with a letter stay.
+    """
     model = language_id.learn_languages(docs)
+    if not model[0]:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
     found = language_id.identify_languages(docs, model)
     return found.where("lang_pred != 'und'").select(docs.columns)
 

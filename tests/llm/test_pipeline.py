@@ -22,6 +22,12 @@ def test_null_and_repeated_ids(spark, scratch):
     assert kept(corpus_pipeline.keep_one_of_each) == sorted(once)
 
 
+def test_unlabelled_documents(spark, scratch):
+    texts = [(1, "some words", None), (2, "123 ...", None), (3, None, None), (4, "é", None)]
+    docs = spark.createDataFrame(texts, "doc_id long, text string, lang string")
+    assert sorted(r.doc_id for r in corpus_pipeline.keep_languages(spark, docs, scratch).collect()) == [1, 4]
+
+
 def test_stages_keep_clean_documents(spark, scratch):
     words = [f"{a}{b}" for a in ("ba", "ko", "mi", "tu", "re") for b in ("la", "sen", "dor", "pi", "vek", "zu")]
     passage = " ".join(words[:12])
