@@ -30,6 +30,16 @@ def test_held_out_and_mixed_texts(spark):
             assert r.score == 0 if r.want == "und" else r.score > 0.9
 
 
+def test_text_of_four_languages(spark, monkeypatch):
+    monkeypatch.setitem(SYLLABLES, "dd", ["xu", "vy", "zow", "qe"])
+    rng = random.Random(3)
+    model = learn_languages(spark.createDataFrame([(x, text(rng, x)) for x in SYLLABLES for _ in range(40)], "lang string, text string"))
+    mixed = " ".join(text(rng, lang, 100) for lang in SYLLABLES)
+    got = identify_languages(spark.createDataFrame([(mixed,), (text(rng, "dd"),)], "text string"), model).collect()
+    assert [set(r.languages) for r in got] == [set(SYLLABLES), {"dd"}]
+    assert 0.2 < got[0].score < 0.3
+
+
 def test_nothing_learned_and_clashing_columns(spark):
     docs = spark.createDataFrame([("x y", 3.5, "aa")], "text string, score double, lang string")
     got = identify_languages(docs, learn_languages(docs.limit(0))).collect()

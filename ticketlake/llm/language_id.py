@@ -87,33 +87,39 @@ def _mixtures(words: np.ndarray, first: np.ndarray, allowed: np.ndarray, rounds:
         share = np.add.reduceat(joint, first, axis=1) / counts
 
 
-def _select(words: np.ndarray, first: np.ndarray, penalty: float, most: int) -> np.ndarray:
+def _select(words: np.ndarray, first: np.ndarray, penalty: float) -> np.ndarray:
     """Each row's proportions over the set of languages with the best penalised likelihood."""
     counts = np.diff(np.append(first, len(words)))
     words = np.ascontiguousarray(words.T)
-    full, _ = _mixtures(words, first, np.ones((len(words), len(first))))
+    full, full_fit = _mixtures(words, first, np.ones((len(words), len(first))))
     order = np.argsort(-full, axis=0, kind="stable")
     rank = np.argsort(order, axis=0, kind="stable")
-    best, chosen = np.full(len(first), -np.inf), full
-    for size in range(1, min(len(words), most) + 1):
+    cost = penalty * np.log(counts + 1)
+    best, chosen = full_fit - len(words) * cost, full.copy()
+    for size in range(1, len(words)):
+        # A word's likelihood is 1 at most, so a set can't fit better than 0 less its penalty.
+        going = np.flatnonzero(-size * cost >= best)
+        if not len(going):
+            break
+        some = words if len(going) == len(first) else words[:, np.repeat(-size * cost >= best, counts)]
+        begins = np.cumsum(counts[going]) - counts[going]
         # The proportion of a single language is known.
-        share, fit = _mixtures(words, first, (rank < size).astype(float), _ROUNDS if size > 1 else 0)
-        fit -= penalty * size * np.log(counts + 1)
-        chosen = np.where(fit > best, share, chosen)
-        best = np.maximum(best, fit)
+        share, fit = _mixtures(some, begins, (rank[:, going] < size).astype(float), _ROUNDS if size > 1 else 0)
+        fit -= size * cost[going]
+        better = fit >= best[going]
+        chosen[:, going[better]], best[going[better]] = share[:, better], fit[better]
     return chosen.T
 
 
 def identify_languages(docs: DataFrame, model: tuple[list[str], np.ndarray], text_col: str = "text",
-                       penalty: float = 2.0, most: int = 3) -> DataFrame:
+                       penalty: float = 2.0) -> DataFrame:
     """``docs`` with ``lang_pred``, ``score`` and ``languages``.
 
     ``languages`` maps each language of the document's set to its proportion,
     ``lang_pred`` is the strongest (the first by name among equals) and ``score``
     its proportion.  Texts that are null or without a letter, and all texts if no
-    language was learned, get ``und``, 0 and an empty map.  At most ``most``
-    languages are told apart in one document.  Columns of ``docs`` with these
-    names are replaced.
+    language was learned, get ``und``, 0 and an empty map.  Columns of
+    ``docs`` with these names are replaced.
     """
     names, table = model
     sent = docs.sparkSession.sparkContext.broadcast(table)
@@ -132,7 +138,7 @@ def identify_languages(docs: DataFrame, model: tuple[list[str], np.ndarray], tex
         some = np.flatnonzero(np.diff(first))
         out = np.zeros((len(texts), len(names)))
         if len(some):
-            out[some] = _select(words, first[:-1][some], penalty, most)
+            out[some] = _select(words, first[:-1][some], penalty)
         return out
 
     def identify(batches):
