@@ -28,8 +28,6 @@ from sentencepiece import SentencePieceProcessor
 
 from ticketlake.llm.words import BYTE_VALUES, power_tables, mix, text_bytes
 
-#: Longer words are cut, so that one word's lattice stays small.
-WORD_BYTES = 48
 #: Texts are segmented, and pieces joined, about so many bytes or pieces at a time.
 _PART = 2 << 20
 #: Paths that share a start of this log-probability are too rare ever to come next.
@@ -56,7 +54,7 @@ def read_vocabulary(path: str) -> Vocabulary:
     """Read a SentencePiece model file with byte fallback.
 
     Its scores are merge ranks, not probabilities, so a piece weighs the inverse
-    of its rank.  Pieces of several spaces are left out.
+    of its rank.
     """
     model = SentencePieceProcessor(model_file=path)
     children: dict[int, int] = {}
@@ -66,7 +64,7 @@ def read_vocabulary(path: str) -> Vocabulary:
         if model.is_byte(i):
             text[i] = bytes([int(model.id_to_piece(i)[1:-1], 16)])
             single[text[i][0]] = i
-        elif not (model.is_control(i) or model.is_unknown(i) or model.id_to_piece(i).startswith("▁▁")):
+        elif not (model.is_control(i) or model.is_unknown(i)):
             text[i] = model.id_to_piece(i).replace("▁", " ").encode()
             weight[i] = -np.log(2.0 - model.get_score(i))
             node = 0
@@ -110,7 +108,7 @@ class _Lattice:
 
         # Arcs go by their start's distance from the word's end, so each start comes after all it leads to.
         left = ends[low] - low
-        order = np.argsort((left * size + low) * (2 * WORD_BYTES) + high - low)
+        order = np.lexsort((high, low, left))
         low, high, left, self.piece = low[order], high[order], left[order], self.piece[order]
         first = np.flatnonzero(np.diff(low, prepend=-1))
         count = np.diff(np.append(first, len(low)))
@@ -163,15 +161,15 @@ def _uniform(seeds: np.ndarray) -> np.ndarray:
 
 
 def _words(data: np.ndarray, rows: np.ndarray) -> np.ndarray:
-    """Where words begin: at rows, spaces and around control characters, and in long words."""
-    control = data < 32
-    start = (data == 32) | control
+    """Where words begin, which no piece crosses: at rows, runs of spaces and around control characters.
+
+    Carriage returns are no such place: pieces can end in one.
+    """
+    control, space = (data < 32) & (data != 13), data == 32
+    start = space | control
+    start[1:] &= ~(space[1:] & space[:-1])
     start[1:] |= control[:-1]
     start[rows[rows < len(data)]] = True
-    at = np.arange(len(data))
-    begins = np.flatnonzero((data & 0xC0) != 0x80)
-    part = (at - np.maximum.accumulate(np.where(start, at, 0)))[begins] // WORD_BYTES
-    start[begins[1:][(part[1:] != part[:-1]) & (part[1:] > 0)]] = True
     return np.flatnonzero(start)
 
 
