@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 import os
+import string
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from ticketlake.llm import (decontamination, html_text, language_id, language_model, piece_sampling, secrets, similarity_join,
-                            top_vectors, toxicity, url_filter)
+from ticketlake.llm import (decontamination, html_text, language_id, language_model, manifest, piece_sampling, secrets, similarity_join,
+                            spelling, top_vectors, toxicity, url_filter)
 from ticketlake.session import shared_folder
 
 
@@ -114,3 +115,26 @@ def encoded_twice(docs: DataFrame, vocabulary_file: str | None = None) -> DataFr
     """``doc_id, sample, pieces, log_prob, inclusion, restored`` for documents."""
     path = vocabulary_file or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
     return piece_sampling.sample_pieces(docs, piece_sampling.read_vocabulary(path), ["doc_id"])
+
+
+def dataset_manifest(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's digest and proof in the table's Merkle tree, and whether the proof still holds.
+
+    Documents whose id's checksum is divisible by 3 are checked with their text in lower case, as a change
+    that the tree has to notice.
+    """
+    docs = _table(spark, folder, "documents")
+    digest = lambda text: manifest.row_digest(*map(F.col, ("doc_id", "source", "lang", "n_chars")), text)
+    lowered = F.translate("text", string.ascii_uppercase, string.ascii_lowercase)
+    leaves = docs.select("doc_id", "lang", digest(F.col("text")).alias("leaf"),
+                         F.when(_remainder("doc_id", 3) == 0, digest(lowered)).alias("changed"))
+    proved = manifest.prove_rows(leaves, keep=("changed",))
+    folded = manifest.fold(F.coalesce("changed", "leaf"), F.col("siblings"))
+    return (proved.select("doc_id", "leaf", "subroot", "root", manifest.proof_digest(F.col("siblings")).alias("proof_sha256"),
+                          folded.alias("folded_root"))
+            .withColumn("verified", F.col("folded_root") == F.col("root")))
+
+
+def spelling_variants(spark: SparkSession, folder: str) -> DataFrame:
+    """Words of all documents with the more frequent word they are a variant of; one word in 97 of each document is misspelt."""
+    return spelling.group_variants(spelling.count_words(_table(spark, folder, "documents"), misspell_every=97))
