@@ -14,8 +14,8 @@ def shingles(text, size=3):
     return {tuple(words[i:i + size]) for i in range(max(1, len(words) - size + 1))} if words else set()
 
 
-def brute(rows):
-    sets = [shingles(t) for _, t in rows]
+def brute(rows, size=3, percent=90):
+    sets = [shingles(t, size) for _, t in rows]
     root = {i: i for i, _ in rows}
 
     def find(i):
@@ -25,7 +25,7 @@ def brute(rows):
 
     for i, a in enumerate(sets):
         for j in range(i):
-            if a and sets[j] and 100 * len(a & sets[j]) >= 90 * len(a | sets[j]):
+            if a and sets[j] and 100 * len(a & sets[j]) >= percent * len(a | sets[j]):
                 x, y = find(rows[i][0]), find(rows[j][0])
                 root[max(x, y)] = min(x, y)
     return sorted((i, len(s), find(i)) for (i, _), s in zip(rows, sets))

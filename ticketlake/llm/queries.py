@@ -7,8 +7,8 @@ import string
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from ticketlake.llm import (decontamination, html_text, language_id, language_model, manifest, piece_sampling, secrets, similarity_join,
-                            spelling, top_vectors, toxicity, url_filter)
+from ticketlake.llm import (decontamination, html_text, language_id, language_model, manifest, minhash, piece_sampling, secrets,
+                            similarity_join, spelling, top_vectors, toxicity, url_filter)
 from ticketlake.session import shared_folder
 
 
@@ -138,3 +138,9 @@ def dataset_manifest(spark: SparkSession, folder: str) -> DataFrame:
 def spelling_variants(spark: SparkSession, folder: str) -> DataFrame:
     """Words of all documents with the more frequent word they are a variant of; one word in 97 of each document is misspelt."""
     return spelling.group_variants(spelling.count_words(_table(spark, folder, "documents"), misspell_every=97))
+
+
+def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Components of documents whose sets of four-word runs overlap by 80% or more; the smallest id of each is kept."""
+    found = minhash.near_duplicates(_table(spark, folder, "documents"))
+    return found.withColumn("kept", F.col("doc_id") == F.col("component_id"))

@@ -62,7 +62,7 @@ def _shingles(texts: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate(hashes), np.concatenate(owners)
 
 
-def _sets(texts: pa.Array, size: int) -> Iterator[np.ndarray]:
+def shingle_sets(texts: pa.Array, size: int) -> Iterator[np.ndarray]:
     """The sorted distinct shingles of each row."""
     hashes, owners = _shingles(texts, size)
     order = np.argsort(owners, kind="stable")
@@ -100,7 +100,7 @@ def _signatures(docs: DataFrame, id_col: str, text_col: str, size: int, percent:
     def sign(batches):
         for batch in batches:
             sizes, identity, prefix, sketch, fine = [], [], [], [], []
-            for shingles in _sets(batch.column(1), size):
+            for shingles in shingle_sets(batch.column(1), size):
                 n = len(shingles)
                 sizes.append(n)
                 with np.errstate(over="ignore"):
@@ -177,7 +177,7 @@ def _apart(left: DataFrame, right: DataFrame, keys: list[str], percent: int) ->
         _sizes_fit(percent), _sketches_fit(percent)]).select(*_pair("x.doc", "y.doc"))
 
 
-def _verified(pairs: DataFrame, docs: DataFrame, id_col: str, text_col: str, size: int, percent: int) -> DataFrame:
+def verified_pairs(pairs: DataFrame, docs: DataFrame, id_col: str, text_col: str, size: int, percent: int) -> DataFrame:
     """The pairs that reach the threshold on their full shingle sets."""
     slot = lambda doc: F.pmod(F.xxhash64(doc), F.lit(1 << FILTER_BITS)).cast("int")
     needed = pairs.select(F.explode(F.array("a", "b")).alias("doc")).select(slot("doc").alias("slot")).distinct().toArrow()
@@ -189,7 +189,7 @@ def _verified(pairs: DataFrame, docs: DataFrame, id_col: str, text_col: str, siz
         flags = np.unpackbits(wanted.value).astype(bool)
         for batch in batches:
             batch = batch.filter(pa.array(flags[batch.column(2).to_numpy()]))
-            sets = [s.tobytes() for s in _sets(batch.column(1), size)]
+            sets = [s.tobytes() for s in shingle_sets(batch.column(1), size)]
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(sets, pa.binary())], ["doc", "shingles"])
 
     def check(batches):
@@ -234,7 +234,7 @@ def near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
              .where((F.col("x.doc") != F.col("y.doc")) & _sizes_fit(percent))
              .select(*_pair("x.doc", "y.doc")).distinct())
     first = _still_close(first, sets, percent).checkpoint()
-    links = _verified(first, docs, id_col, text_col, shingle_words, percent).checkpoint()
+    links = verified_pairs(first, docs, id_col, text_col, shingle_words, percent).checkpoint()
     joined = connected_components(links)
 
     parts = F.ceil(F.col("holders") / HOT_GROUP).cast("int")
@@ -250,7 +250,7 @@ def near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     second = (_apart(usual, usual, ["token"], percent).unionByName(_apart(left, right, ["token", "part"], percent))
               .distinct().join(first, ["a", "b"], "left_anti"))
     second = _still_close(second, sets, percent).checkpoint()
-    links = links.unionByName(_verified(second, docs, id_col, text_col, shingle_words, percent))
+    links = links.unionByName(verified_pairs(second, docs, id_col, text_col, shingle_words, percent))
 
     copies = (usable.join(sets.select("set_a", "set_b", F.col("doc").alias("b")), ["set_a", "set_b"])
               .select(F.col("doc").alias("a"), "b").where("a != b"))
