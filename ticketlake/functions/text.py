@@ -11,7 +11,7 @@ import unicodedata
 
 import pandas as pd
 from pyspark import cloudpickle
-from pyspark.sql import functions as F, types as T
+from pyspark.sql import Column, functions as F, types as T
 
 # Ship this module's functions to the Python workers by value, so executors
 # need not have the package installed.
@@ -28,3 +28,8 @@ def _nfc_lower(value):
 def nfc_lower(names: pd.Series) -> pd.Series:
     """Lower case of the NFC form of each text."""
     return names.map(_nfc_lower)
+
+
+def name_form(name: Column | str) -> Column:
+    """One form for names that differ only in case, in how accents are encoded or in white space."""
+    return F.trim(F.regexp_replace(nfc_lower(name), r"(?U)[\s\x1c-\x1f]+", " "))

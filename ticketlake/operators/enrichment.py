@@ -10,7 +10,7 @@ every name with every keyword.
 from collections.abc import Callable, Iterator
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame, functions as F, types as T
+from pyspark.sql import Column, DataFrame, Window, functions as F, types as T
 
 from ticketlake.functions.categories import strip_space, valid_category, validate_category
 from ticketlake.functions.text import nfc_lower
@@ -245,3 +245,20 @@ def categorize_with_model(names: DataFrame, make_classifier: Callable[[], Classi
     raw = names.select("name").mapInPandas(classify, "name string, reply string")
     return raw.withColumn("label", validate_category(F.col("reply")))
 
+
+def lexicon_agreement(replies: DataFrame, keywords: DataFrame) -> DataFrame:
+    """How often the keyword lexicon gives a product the category that the classifier gave it.
+
+    One row per pair of labels: replies, distinct product names as written, and the share of
+    the classifier label's replies.  Replies without a name or a valid category don't count.  Replies are counted
+    by name first, so each name is labelled and joined once per classifier label.
+    """
+    label = strip_space(F.col("reply"))
+    counts = (replies.where(F.col("product_name").isNotNull() & valid_category(label))
+              .groupBy(F.col("product_name").alias("name"), label.alias("classifier_label")).agg(F.count(F.lit(1)).alias("n")))
+    labels = keyword_labels(counts.select("name").distinct(), keywords)
+    cells = counts.join(labels, "name").groupBy("classifier_label", F.col("label").alias("keyword_label")).agg(
+        F.sum("n").alias("n_replies"), F.count(F.lit(1)).alias("n_names"))
+    # 14 labels on either side at most.
+    of_label = F.sum("n_replies").over(Window.partitionBy("classifier_label"))
+    return cells.withColumn("share", F.col("n_replies") / of_label)

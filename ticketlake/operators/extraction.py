@@ -40,6 +40,11 @@ def _reject_reason(reply: Column, json: Column) -> Column:
     )
 
 
+def reject_reason(reply: Column) -> Column:
+    """Why a reply gives no receipt; null when it is accepted."""
+    return _reject_reason(reply, salvage_json(reply))
+
+
 def classify_replies(replies: DataFrame) -> DataFrame:
     """Every request with its salvaged JSON, ``accepted`` and ``reject_reason``.
 

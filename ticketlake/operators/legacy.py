@@ -1,5 +1,8 @@
 """The older receipt table: no position or id, items and taxes as JSON text."""
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame, functions as F
 
 from ticketlake.functions.json_text import STRICT_JSON_OPTIONS, strict_json_valid
@@ -73,6 +76,23 @@ def all_receipts(silver: DataFrame, migrated: DataFrame) -> DataFrame:
     return topic.unionByName(legacy)
 
 
+def unique_receipts(receipts: DataFrame) -> DataFrame:
+    """Each receipt once: rows alike in all ten receipt fields are one, whatever their source, key or position.
+
+    ``n_topic`` and ``n_legacy`` count the rows it stands for.  Null equals null and NaN equals NaN; an empty
+    array is not a null one, and texts and elements compare exactly and in order.  Rows without any field are left
+    out.  ``receipts`` is the union of both sources with its column ``source``, or an earlier result, whose counts are
+    added up; so results can be merged again with new receipts.
+    """
+    if "source" in receipts.columns:
+        counts = {f"n_{source}": (F.col("source") == source).cast("long") for source in ("topic", "legacy")}
+    else:
+        counts = {name: F.col(name) for name in ("n_topic", "n_legacy")}
+    filled = reduce(or_, [F.col(f).isNotNull() for f in RECEIPT_FIELDS])
+    return (receipts.where(filled).select(*RECEIPT_FIELDS, *[c.alias(name) for name, c in counts.items()])
+            .groupBy(*RECEIPT_FIELDS).agg(*[F.sum(name).alias(name) for name in counts]))
+
+
 def spend_from_receipts(receipts: DataFrame) -> DataFrame:
     """Gold over a receipt table whose items are arrays."""
     lines = receipts.select("supermarket", F.explode("items").alias("item")).select(

@@ -299,6 +299,11 @@ def supermarket_name_variants(messages: DataFrame) -> DataFrame:
     return grouped.where(F.col("n_variants") > 1)
 
 
+def _micros_late():
+    """From the start of the printed ``day``, read as a UTC day whatever the session's zone, to the record time."""
+    return F.unix_micros("timestamp") - F.unix_date("day").cast("long") * F.lit(86_400_000_000)
+
+
 def purchase_lag_by_month(messages: DataFrame, accuracy: int = 10000) -> DataFrame:
     """Per printed month: how long after the purchase receipts reach the topic.
 
@@ -311,9 +316,7 @@ def purchase_lag_by_month(messages: DataFrame, accuracy: int = 10000) -> DataFra
     """
     timed = receipt_headers(messages, {"day": lambda r: printed_date(r["date"])}, keep=("timestamp",)) \
         .where(F.col("day").isNotNull())
-    # Printed dates are read as UTC days, whatever the session time zone.
-    day_start = F.unix_date(F.col("day")).cast("double") * F.lit(86400.0 * 1e6)
-    lag = (F.unix_micros(F.col("timestamp")).cast("double") - day_start) / F.lit(3.6e9)
+    lag = _micros_late() / F.lit(3.6e9)
     with_lag = timed.select(F.date_format("day", "yyyy-MM").alias("month"), lag.alias("lag"))
     q = F.percentile_approx("lag", [0.5, 0.9], accuracy)
     return with_lag.groupBy("month").agg(
@@ -322,3 +325,13 @@ def purchase_lag_by_month(messages: DataFrame, accuracy: int = 10000) -> DataFra
         F.max("lag").alias("max_hours"),
         F.count_if(F.col("lag") > 30 * 24).cast("long").alias("late_over_30d"),
     )
+
+
+def late_receipts_by_supermarket(messages: DataFrame, days: int = 30) -> DataFrame:
+    """Per supermarket as written: dated receipts, and how many arrived over ``days`` times 24 hours after
+    the start (UTC) of their printed date."""
+    timed = receipt_headers(messages, {"supermarket": lambda r: r["supermarket"], "day": lambda r: printed_date(r["date"])},
+                            keep=("timestamp",)).where(F.col("day").isNotNull())
+    late = F.count_if(_micros_late() > days * 86_400_000_000)
+    return timed.groupBy("supermarket").agg(F.count(F.lit(1)).alias("n_receipts"), late.alias("n_late")).withColumn(
+        "late_share", F.col("n_late") / F.col("n_receipts"))

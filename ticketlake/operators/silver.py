@@ -9,8 +9,9 @@ same answers as their counterparts over messages in ``operators.reports``.
 from pyspark.sql import Column, DataFrame, functions as F
 
 from ticketlake.functions.amounts import decimal_amount, double_text
-from ticketlake.functions.dates import printed_date
+from ticketlake.functions.dates import printed_date, printed_month
 from ticketlake.operators.legacy import parse_object_array
+from ticketlake.operators.numbering import number_rows
 from ticketlake.operators.reports import summarize_spend, with_share
 from ticketlake.schemas import ITEMS, RECEIPT_FIELDS, TAXES
 
@@ -93,6 +94,41 @@ def _amount(c: str) -> Column:
     return F.when(F.abs(col) < F.lit(float("inf")), col)
 
 
+def by_month(silver: DataFrame) -> DataFrame:
+    """``silver`` with ``month``, dealt so that writing it by month gives few large files.
+
+    Adaptive execution splits a large month over several tasks and puts small ones together, each task about
+    ``spark.sql.adaptive.advisoryPartitionSizeInBytes`` large.
+    """
+    return silver.withColumn("month", printed_month(F.col("date"))).hint("rebalance", "month")
+
+
+#: The dashboard's charts.
+TICKETS, SPEND, ITEMS_SOLD = "tickets_per_month", "spend_by_supermarket", "category_distribution"
+
+
+def dashboard_charts(silver: DataFrame, months: list[str] | None = None) -> DataFrame:
+    """All charts of the dashboard, ``chart, position, label, value``: receipts by month, spend by supermarket and items
+    by category, each in its display order from position 1.
+
+    Months ascend, as do supermarkets; categories begin with the most frequent.  ``months`` limits
+    the first chart only.  Receipts are read once and give an amount to each chart's labels; the amounts are added up
+    before they are shuffled.
+    """
+    part = lambda chart, label, value: F.struct(F.lit(chart).alias("chart"), label.alias("label"), value.alias("value"))
+    month = printed_month(F.col("date"))
+    if months is not None:
+        month = F.when(month.isin(list(months)), month)
+    amounts = F.concat(
+        F.array(part(TICKETS, month, F.lit(1.0)), part(SPEND, F.col("supermarket"), F.coalesce(_amount("total"), F.lit(0.0)))),
+        F.coalesce(F.transform("items.category", lambda c: part(ITEMS_SOLD, c, F.lit(1.0))), F.array()))
+    bars = (silver.select(F.explode(amounts).alias("part")).select("part.*").where(F.col("label").isNotNull())
+            .groupBy("chart", "label").agg(F.sum("value").alias("value")))
+    largest_first = F.when(F.col("chart") == ITEMS_SOLD, -F.col("value"))
+    return number_rows(bars, "chart", [largest_first, F.col("label")]).select(
+        "chart", (F.col("place") + 1).alias("position"), "label", "value")
+
+
 def spend_summary(silver: DataFrame) -> DataFrame:
     """Gold from silver: line spend and named-item count per supermarket and category."""
     lines = explode_items(silver.select("supermarket", "items")).select(

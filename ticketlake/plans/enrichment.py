@@ -50,3 +50,8 @@ def categorize_products_with_model(spark: SparkSession, tables: str,
     """Distinct item names labelled by a caller-supplied classifier."""
     names = enrichment.item_names(read_messages(spark, tables))
     return enrichment.categorize_with_model(names, make_classifier)
+
+
+def lexicon_agreement(spark: SparkSession, tables: str) -> DataFrame:
+    """How far the keyword lexicon agrees with the classifier, category by category."""
+    return enrichment.lexicon_agreement(_category_replies(spark, tables), _keywords(spark, tables))

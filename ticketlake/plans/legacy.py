@@ -5,8 +5,9 @@ from pyspark.sql import DataFrame, SparkSession
 from ticketlake.operators import display, legacy, receipts
 from ticketlake.schemas import LEGACY
 from ticketlake.session import run_folder
-from ticketlake.sources.tables import append, overwrite, read_table, spread
+from ticketlake.sources.tables import append, overwrite, read_or_empty, read_table, spread
 from ticketlake.sources.topic import publish, read_messages
+from ticketlake.sources.versions import replace_table
 
 
 def _legacy(spark: SparkSession, tables: str) -> DataFrame:
@@ -63,3 +64,13 @@ def combined_spend_by_supermarket_category(spark: SparkSession, tables: str) ->
     combined = legacy.all_receipts(receipts.to_silver(read_messages(spark, tables)),
                                    legacy.migrate_legacy(_legacy(spark, tables)))
     return legacy.spend_from_receipts(combined)
+
+
+def unique_receipts(spark: SparkSession, tables: str, path: str | None = None) -> DataFrame:
+    """Write topic and legacy receipts as one table that holds each receipt once."""
+    path = path or run_folder(spark, "unique_receipts")
+    combined = legacy.all_receipts(receipts.to_silver(read_messages(spark, tables)),
+                                   legacy.migrate_legacy(_legacy(spark, tables)))
+    unique = legacy.unique_receipts(combined)
+    replace_table(unique, path)
+    return read_or_empty(spark, path, unique.schema)

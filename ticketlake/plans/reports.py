@@ -6,10 +6,9 @@ The dashboard's five reports also work from a stored silver table: given a
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ticketlake.operators import reports, silver
-from ticketlake.schemas import GOLD
+from ticketlake.operators import baskets, field_profile, prices, reports, silver
 from ticketlake.session import run_folder
-from ticketlake.sources.tables import overwrite, read_or_empty, read_silver
+from ticketlake.sources.tables import overwrite, read_gold, read_silver, write_gold
 from ticketlake.sources.topic import read_messages
 
 
@@ -21,8 +20,8 @@ def spend_by_supermarket_category(spark: SparkSession, tables: str,
     gold_path = gold_path or run_folder(spark, "gold")
     summary = silver.spend_summary(read_silver(spark, silver_path)) if silver_path else \
         reports.spend_by_supermarket_category(read_messages(spark, tables))
-    overwrite(summary, gold_path)
-    return read_or_empty(spark, gold_path, GOLD)
+    write_gold(summary, gold_path)
+    return read_gold(spark, gold_path)
 
 
 def serve_gold_summary(spark: SparkSession, tables: str, gold_path: str | None = None) -> DataFrame:
@@ -33,8 +32,8 @@ def serve_gold_summary(spark: SparkSession, tables: str, gold_path: str | None =
     """
     if gold_path is None:
         gold_path = run_folder(spark, "gold")
-        overwrite(reports.spend_by_supermarket_category(read_messages(spark, tables)), gold_path)
-    return read_or_empty(spark, gold_path, GOLD)
+        write_gold(reports.spend_by_supermarket_category(read_messages(spark, tables)), gold_path)
+    return read_gold(spark, gold_path)
 
 
 def tickets_per_month(spark: SparkSession, tables: str, months: list[str] | None = None,
@@ -129,3 +128,28 @@ def supermarket_name_variants(spark: SparkSession, tables: str) -> DataFrame:
 def purchase_lag_by_month(spark: SparkSession, tables: str) -> DataFrame:
     """Per printed month, how long after the purchase receipts reach the topic."""
     return reports.purchase_lag_by_month(read_messages(spark, tables))
+
+
+def compare_product_prices(spark: SparkSession, tables: str) -> DataFrame:
+    """Median unit price of each product at each supermarket, and what it costs above the cheapest."""
+    return prices.compare_product_prices(read_messages(spark, tables))
+
+
+def price_index_by_month(spark: SparkSession, tables: str) -> DataFrame:
+    """How prices move from month to month, over products bought in both months."""
+    return prices.price_index_by_month(read_messages(spark, tables))
+
+
+def products_bought_together(spark: SparkSession, tables: str, min_receipts: int = 2) -> DataFrame:
+    """Products repeatedly bought on the same receipt."""
+    return baskets.products_bought_together(read_messages(spark, tables), min_receipts)
+
+
+def receipt_field_profile(spark: SparkSession, tables: str) -> DataFrame:
+    """Keys that receipt messages carry, with the types of their values."""
+    return field_profile.receipt_field_profile(read_messages(spark, tables))
+
+
+def late_receipts_by_supermarket(spark: SparkSession, tables: str, days: int = 30) -> DataFrame:
+    """Receipts that reach the topic more than ``days`` days after their printed date, by supermarket."""
+    return reports.late_receipts_by_supermarket(read_messages(spark, tables), days)

@@ -73,6 +73,9 @@ SILVER = T.StructType(
     + [T.StructField("is_corrupt", T.BooleanType())]
 )
 
+# The same table in files by month of the printed date.
+SILVER_BY_MONTH = T.StructType([*SILVER.fields, T.StructField("month", T.StringType())])
+
 # Receipt table in the text layout: items and taxes as JSON text.
 SILVER_TEXT = T.StructType(
     [T.StructField("topic", T.StringType()),

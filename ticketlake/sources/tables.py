@@ -10,6 +10,8 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from ticketlake.sources.versions import current_version, replace_table
+
 
 def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
@@ -54,12 +56,13 @@ def stream_table(spark: SparkSession, folder: str, name: str, schema: T.StructTy
 def read_or_empty(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read a Parquet table with a fixed schema; an absent table gives no rows.
 
+    Of a table that is kept in versions, the current one is read.
     Reading the directory (not a glob of its files) means only committed
     files are read: a job's uncommitted output stays under ``_temporary`` and
     a streaming sink's is filtered by its metadata log.
     """
     try:
-        return spark.read.schema(schema).parquet(path)
+        return spark.read.schema(schema).parquet(current_version(spark, path))
     except AnalysisException as err:
         if "PATH_NOT_FOUND" in str(err) or "Path does not exist" in str(err):
             return spark.createDataFrame([], schema)
@@ -96,5 +99,5 @@ def read_gold(spark: SparkSession, path: str) -> DataFrame:
 
 
 def write_gold(summary: DataFrame, path: str) -> None:
-    """Replace the whole spend summary table."""
-    overwrite(summary, path)
+    """Replace the whole spend summary table; readers see the old one until the new one is complete."""
+    replace_table(summary, path)

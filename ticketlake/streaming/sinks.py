@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, types as T
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from ticketlake.sources.tables import read_or_empty
+from ticketlake.sources.versions import VersionedWriter
 
 BATCH_COLUMN = "batch_id"
 
@@ -31,27 +32,30 @@ def append_parquet(stream: DataFrame, path: str, checkpoint: str, trigger: str |
     return with_trigger(writer, trigger).start(path)
 
 
-def _replace(path: str, batch: DataFrame, transform: Callable[[DataFrame], DataFrame] | None) -> None:
-    """Write a micro-batch, changed by ``transform``, as the whole folder ``path``.
+def _finished(write: Callable[[DataFrame], None], finish: Callable[[DataFrame], DataFrame] | None):
+    """``write`` for micro-batches that ``finish`` changes first.
 
-    A transform may use the batch several times; it is persisted meanwhile, so
+    It may use the batch several times; the batch is persisted meanwhile, so
     that the stream's input and state are read once.
     """
-    if transform is None:
-        batch.write.mode("overwrite").parquet(path)
-        return
-    batch.persist()
-    try:
-        transform(batch).write.mode("overwrite").parquet(path)
-    finally:
-        batch.unpersist()
+    def run(batch: DataFrame) -> None:
+        if finish is None:
+            return write(batch)
+        batch.persist()
+        try:
+            write(finish(batch))
+        finally:
+            batch.unpersist()
+    return run
 
 
 def rewrite_table(path: str, finish: Callable[[DataFrame], DataFrame] | None = None):
-    """foreachBatch function that replaces the table with the batch's rows."""
-    def write(batch: DataFrame, batch_id: int) -> None:
-        _replace(path, batch, finish)
-    return write
+    """foreachBatch function that replaces the table with the batch's rows.
+
+    Readers see the table before or after a batch, never in between.
+    """
+    replace = _finished(VersionedWriter(path).replace, finish)
+    return lambda batch, batch_id: replace(batch)
 
 
 def batch_folder_writer(path: str, transform: Callable[[DataFrame], DataFrame] | None = None):
@@ -61,7 +65,8 @@ def batch_folder_writer(path: str, transform: Callable[[DataFrame], DataFrame] |
     holds each batch once.
     """
     def write(batch: DataFrame, batch_id: int) -> None:
-        _replace(f"{path}/{BATCH_COLUMN}={batch_id}", batch, transform)
+        folder = f"{path}/{BATCH_COLUMN}={batch_id}"
+        _finished(lambda rows: rows.write.mode("overwrite").parquet(folder), transform)(batch)
     return write
 
 
