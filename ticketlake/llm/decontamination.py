@@ -14,7 +14,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, functions as F
 
-from ticketlake.llm.words import ALPHANUMERIC, Words, word_runs, words_of
+from ticketlake.llm.words import ALPHANUMERIC, Words, returning_memory, word_runs, words_of
 
 #: The filter over benchmark fingerprints has 2 ** FILTER_BITS bits, whatever the benchmark's size.
 FILTER_BITS = 22
@@ -88,7 +88,7 @@ def _fingerprinted(texts: DataFrame, key: Column, text: Column, *settings, wante
 
     chosen = texts.select(key.alias("key"), text.alias("text"))
     kind = chosen.schema["key"].dataType.simpleString()
-    return chosen.mapInArrow(run, f"key {kind}, n_words long, fingerprints {_FINGERPRINTS}")
+    return chosen.mapInArrow(returning_memory(run), f"key {kind}, n_words long, fingerprints {_FINGERPRINTS}")
 
 
 def _same(a: Column, b: Column) -> Column:

@@ -14,7 +14,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, functions as F, types as T
 
-from ticketlake.llm.words import chunks, letter_table, text_bytes
+from ticketlake.llm.words import chunks, letter_table, returning_memory, text_bytes
 
 #: Words are runs of ASCII letters and anything beyond ASCII.
 _LETTERS = letter_table(bytes(b for b in range(128) if not chr(b).isalpha()))
@@ -60,7 +60,7 @@ def learn_languages(docs: DataFrame, lang_col: str = "lang", text_col: str = "te
                 [pa.array([lang] * len(used), pa.string()), pa.array(used), pa.array(total[used])], ["lang", "gram", "n"])
 
     found = (docs.where(F.col(lang_col).isNotNull()).select(lang_col, text_col)
-             .mapInArrow(count, "lang string, gram long, n long").groupBy("lang", "gram").agg(F.sum("n").alias("n")).toArrow())
+             .mapInArrow(returning_memory(count), "lang string, gram long, n long").groupBy("lang", "gram").agg(F.sum("n").alias("n")).toArrow())
     names = sorted(set(found["lang"].to_pylist()))
     totals = np.full((1 << GRAM_BITS, len(names)), 0.5)
     columns = np.searchsorted(names, found["lang"].to_numpy(zero_copy_only=False)) if names else []
@@ -163,4 +163,4 @@ def identify_languages(docs: DataFrame, model: tuple[list[str], np.ndarray], tex
 
     schema = T.StructType([*kept.schema, T.StructField("lang_pred", T.StringType()), T.StructField("score", T.DoubleType()),
                            T.StructField("languages", T.MapType(T.StringType(), T.DoubleType()))])
-    return kept.mapInArrow(identify, schema)
+    return kept.mapInArrow(returning_memory(identify), schema)

@@ -26,7 +26,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, functions as F
 from sentencepiece import SentencePieceProcessor
 
-from ticketlake.llm.words import BYTE_VALUES, power_tables, mix, text_bytes
+from ticketlake.llm.words import BYTE_VALUES, mix, power_tables, returning_memory, text_bytes
 
 #: Texts are segmented, and pieces joined, about so many bytes or pieces at a time.
 _PART = 2 << 20
@@ -335,7 +335,7 @@ def sample_pieces(docs: DataFrame, vocabulary: Vocabulary, key_cols: list[str],
 
     fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.select(*key_cols).schema)
     return kept.mapInArrow(
-        encode, f"{fields}, sample int, pieces array<int>, log_prob double, inclusion double, restored boolean")
+        returning_memory(encode), f"{fields}, sample int, pieces array<int>, log_prob double, inclusion double, restored boolean")
 
 
 def join_pieces(encoded: DataFrame, vocabulary: Vocabulary, pieces_col: str = "pieces", out_col: str = "text") -> DataFrame:

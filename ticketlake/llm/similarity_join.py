@@ -30,7 +30,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, functions as F
 
 from ticketlake.llm.components import connected_components
-from ticketlake.llm.words import NON_SPACE, mix, word_runs, words_of
+from ticketlake.llm.words import NON_SPACE, mix, returning_memory, word_runs, words_of
 from ticketlake.session import shared_folder
 
 #: Counters of the shingle frequency table: 2 ** COUNTER_BITS.
@@ -84,7 +84,7 @@ def _frequency_levels(docs: DataFrame, text_col: str, size: int) -> np.ndarray:
         used = np.flatnonzero(totals)
         yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(totals[used])], ["counter", "n"])
 
-    found = (docs.select(text_col).mapInArrow(count, "counter long, n long")
+    found = (docs.select(text_col).mapInArrow(returning_memory(count), "counter long, n long")
              .groupBy("counter").agg(F.sum("n").alias("n")).toArrow())
     totals = np.zeros(1 << COUNTER_BITS, np.int64)
     totals[found["counter"].to_numpy()] = found["n"].to_numpy()
@@ -110,8 +110,8 @@ def _signatures(docs: DataFrame, id_col: str, text_col: str, size: int, percent:
                 keep = n - -(-percent * n // 100) + 1 if n else 0
                 tokens = np.sort(np.partition(tokens, keep - 1)[:keep]) if keep else tokens
                 prefix.append(tokens.view(np.int64))
-                sketch.append(_parity(shingles, SKETCH_WORDS))
-                fine.append(_parity(shingles, FINE_WORDS if n > LONG_SET else 0))
+                sketch.append(parity_sketch(shingles, SKETCH_WORDS))
+                fine.append(parity_sketch(shingles, FINE_WORDS if n > LONG_SET else 0))
             ids = np.array(identity, np.uint64).reshape(-1, 2).view(np.int64)
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array(sizes, pa.int64()), pa.array(ids[:, 0]), pa.array(ids[:, 1]),
@@ -120,10 +120,10 @@ def _signatures(docs: DataFrame, id_col: str, text_col: str, size: int, percent:
 
     kind = docs.select(id_col).schema[0].dataType.simpleString()
     return docs.select(id_col, text_col).mapInArrow(
-        sign, f"doc {kind}, n long, set_a long, set_b long, prefix array<long>, sketch array<long>, fine array<long>")
+        returning_memory(sign), f"doc {kind}, n long, set_a long, set_b long, prefix array<long>, sketch array<long>, fine array<long>")
 
 
-def _parity(shingles: np.ndarray, words: int) -> np.ndarray:
+def parity_sketch(shingles: np.ndarray, words: int) -> np.ndarray:
     """For each of ``64 * words`` buckets of shingles, whether it holds an odd number."""
     if not words:
         return np.zeros(0, np.int64)
@@ -136,7 +136,7 @@ def _lists(arrays: list[np.ndarray]) -> pa.Array:
     return pa.ListArray.from_arrays(offsets, pa.array(np.concatenate([*arrays, np.zeros(0, np.int64)])))
 
 
-def _most_differing(percent: int) -> Column:
+def most_differing(percent: int) -> Column:
     """In how many shingles linked sets x and y can differ: a share of their summed sizes."""
     return F.floor((F.col("x.n") + F.col("y.n")) * (100 - percent) / F.lit(100 + percent))
 
@@ -145,13 +145,13 @@ def _sizes_fit(percent: int) -> Column:
     """Whether sets x and y that share a prefix shingle can link, by their sizes and the
     shingle's positions: all shingles before the first shared one differ."""
     return ((100 * F.least("x.n", "y.n") >= percent * F.greatest("x.n", "y.n"))
-            & (F.col("x.pos") + F.col("y.pos") <= _most_differing(percent)))
+            & (F.col("x.pos") + F.col("y.pos") <= most_differing(percent)))
 
 
 def _sketches_fit(percent: int) -> Column:
     """The same by their sketches: each bit that differs needs a differing shingle."""
     differ = sum(F.bit_count(F.col("x.sketch")[i].bitwiseXOR(F.col("y.sketch")[i])) for i in range(SKETCH_WORDS))
-    return differ <= _most_differing(percent)
+    return differ <= most_differing(percent)
 
 
 def _still_close(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -161,7 +161,7 @@ def _still_close(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     bits = F.zip_with("x.fine", "y.fine", lambda x, y: F.bit_count(x.bitwiseXOR(y)))
     differ = F.aggregate(bits, F.lit(0), lambda total, n: total + n)
     # Only of two long sets both finer sketches are there to compare.
-    close = F.coalesce(differ <= _most_differing(percent), F.lit(True))
+    close = F.coalesce(differ <= most_differing(percent), F.lit(True))
     return pairs.where(_sketches_fit(percent) & close).select("a", "b")
 
 
@@ -203,10 +203,10 @@ def verified_pairs(pairs: DataFrame, docs: DataFrame, id_col: str, text_col: str
 
     kind = docs.select(id_col).schema[0].dataType.simpleString()
     sets = (docs.where(F.col(id_col).isNotNull()).select(id_col, text_col, slot(id_col))
-            .mapInArrow(collect, f"doc {kind}, shingles binary"))
+            .mapInArrow(returning_memory(collect), f"doc {kind}, shingles binary"))
     return (pairs.join(sets.select(F.col("doc").alias("a"), F.col("shingles").alias("left")), "a")
             .join(sets.select(F.col("doc").alias("b"), F.col("shingles").alias("right")), "b")
-            .select("a", "b", "left", "right").mapInArrow(check, f"a {kind}, b {kind}"))
+            .select("a", "b", "left", "right").mapInArrow(returning_memory(check), f"a {kind}, b {kind}"))
 
 
 def near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",

@@ -7,7 +7,8 @@ have no words.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import ctypes
+from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -65,12 +66,27 @@ _tables: dict[str, np.ndarray] = {}
 
 
 def power_tables(count: int) -> tuple[np.ndarray, np.ndarray]:
-    if len(_tables.get("power", ())) < count:
-        _tables["power"] = _powers(_FACTOR, count)
-        _tables["inverse"] = _powers(pow(_FACTOR, -1, _MASK + 1), count)
+    """Powers of the hash factor and of its inverse, ``count`` of them at least; only tables of usual length are kept."""
+    if count > _CHUNK:
+        return _powers(_FACTOR, count), _powers(pow(_FACTOR, -1, _MASK + 1), count)
+    if not _tables:
+        _tables["power"], _tables["inverse"] = _powers(_FACTOR, _CHUNK), _powers(pow(_FACTOR, -1, _MASK + 1), _CHUNK)
     return _tables["power"], _tables["inverse"]
 
 
+def returning_memory(work: Callable[[Iterator], Iterator]) -> Callable[[Iterator], Iterator]:
+    """``work`` over batches that returns freed memory to the system after its last batch.
+
+    Python workers live on for later stages, and the C library keeps what large arrays leave behind.
+    """
+    def run(batches):
+        yield from work(batches)
+        trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
+        if trim:
+            trim(0)
+    return run
+
+
 def text_bytes(texts: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
     """UTF-8 bytes of all rows together, and each row's offset (one more than rows)."""
     if isinstance(texts, pa.ChunkedArray):
