@@ -28,6 +28,32 @@ def test_unlabelled_documents(spark, scratch):
     assert sorted(r.doc_id for r in corpus_pipeline.keep_languages(spark, docs, scratch).collect()) == [1, 4]
 
 
+def test_columns_of_any_name_come_through_unchanged(spark, scratch):
+    """Made-up documents in two languages, with columns named like those that the stages add; one has the wrong label."""
+    names = ["score", "file", "row", "spans", "languages", "lang_pred", "place", "a.b"]
+    texts = [("xx", "bala kosen midor tupi"), ("yy", "WRXY zzqw qqwv vvxy"), ("yy", "bala kosen tupi midor bala"), (None, "qqwv wrxy")]
+    rows = [(i, t * 9, lang, "s", 5, *[f"{n} {i}" for n in names]) for i, (lang, t) in enumerate(texts * 6 + texts[:2] * 40)]
+    columns = ", ".join(f"`{n}` string" for n in names)
+    spark.createDataFrame(rows, f"doc_id long, text string, lang string, source string, n_chars long, {columns}").write.parquet(
+        os.path.join(scratch, "documents.parquet"))
+    spark.createDataFrame([(1, "nothing in common")], "item_id long, text string").write.parquet(os.path.join(scratch, "benchmark.parquet"))
+    docs = spark.read.parquet(os.path.join(scratch, "documents.parquet"))
+    for name, stage in corpus_pipeline.STAGES[:-1]:
+        kept = stage(spark, docs, scratch)
+        assert kept.columns == docs.columns, name
+        found = {r.doc_id: r for r in kept.collect()}
+        assert found and all(r[n] == f"{n} {i}" for i, r in found.items() for n in names), name
+        if stage is corpus_pipeline.keep_languages:
+            assert set(found) == {r[0] for r in rows if r[2] != "yy" or "WRXY" in r[1]}
+
+
+def test_an_empty_table(spark, scratch):
+    schema = "doc_id long, text string, lang string, source string, n_chars long"
+    spark.createDataFrame([], schema).write.parquet(os.path.join(scratch, "documents.parquet"))
+    spark.createDataFrame([], "item_id long, text string").write.parquet(os.path.join(scratch, "benchmark.parquet"))
+    assert corpus_pipeline.run(spark, scratch).collect() == []
+
+
 def test_stages_keep_clean_documents(spark, scratch):
     words = [f"{a}{b}" for a in ("ba", "ko", "mi", "tu", "re") for b in ("la", "sen", "dor", "pi", "vek", "zu")]
     passage = " ".join(words[:12])

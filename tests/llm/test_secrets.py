@@ -34,6 +34,14 @@ def test_matches_the_patterns(spark):
         assert got == base_spans(texts[i]), texts[i]
 
 
+def test_very_long_strings(spark):
+    """Joined words and random letters, 60,000 characters each."""
+    rng = random.Random(4)
+    texts = ["ab-" * 20000 + "1A", "ab-" * 20000 + "1", "".join(rng.choice(string.ascii_letters + string.digits) for _ in range(60000))]
+    rows = spark.createDataFrame([(t,) for t in texts], "text string").select(secret_spans(F.col("text")).alias("s")).collect()
+    assert [[(s.start, s.end) for s in r.s] for r in rows] == [[], [], [(0, 60000)]]
+
+
 def test_entropy_of_windows(spark):
     rng = random.Random(8)
     texts = ["".join(rng.choice(string.ascii_letters + "0123") for _ in range(n)) for n in (0, 5, 19, 20, 21, 60)] + ["a" * 30]

@@ -21,8 +21,9 @@ _CANDIDATE = r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_=-]*[0-9])[A-Za-z0-9+/_=-]{20,}
 _ALPHABET = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_=-"
 #: Character classes, the narrowest first, with the entropy in bits that a window must reach.
 CLASSES = [(r"^[0-9+/_=-]+$", math.inf), (r"^[0-9A-Fa-f]+$", 3.0), (r"", 3.9)]
-#: Strings that look random but are no secrets: unique ids, and words joined into names or paths.
-ALLOWED = [r"^[0-9A-Fa-f]{8}(-[0-9A-Fa-f]{4}){3}-[0-9A-Fa-f]{12}$", r"^[A-Za-z]?[a-z]*([/_=-]+[A-Za-z]?[a-z]*)*[/_=-]*[0-9]+$"]
+#: Strings that look random but are no secrets: unique ids, and words joined into names or paths.  Nothing is tried
+#: twice, so the length of a string does not matter.
+ALLOWED = [r"^[0-9A-Fa-f]{8}(-[0-9A-Fa-f]{4}){3}-[0-9A-Fa-f]{12}$", r"^[A-Za-z]?[a-z]*+(?:[/_=-]++[A-Za-z]?[a-z]*+)*+[0-9]++$"]
 _WINDOW = 20
 _SPANS = "array<struct<start: int, end: int, kind: int>>"
 
