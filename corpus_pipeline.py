@@ -11,30 +11,41 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from ticketlake.llm import decontamination, language_id, queries, secrets, similarity_join
+from ticketlake.operators.numbering import number_rows
 from ticketlake.session import run_folder
 
 
-def _with_rows(docs: DataFrame) -> DataFrame:
-    """Stored ``docs`` with ``row``, a number of each row's own, as ids can be null or repeated.
+def _plain(docs: DataFrame) -> tuple[DataFrame, dict[str, str]]:
+    """``docs`` with columns named by their place, so that no further column clashes with one of them, and each new name."""
+    names = {name: f"column{place}" for place, name in enumerate(docs.columns)}
+    return docs.toDF(*names.values()), names
+
+
+def _with_rows(docs: DataFrame) -> tuple[DataFrame, dict[str, str]]:
+    """``_plain`` stored ``docs`` with ``row``, a number of each row's own, as ids can be null or repeated.
 
     It comes from the row's file and its place there, so it is the same whenever it is computed.
     """
-    placed = docs.select("*", F.col("_metadata.file_path").alias("file"), F.col("_metadata.row_index").alias("place"))
-    files = sorted(r.file for r in placed.select("file").distinct().collect())
-    numbers = docs.sparkSession.createDataFrame([(f, n << 40) for n, f in enumerate(files)], "file string, first long")
-    return placed.join(F.broadcast(numbers), "file").select(*docs.columns, (F.col("first") + F.col("place")).alias("row"))
+    plain, names = _plain(docs)
+    placed = plain.select("*", F.col("_metadata.file_path").alias("file"), F.col("_metadata.row_index").alias("place_in_file"))
+    files = number_rows(placed.select("file", F.lit(0).alias("all")).distinct(), "all", ["file"])
+    first = files.select("file", F.shiftleft("place", 40).alias("first"))
+    return placed.join(first, "file").select(*plain.columns, (F.col("first") + F.col("place_in_file")).alias("row")), names
 
 
 def keep_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents in a known language; texts without any letter go.
+    """Documents mainly in the language that they are labelled with, by their estimated proportions.
 
-    Where no document is labelled, there is no language to know, and all texts with a letter stay.
+    Those without a label stay in any language.  Texts without any letter go.  Where no document is labelled, there is no
+    language to know, and all texts with a letter stay.
     """
     model = language_id.learn_languages(docs)
     if not model[0]:
         return docs.where(F.col("text").rlike(r"\p{L}"))
-    found = language_id.identify_languages(docs, model)
-    return found.where("lang_pred != 'und'").select(docs.columns)
+    plain, names = _plain(docs)
+    found = language_id.identify_languages(plain, model, text_col=names["text"])
+    labelled = F.coalesce(F.col(names["lang"]), F.col("lang_pred"))
+    return found.where((F.col("lang_pred") != "und") & (F.col("lang_pred") == labelled)).select(*names.values()).toDF(*names)
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -42,26 +53,29 @@ def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
     Near copies share 80% of their runs of five words.
     """
-    rows = _with_rows(docs)
-    groups = similarity_join.near_copies(rows, id_col="row", shingle_words=5, percent=80)
-    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row")).alias("first")
-    kept = groups.join(rows.select("row", "doc_id"), "row").groupBy("component_id").agg(first).select("first.row")
-    return rows.join(kept, "row", "left_semi").select(docs.columns)
+    rows, names = _with_rows(docs)
+    groups = similarity_join.near_copies(rows, id_col="row", text_col=names["text"], shingle_words=5, percent=80)
+    doc_id = F.col(names["doc_id"])
+    first = F.min(F.struct(doc_id.isNull().alias("unnamed"), doc_id.alias("doc_id"), "row")).alias("first")
+    kept = groups.join(rows.select("row", doc_id), "row").groupBy("component_id").agg(first).select("first.row")
+    return rows.join(kept, "row", "left_semi").select(*names.values()).toDF(*names)
 
 
 def keep_unseen_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without a passage of ten words from a benchmark."""
     items = spark.read.parquet(f"{sf_dir.rstrip('/')}/benchmark.parquet")
-    rows = _with_rows(docs)
-    found = decontamination.benchmark_overlaps(rows, items, id_col="row")
-    return rows.join(found.where("n_hit > 0").select("row"), "row", "left_anti").select(docs.columns)
+    rows, names = _with_rows(docs)
+    found = decontamination.benchmark_overlaps(rows, items, id_col="row", text_col=names["text"])
+    return rows.join(found.where("n_hit > 0").select("row"), "row", "left_anti").select(*names.values()).toDF(*names)
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """All documents, with credentials in their texts masked."""
-    text = secrets.masked(F.col("text"), F.col("spans"))
-    return (docs.withColumn("spans", secrets.secret_spans(F.col("text"))).withColumn("text", text)
-            .withColumn("n_chars", F.length("text").cast("long")).select(docs.columns))
+    plain, names = _plain(docs)
+    text = F.col(names["text"])
+    masked = (plain.withColumn("spans", secrets.secret_spans(text)).withColumn(names["text"], secrets.masked(text, F.col("spans")))
+              .drop("spans").toDF(*names))
+    return masked.withColumn("n_chars", F.length("text").cast("long"))
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
