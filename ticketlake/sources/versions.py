@@ -1,10 +1,10 @@
 """Tables that are replaced as a whole while others read them.
 
-Such a table is a folder of versions, each a Parquet dataset, and a small file
-that names the current one.  A rewrite first stores its version in full and then replaces
-that file in one step.  Readers therefore see the old table or the new one,
-and a rewrite that fails leaves the old one current.  A reader that has begun
-keeps its version.
+Such a table is a folder of versions, each a Parquet dataset, and a subfolder of
+empty files that number the finished ones; the last one is the current version.  A
+rewrite first stores its version in full and then creates that file, in one step.
+Readers therefore see the old table or the new one, and a rewrite that
+fails leaves the old one current.  A reader that has begun keeps its version.
 """
 
 import uuid
@@ -12,52 +12,29 @@ from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 
-_CURRENT = "_current"
+_FINISHED = "_versions"
 
 
 def _file(spark: SparkSession, path: str):
-    """Hadoop's file system for ``path``, and the path in full."""
+    """Hadoop's file system for ``path``, and the path for it."""
     context = spark.sparkContext
-    short = context._jvm.org.apache.hadoop.fs.Path(path)
-    system = short.getFileSystem(context._jsc.hadoopConfiguration())
-    return system, system.makeQualified(short)
+    file = context._jvm.org.apache.hadoop.fs.Path(path)
+    return file.getFileSystem(context._jsc.hadoopConfiguration()), file
 
 
-def _context(spark: SparkSession, path):
-    """Hadoop's file context for a full ``path``: it can rename over a file.
-
-    It reads without checksums.  Local folders keep those in files of their own, which are not renamed in the same step.
-    """
-    found = spark.sparkContext._jvm.org.apache.hadoop.fs.FileContext.getFileContext(
-        path.toUri(), spark.sparkContext._jsc.hadoopConfiguration())
-    found.setVerifyChecksum(False, path.getParent())
-    return found
+def _last_name(spark: SparkSession, path: str) -> str | None:
+    """``NUMBER.VERSION`` of the table's last finished version."""
+    files, finished = _file(spark, f"{path}/{_FINISHED}")
+    if not files.exists(finished):
+        return None
+    return max((status.getPath().getName() for status in files.listStatus(finished)), default=None)
 
 
 def current_version(spark: SparkSession, path: str) -> str:
     """The folder that holds the current rows of the table at ``path``: that of
     its current version, or ``path`` itself for a plain Parquet folder."""
-    system, pointer = _file(spark, f"{path}/{_CURRENT}")
-    if not system.exists(pointer):
-        return path
-    stream = _context(spark, pointer).open(pointer)
-    try:
-        return f"{path}/{stream.readUTF()}"
-    finally:
-        stream.close()
-
-
-def _switch(spark: SparkSession, path: str, version: str) -> None:
-    """Make ``version`` the current one by renaming a new file over the old."""
-    system, pointer = _file(spark, f"{path}/{_CURRENT}")
-    _, following = _file(spark, f"{path}/_next-{version}")
-    stream = system.create(following, False)
-    stream.writeUTF(version)
-    stream.close()
-    rename = getattr(spark.sparkContext._jvm.org.apache.hadoop.fs, "Options$Rename")
-    options = spark.sparkContext._gateway.new_array(rename, 1)
-    options[0] = rename.OVERWRITE
-    _context(spark, pointer).rename(following, pointer, options)
+    name = _last_name(spark, path)
+    return f"{path}/{name.split('.')[1]}" if name else path
 
 
 def replace_table(df: DataFrame, path: str, partition_by: Iterable[str] = ()) -> str:
@@ -65,10 +42,13 @@ def replace_table(df: DataFrame, path: str, partition_by: Iterable[str] = ()) ->
 
     ``df`` may read the table itself.  Earlier versions stay for their readers; see ``VersionedWriter``.
     """
-    version = f"version-{uuid.uuid4().hex}"
+    spark, version = df.sparkSession, f"version-{uuid.uuid4().hex}"
     df.write.partitionBy(*partition_by).parquet(f"{path}/{version}")
-    _switch(df.sparkSession, path, version)
-    return version
+    last = _last_name(spark, path)
+    name = f"{int(last.split('.')[0]) + 1 if last else 0:012}.{version}"
+    files, finished = _file(spark, f"{path}/{_FINISHED}/{name}")
+    files.createNewFile(finished)
+    return name
 
 
 class VersionedWriter:
@@ -83,5 +63,7 @@ class VersionedWriter:
     def replace(self, df: DataFrame) -> None:
         self._made.append(replace_table(df, self.path))
         while len(self._made) > self.keep:
-            system, old = _file(df.sparkSession, f"{self.path}/{self._made.pop(0)}")
-            system.delete(old, True)
+            name = self._made.pop(0)
+            for old in (f"{_FINISHED}/{name}", name.split(".")[1]):
+                files, path = _file(df.sparkSession, f"{self.path}/{old}")
+                files.delete(path, True)
