@@ -292,21 +292,22 @@ def _speller(pieces: list[bytes]):
     return spell
 
 
-def _parts(lengths: pa.Array) -> list[tuple[int, int]]:
-    """Ranges of rows that together hold about ``_PART`` elements each."""
-    part = np.cumsum(pc.fill_null(lengths, 0).to_numpy().astype(np.int64)) // _PART
+def _parts(lengths: pa.Array, size: int = _PART) -> list[tuple[int, int]]:
+    """Ranges of rows that together hold about ``size`` elements each."""
+    part = np.cumsum(pc.fill_null(lengths, 0).to_numpy().astype(np.int64)) // size
     bounds = np.flatnonzero(np.diff(part, prepend=-1, append=-2))
     return list(zip(bounds[:-1].tolist(), bounds[1:].tolist()))
 
 
 def sample_pieces(docs: DataFrame, vocabulary: Vocabulary, key_cols: list[str], text_col: str = "text",
-                  samples: int = 2, seed: int = 0) -> DataFrame:
+                  samples: int = 2, seed: int = 0, part_bytes: int = _PART) -> DataFrame:
     """``key_cols`` with ``sample`` (from 1), ``pieces``, ``log_prob``, ``inclusion`` and ``restored``.
 
     A row for each of up to ``samples`` distinct segmentations, fewer if a text has
     fewer.  ``log_prob`` is the natural logarithm of a segmentation's probability,
     ``inclusion`` the probability that the sample holds it, given the others, and
     ``restored`` says whether the pieces, decoded, spell the text again.
+    A task works on ``part_bytes`` of text at a time; less takes less memory and somewhat longer.
     Null and empty texts have one segmentation without pieces.  Rows with the same
     keys and text get the same samples.
     """
@@ -318,7 +319,7 @@ def sample_pieces(docs: DataFrame, vocabulary: Vocabulary, key_cols: list[str],
         for batch in batches:
             seeds = batch.column(len(key_cols)).to_numpy().view(np.uint64)
             texts = batch.column(len(key_cols) + 1)
-            for low, high in _parts(pc.binary_length(texts)):
+            for low, high in _parts(pc.binary_length(texts), part_bytes):
                 found = _segment(texts.slice(low, high - low), seeds[low:high], samples, sent.value)
                 rows = np.repeat(np.arange(low, high), [len(f) for f in found])
                 flat = [(i + 1, *f) for many in found for i, f in enumerate(many)]

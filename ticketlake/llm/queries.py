@@ -111,10 +111,10 @@ def sampled_pieces(spark: SparkSession, folder: str, vocabulary_file: str | None
     return encoded_twice(_table(spark, folder, "documents"), vocabulary_file)
 
 
-def encoded_twice(docs: DataFrame, vocabulary_file: str | None = None) -> DataFrame:
+def encoded_twice(docs: DataFrame, vocabulary_file: str | None = None, **options) -> DataFrame:
     """``doc_id, sample, pieces, log_prob, inclusion, restored`` for documents."""
     path = vocabulary_file or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
-    return piece_sampling.sample_pieces(docs, piece_sampling.read_vocabulary(path), ["doc_id"])
+    return piece_sampling.sample_pieces(docs, piece_sampling.read_vocabulary(path), ["doc_id"], **options)
 
 
 def dataset_manifest(spark: SparkSession, folder: str) -> DataFrame:
