@@ -30,7 +30,8 @@ def _with_rows(docs: DataFrame) -> tuple[DataFrame, dict[str, str]]:
     placed = plain.select("*", F.col("_metadata.file_path").alias("file"), F.col("_metadata.row_index").alias("place_in_file"))
     files = number_rows(placed.select("file", F.lit(0).alias("all")).distinct(), "all", ["file"])
     first = files.select("file", F.shiftleft("place", 40).alias("first"))
-    return placed.join(first, "file").select(*plain.columns, (F.col("first") + F.col("place_in_file")).alias("row")), names
+    # One short row for each file of a stage, which has no more files than its last step had tasks.
+    return placed.join(F.broadcast(first), "file").select(*plain.columns, (F.col("first") + F.col("place_in_file")).alias("row")), names
 
 
 def keep_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -80,7 +81,8 @@ def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Two segmentations of each document into vocabulary pieces."""
-    return queries.encoded_twice(docs)
+    # Executors still hold memory from the stages before.
+    return queries.encoded_twice(docs, part_bytes=1 << 20)
 
 
 STAGES = [
