@@ -30,6 +30,13 @@ JOBS = {
     "receipt_total_reconciliation": reports.receipt_total_reconciliation,
     "supermarket_name_variants": reports.supermarket_name_variants,
     "purchase_lag_by_month": reports.purchase_lag_by_month,
+    "late_receipts_by_supermarket": reports.late_receipts_by_supermarket,
+    "compare_product_prices": reports.compare_product_prices,
+    "price_index_by_month": reports.price_index_by_month,
+    "products_bought_together": reports.products_bought_together,
+    "receipt_field_profile": reports.receipt_field_profile,
+    "compact_silver": silver.compact_silver,
+    "refresh_dashboard": silver.refresh_dashboard,
     "silver_from_topic_export": silver.silver_from_topic_export,
     "quarantine_corrupt_messages": silver.quarantine_corrupt_messages,
     "categorize_products": enrichment.categorize_products,
@@ -41,6 +48,9 @@ JOBS = {
     "triage_images": extraction.triage_images,
     "image_format_report": extraction.image_format_report,
     "duplicate_images": extraction.duplicate_images,
+    "upload_outcomes": extraction.upload_outcomes,
+    "lexicon_agreement": enrichment.lexicon_agreement,
+    "unique_receipts": legacy.unique_receipts,
     "migrate_legacy_silver": legacy.migrate_legacy_silver,
     "all_receipts": legacy.all_receipts,
     "combined_spend_by_supermarket_category": legacy.combined_spend_by_supermarket_category,
@@ -48,7 +58,7 @@ JOBS = {
 
 # Jobs that can report from a stored silver table instead of the topic.
 SILVER_REPORTS = ("spend_by_supermarket_category", "tickets_per_month", "distinct_months", "spend_by_supermarket",
-                  "category_distribution")
+                  "category_distribution", "compact_silver", "refresh_dashboard")
 
 
 def main(argv: list[str] | None = None) -> int:
