@@ -15,8 +15,9 @@ than one block, however large a group is.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window, functions as F
+from pyspark.sql import Column, DataFrame, functions as F
 
+from ticketlake.operators.numbering import number_rows
 from ticketlake.session import shared_folder
 
 #: Nodes hashed together.
@@ -47,21 +48,8 @@ def proof_digest(siblings: Column) -> Column:
 
 
 def _numbered(leaves: DataFrame) -> DataFrame:
-    """``leaves`` (``tree, id, node`` and more) with their ``place`` in the tree, from 0, and its size ``n``.
-
-    Rows are sorted over all tasks at once; each task numbers its own, and the
-    rows of a tree in earlier tasks are added.
-    """
-    spread = (leaves.checkpoint().repartitionByRange("tree", "id", "node").sortWithinPartitions("tree", "id", "node")
-              .withColumn("at", F.monotonically_increasing_id()).checkpoint())
-    part = F.shiftright("at", 33)
-    runs = spread.groupBy("tree", part.alias("part")).agg(F.min("at").alias("first"), F.count("*").alias("rows"))
-    tree = Window.partitionBy("tree")
-    earlier = F.sum("rows").over(tree.orderBy("part")) - F.col("rows")
-    runs = runs.select(F.col("tree").alias("of"), "part", (earlier - F.col("first")).alias("shift"),
-                       F.sum("rows").over(tree).alias("n"))
-    return (spread.join(runs, spread["tree"].eqNullSafe(runs["of"]) & (part == runs["part"]))
-            .withColumn("place", F.col("at") + F.col("shift")).drop("of", "part", "at", "shift"))
+    """``leaves`` (``tree, id, node`` and more) with their ``place`` in the tree, from 0, and its size ``n``."""
+    return number_rows(leaves, "tree", ["id", "node"]).withColumnRenamed("group_size", "n")
 
 
 def _parents(level: Column) -> Column:
