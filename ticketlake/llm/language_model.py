@@ -9,8 +9,10 @@ the state and adds up the weights.
 
 The model grows with the corpus and is never sent whole to a task.  Texts are
 dealt into blocks; a block asks for the counts of just the words and pairs it
-holds.  Requests travel packed, one row for each block and range of hashes, and
-the task that gets a range adds up the counts of all blocks and answers each.
+holds.  Requests travel packed, one row for each block and range of hashes that
+meet, so never more rows than words and pairs.  The task that gets a range adds up
+the counts of all blocks and answers each.  Asking and scoring are one job that
+reads the same shuffled texts twice.
 """
 
 from __future__ import annotations
@@ -19,32 +21,35 @@ import math
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, functions as F
 
-from ticketlake.llm.words import NON_SPACE, mix, word_runs, words_of
-from ticketlake.session import shared_folder
+from ticketlake.llm.words import NON_SPACE, mix, returning_memory, word_runs, words_of
 
 _END = np.uint64(0x5EED0FED0C0DE5ED)
 #: Hashes of words lie below, those of word pairs from here on.
 _PAIRS = 1 << 61
 
 
+def _tokens(texts: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of all words, with an end after each text, and where each text begins."""
+    words = words_of(texts, NON_SPACE)
+    return np.insert(words.hashes, words.first[1:], _END), words.first + np.arange(len(words.first))
+
+
 class _Grams:
     """The tokens of a block's texts and their distinct words and pairs, by hash.
 
-    ``known`` is sorted.  Of a pair's hash the lowest ``spare`` bits are cleared.
+    ``known`` is sorted.
     """
 
-    def __init__(self, texts: pa.ChunkedArray, spare: int) -> None:
-        words = words_of(texts, NON_SPACE)
-        tokens = np.insert(words.hashes, words.first[1:], _END)
-        self.first = words.first + np.arange(len(words.first))
+    def __init__(self, texts: pa.ChunkedArray) -> None:
+        tokens, self.first = _tokens(texts)
         self.rows = np.repeat(np.arange(len(texts)), np.diff(self.first))
         pairs = word_runs(tokens, 2)
         self.second = np.flatnonzero(self.rows[1:] == self.rows[:-1]) + 1
         pairs = (pairs[self.second - 1] >> np.uint64(3)) * np.uint64(7) + np.uint64(_PAIRS)
-        keys = np.concatenate([mix(tokens) >> np.uint64(3), pairs >> np.uint64(spare) << np.uint64(spare)])
-        self.known, self.index = np.unique(keys, return_inverse=True)
+        self.known, self.index = np.unique(np.concatenate([mix(tokens) >> np.uint64(3), pairs]), return_inverse=True)
 
     def counts(self, chosen: np.ndarray) -> np.ndarray:
         """How often each of ``known`` occurs in the chosen rows."""
@@ -60,8 +65,7 @@ class _Grams:
 def _packed(known: np.ndarray) -> bytes:
     """Sorted hashes as differences, first all lowest bytes, last all highest.
 
-    The high bytes, and of pairs the low ones, are zero, so the shuffle compresses
-    them away.
+    The high bytes are zero, so the shuffle compresses them away.
     """
     return np.diff(known, prepend=np.uint64(0)).view(np.uint8).reshape(-1, 8).T.tobytes()
 
@@ -84,6 +88,16 @@ def _log(values: np.ndarray) -> np.ndarray:
         return np.log10(values)
 
 
+def _word_counts(batches):
+    """Each batch's distinct training words with their counts, and under a null word the bytes of all its texts."""
+    for batch in batches:
+        texts = batch.column("text")
+        size = pc.sum(pc.binary_length(texts)).as_py() or 0
+        known, counts = np.unique(_tokens(texts.filter(batch.column("training")))[0], return_counts=True)
+        yield pa.RecordBatch.from_arrays([pa.array([None, *known.view(np.int64).tolist()], pa.int64()),
+                                          pa.array(np.insert(counts, 0, size), pa.int64())], ["word", "n"])
+
+
 def _traverse(tokens: list[int], size: int, arcs: dict[int, float], root: list[float], failure: list[float]) -> float:
     """The log-probability of one text; a state is the index of the word read last.
 
@@ -109,17 +123,19 @@ def score_texts(docs: DataFrame, training: Column, id_col: str = "doc_id", text_
     pairs seen there.  In both scores, the words never seen in training are one further type; the automaton gives it
     the share of training words seen once.
     """
-    shared_folder(docs.sparkSession)
-    size = docs.agg(F.sum(F.octet_length(text_col))).first()[0] or 0
+    texts = docs.select(F.col(id_col).alias("id"), F.coalesce(training, F.lit(False)).alias("training"),
+                        F.col(text_col).alias("text"))
+    words = texts.select("training", "text").mapInArrow(returning_memory(_word_counts), "word long, n long")
+    word = F.col("word").isNotNull()
+    size, tokens, types, singles = (x or 0 for x in words.groupBy("word").agg(F.sum("n").alias("n")).agg(
+        F.sum(F.when(~word, F.col("n"))), F.sum(F.when(word, F.col("n"))), F.count_if(word),
+        F.count_if(word & (F.col("n") == 1))).first())
+    unseen = (singles + 0.5) / (tokens + 1) if tokens else 1.0
     blocks = max(1, math.ceil(size / block_bytes))
-    # With so many bits, one lookup in a million at most meets another pair's hash, whatever the corpus.
-    spare = max(0, 45 - int(size).bit_length())
-    dealt = docs.select(
-        F.pmod(F.xxhash64(id_col, text_col), F.lit(blocks)).cast("int").alias("block"), F.col(id_col).alias("id"),
-        F.coalesce(training, F.lit(False)).alias("training"), F.col(text_col).alias("text"))
+    dealt = texts.withColumn("block", F.pmod(F.xxhash64("id", "text"), F.lit(blocks)).cast("int"))
 
     def request(key, group):
-        grams = _Grams(group["text"], spare)
+        grams = _Grams(group["text"])
         counts = grams.counts(group["training"].to_numpy())
         edges = grams.ranges(blocks)
         some = np.flatnonzero(np.diff(edges))
@@ -133,23 +149,16 @@ def score_texts(docs: DataFrame, training: Column, id_col: str = "doc_id", text_
         counts = np.concatenate([_restored(x, len(g), np.int32) for x, g in zip(group["counts"], grams)])
         known, index = np.unique(np.concatenate(grams), return_inverse=True)
         totals = np.bincount(index, counts, len(known)).astype(np.int64)
-        words = totals[(known < _PAIRS) & (totals > 0)]
         edges = np.cumsum([0, *map(len, grams)])
         found = totals[index]
         packed = [_squeezed(found[a:b]) for a, b in zip(edges[:-1], edges[1:])]
-        once = [[0] * (len(grams) - 1) + [int(n)] for n in (words.sum(), len(words), (words == 1).sum())]
-        return pa.table({"block": group["block"], "part": group["part"], "totals": pa.array(packed, pa.binary()),
-                         "tokens": pa.array(once[0], pa.int64()), "types": pa.array(once[1], pa.int64()),
-                         "singles": pa.array(once[2], pa.int64())})
+        return pa.table({"block": group["block"], "part": group["part"], "totals": pa.array(packed, pa.binary())})
 
     answers = (dealt.groupBy("block").applyInArrow(request, "block int, part int, grams binary, counts binary")
-               .groupBy("part").applyInArrow(
-                   answer, "block int, part int, totals binary, tokens long, types long, singles long").checkpoint())
-    tokens, types, singles = (x or 0 for x in answers.agg(F.sum("tokens"), F.sum("types"), F.sum("singles")).first())
-    unseen = (singles + 0.5) / (tokens + 1) if tokens else 1.0
+               .groupBy("part").applyInArrow(answer, "block int, part int, totals binary"))
 
     def score(texts, found):
-        grams = _Grams(texts["text"], spare)
+        grams = _Grams(texts["text"])
         edges = grams.ranges(blocks)
         totals = np.zeros(len(grams.known), np.int64)
         for part, packed in zip(found["part"].to_pylist(), found["totals"]):
