@@ -147,3 +147,79 @@ def test_late_receipts(spark, tables, messages, days):
             found[receipt["supermarket"]].append(m.timestamp.replace(tzinfo=None) - printed > datetime.timedelta(days))
     want = [(shop, len(late), sum(late), sum(late) / len(late)) for shop, late in found.items()]
     assert_same_rows(rows(reports.late_receipts_by_supermarket(spark, tables, days)), want, 1)
+
+
+def dated(receipt):
+    return datetime.date(*map(int, receipt["date"].split("-"))) if brute.printed_month(receipt["date"]) else None
+
+
+@pytest.mark.parametrize("days, min_drop", [(90, 0.2), (7, 0.0)])
+def test_offers(spark, tables, messages, days, min_drop):
+    found = defaultdict(lambda: defaultdict(list))
+    for _, receipt, product, price in priced(messages):
+        if form(receipt["supermarket"]) and dated(receipt):
+            found[product, form(receipt["supermarket"])][dated(receipt)].append(price)
+    want = []
+    for key, by_date in found.items():
+        for date, now in by_date.items():
+            before = [p for d, values in by_date.items() if 0 < (date - d).days <= days for p in values]
+            if before:
+                price, usual = statistics.median(now), statistics.median(before)
+                if 1 - price / usual >= min_drop - 1e-9:
+                    want.append((*key, date, price, usual, len(before), 1 - price / usual))
+    assert_same_rows(rows(reports.price_offers(spark, tables, days, min_drop)), want, 3)
+
+
+def test_savings_of_whole_baskets(spark, tables, messages):
+    found, baskets, own = defaultdict(lambda: defaultdict(list)), defaultdict(Counter), {}
+    for m, receipt in ((m, brute.parse_message(m.value)[1]) for m in messages):
+        shop = form((receipt or {}).get("supermarket"))
+        for item in (receipt or {}).get("items") or [] if shop else []:
+            price = brute.decimal_amount((item or {}).get("unit_price"))
+            if price and price > 0 and form(item["name"]):
+                key, quantity = (m.topic, m.partition, m.offset), brute.decimal_amount(item["quantity"])
+                found[shop][form(item["name"])].append(price)
+                baskets[key][form(item["name"])] += quantity if quantity and quantity > 0 else 1
+                own[key] = shop
+    medians = {shop: {p: statistics.median(v) for p, v in products.items()} for shop, products in found.items()}
+    want = []
+    for key, basket in baskets.items():
+        costs = {s: sum(q * m[p] for p, q in basket.items()) for s, m in medians.items() if basket.keys() <= m.keys()}
+        ties = [s for s in costs if costs[s] <= min(costs.values()) * (1 + 1e-9)]
+        best = own[key] if own[key] in ties else min(ties)
+        want.append((*key, own[key], len(basket), costs[own[key]], best, costs[best], costs[own[key]] - costs[best]))
+    got = rows(reports.basket_savings(spark, tables))
+    assert_same_rows(got, want, 3)
+    assert all(r[-1] >= 0 for r in got)
+
+
+def recovered(item):
+    read = lambda field: brute.decimal_amount((item[field] or "").replace(",", "."))
+    if brute.decimal_amount(item["total_price"]) is not None:
+        return brute.decimal_amount(item["total_price"]), "read"
+    if read("total_price") is not None:
+        return read("total_price"), "comma"
+    if read("original_price") is not None and read("discount") is not None:
+        return read("original_price") - read("discount"), "discounted"
+    if read("unit_price") is not None and not read("discount"):
+        return read("unit_price") * (1 if read("quantity") is None else read("quantity")), "computed"
+    return None, "missing"
+
+
+def test_recovered_prices(spark, tables, messages):
+    want = []
+    for m in messages:
+        _, receipt = brute.parse_message(m.value)
+        for at, item in enumerate((receipt or {}).get("items") or []):
+            item = item or dict.fromkeys(ITEM.fieldNames())
+            want.append((m.topic, m.partition, m.offset, at, receipt["supermarket"], item["name"], item["category"], *recovered(item)))
+    assert_same_rows(rows(reports.recover_line_prices(spark, tables)), want, 4)
+
+
+def test_where_a_price_comes_from(spark):
+    """Made-up lines, one for each source."""
+    lines = [{"total_price": "2.5", "unit_price": 9}, {"total_price": "6,99"}, {"total_price": "1.234,50"},
+             {"original_price": "5,00", "discount": 1}, {"unit_price": 2, "quantity": "1,5"}, {"unit_price": 2, "discount": 1}, None]
+    got = prices.recover_line_prices(messages_df(spark, [json.dumps({"items": lines})])).orderBy("position")
+    assert [tuple(r)[-2:] for r in got.collect()] == [
+        (2.5, "read"), (6.99, "comma"), (None, "missing"), (4.0, "discounted"), (3.0, "computed"), (None, "missing"), (None, "missing")]

@@ -10,6 +10,7 @@ no NaN or Infinity tokens, no comments, no leading zeros.
 """
 
 import json
+from decimal import MAX_EMAX, MIN_EMIN, Context, Decimal
 
 import pandas as pd
 from pyspark.sql import Column, functions as F, types as T
@@ -76,6 +77,31 @@ def last_keys(text: pd.Series) -> pd.Series:
     return text.map(lambda t: json.dumps(json.loads(t), ensure_ascii=False), na_action="ignore")
 
 
+def _number(text: str) -> Decimal:
+    """A JSON number without trailing zeros, exact at any length."""
+    value = Decimal(text)
+    return value.normalize(Context(prec=len(text), Emax=MAX_EMAX, Emin=MIN_EMIN)) if value else Decimal(0)
+
+
+@F.pandas_udf(T.StringType())
+def receipt_form(text: pd.Series) -> pd.Series:
+    """One text for all JSON objects that hold the same receipt; null stays null.
+
+    The order of keys, white space, escapes and the notation of numbers make no difference, nor do the items'
+    categories; absent and null items are an empty array.  Of repeated keys the last counts.
+    """
+    def form(value: str) -> str:
+        receipt = json.loads(value, parse_int=_number, parse_float=_number,
+                             object_pairs_hook=lambda pairs: dict(sorted(dict(pairs).items())))
+        items = receipt.pop("items", None)
+        if isinstance(items, list):
+            items = [{k: v for k, v in i.items() if k != "category"} if isinstance(i, dict) else i for i in items]
+        # repr keeps numbers, texts and constants apart, and escapes lone surrogates.
+        return repr((receipt, [] if items is None else items))
+
+    return text.map(form, na_action="ignore")
+
+
 def salvage_json(reply: Column) -> Column:
     """The JSON text a model reply carries.
 

@@ -1,11 +1,16 @@
-"""What products cost: medians by supermarket, and an index from month to month."""
+"""What products cost: medians by supermarket, an index from month to month, offers, savings and recovered prices."""
 
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from ticketlake.functions.amounts import decimal_amount
-from ticketlake.functions.dates import printed_month
+from ticketlake.functions.dates import printed_date, printed_month
 from ticketlake.functions.text import name_form
+from ticketlake.operators.joins import materialize
 from ticketlake.operators.receipts import receipt_items
+from ticketlake.schemas import POSITION
+
+#: Sums and shares of prices closer than this are equal.
+ROUNDING = 1e-9
 
 
 def priced_items(messages: DataFrame, header: dict[str, tuple[str, Column]]) -> DataFrame:
@@ -69,3 +74,78 @@ def price_index_by_month(messages: DataFrame) -> DataFrame:
     return (months.join(shared, "month", "left")
             .select("month", F.coalesce("n_products", F.lit(0)).alias("n_products"), F.exp("ratio").alias("change"),
                     (F.exp(F.coalesce(F.sum("ratio").over(in_order), F.lit(0.0))) * 100).alias("price_index")))
+
+
+def price_offers(messages: DataFrame, days: int = 90, min_drop: float = 0.2) -> DataFrame:
+    """Products sold for at least ``min_drop`` less than the same supermarket charged in the ``days`` before.
+
+    ``price`` is the date's median, ``usual_price`` that of all ``n_before`` single prices in the days before it.
+    Dates are dealt into spans of ``days``, so a date meets only the prices of its own and the last span.
+    """
+    lines = priced_items(messages, {"shop": ("supermarket", F.col("supermarket")), "date": ("date", printed_date(F.col("date")))})
+    named = lines.where("shop is not null and date is not null").withColumn("supermarket", name_form("shop"))
+    keys = ["product", "supermarket", "date"]
+    counted = materialize(named.where("supermarket != ''").groupBy(*keys, "price").agg(F.sum("n").alias("n")))
+    span = F.floor(F.unix_date("date") / days)
+    today = exact_medians(counted, keys).select(*keys, F.col("median_price").alias("today"),
+                                                F.explode(F.array(span, span - 1)).alias("span"))
+    earlier = counted.select("product", "supermarket", F.col("date").alias("earlier"), "price", "n", span.alias("span"))
+    before = today.join(earlier, ["product", "supermarket", "span"]).where(
+        (F.col("earlier") < F.col("date")) & (F.date_diff("date", "earlier") <= days))
+    usual = exact_medians(before, [*keys, "today"])
+    drop = 1 - F.col("today") / F.col("median_price")
+    return usual.select(*keys, F.col("today").alias("price"), F.col("median_price").alias("usual_price"),
+                        F.col("n_prices").alias("n_before"), drop.alias("drop")).where(F.col("drop") >= min_drop - ROUNDING)
+
+
+def basket_savings(messages: DataFrame) -> DataFrame:
+    """For each receipt, the supermarket where all its products together usually cost least, and what that saves.
+
+    Products and prices are those of ``compare_product_prices``; a quantity that is no number above 0 is 1.  Of equal sums
+    the receipt's own supermarket wins, then the smaller name.
+    """
+    quantity = lambda i: F.when(decimal_amount(i["quantity"]) > 0, decimal_amount(i["quantity"])).otherwise(1.0)
+    items = receipt_items(messages, ["supermarket"], {
+        "name": lambda i: i["name"], "price": lambda i: decimal_amount(i["unit_price"]), "quantity": quantity})
+    lines = materialize(items.where(F.col("item.price") > 0).select(
+        *POSITION, name_form("supermarket").alias("own"), name_form("item.name").alias("product"), "item.price", "item.quantity")
+        .where("own != '' and product != ''"))
+    medians = exact_medians(lines.groupBy("product", F.col("own").alias("shop"), "price").agg(F.count(F.lit(1)).alias("n")),
+                            ["product", "shop"])
+    baskets = lines.groupBy(*POSITION, "own", "product").agg(F.sum("quantity").alias("quantity"))
+    costs = (baskets.join(medians, "product").groupBy(*POSITION, "own", "shop")
+             .agg(F.count(F.lit(1)).alias("n"), F.sum(F.col("quantity") * F.col("median_price")).alias("cost")))
+    # The own supermarket has a price for every product, so the largest count is the basket's.
+    receipt = Window.partitionBy(*POSITION)
+    whole = costs.withColumn("n_products", F.max("n").over(receipt)).where("n = n_products")
+    lowest = whole.withColumn("lowest", F.min("cost").over(receipt))
+    is_own = F.col("shop") == F.col("own")
+    best = F.min(F.when(F.col("cost") <= F.col("lowest") * (1 + ROUNDING), F.struct((~is_own).alias("other"), "shop", "cost")))
+    return (lowest.groupBy(*POSITION, F.col("own").alias("supermarket"), "n_products")
+            .agg(F.max(F.when(is_own, F.col("cost"))).alias("own_cost"), best.alias("best"))
+            .select(*POSITION, "supermarket", "n_products", "own_cost", F.col("best.shop").alias("best_supermarket"),
+                    F.col("best.cost").alias("best_cost"), (F.col("own_cost") - F.col("best.cost")).alias("saving")))
+
+
+def recover_line_prices(messages: DataFrame) -> DataFrame:
+    """Every receipt line with its total price, also where that has a decimal comma or follows from other amounts.
+
+    ``price_source`` is ``read`` (a plain number), ``comma``, ``discounted`` (original price less discount), ``computed``
+    (unit price times quantity, without a discount) or ``missing``; the first that gives a price counts.
+    """
+    def amount(text: Column) -> Column:
+        # A number holds one decimal sign at most, so texts with thousands separators stay unreadable.
+        return decimal_amount(F.translate(text, ",", "."))
+
+    amounts = {a: (lambda i, a=a: amount(i[a])) for a in ("total_price", "original_price", "discount", "unit_price", "quantity")}
+    items = receipt_items(messages, ["supermarket"], {
+        "name": lambda i: i["name"], "category": lambda i: i["category"],
+        "read": lambda i: decimal_amount(i["total_price"]), **amounts}, with_position=True)
+    item = F.col("item")
+    undiscounted = F.coalesce(item["discount"], F.lit(0.0)) == 0
+    prices = {"read": item["read"], "comma": item["total_price"], "discounted": item["original_price"] - item["discount"],
+              "computed": F.when(undiscounted, item["unit_price"] * F.coalesce(item["quantity"], F.lit(1.0)))}
+    source = F.coalesce(*[F.when(price.isNotNull(), name) for name, price in prices.items()], F.lit("missing"))
+    return items.select(*POSITION, F.col("position").cast("int").alias("position"), "supermarket", item["name"].alias("name"),
+                        item["category"].alias("category"), F.coalesce(*prices.values()).alias("total_price"),
+                        source.alias("price_source"))

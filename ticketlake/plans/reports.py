@@ -153,3 +153,18 @@ def receipt_field_profile(spark: SparkSession, tables: str) -> DataFrame:
 def late_receipts_by_supermarket(spark: SparkSession, tables: str, days: int = 30) -> DataFrame:
     """Receipts that reach the topic more than ``days`` days after their printed date, by supermarket."""
     return reports.late_receipts_by_supermarket(read_messages(spark, tables), days)
+
+
+def price_offers(spark: SparkSession, tables: str, days: int = 90, min_drop: float = 0.2) -> DataFrame:
+    """Products sold clearly below what the same supermarket charged in the weeks before."""
+    return prices.price_offers(read_messages(spark, tables), days, min_drop)
+
+
+def basket_savings(spark: SparkSession, tables: str) -> DataFrame:
+    """What each receipt's basket would have cost at the supermarket where it is cheapest."""
+    return prices.basket_savings(read_messages(spark, tables))
+
+
+def recover_line_prices(spark: SparkSession, tables: str) -> DataFrame:
+    """Line prices, recovered from decimal commas and other amounts where the total is unreadable."""
+    return prices.recover_line_prices(read_messages(spark, tables))

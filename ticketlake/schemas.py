@@ -115,6 +115,9 @@ IMAGE_ARCHIVE = T.StructType([
     T.StructField("metadata", T.MapType(T.StringType(), T.StringType())),
 ])
 
+# The topic as newer uploads write it: each message names its extraction request.
+UPLOAD_MESSAGE = T.StructType([*MESSAGE.fields, T.StructField("request_id", T.LongType())])
+
 EXTRACTION_REPLY = T.StructType([
     T.StructField("request_id", T.LongType()),
     T.StructField("path", T.StringType()),
