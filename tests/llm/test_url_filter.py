@@ -2,6 +2,9 @@
 
 import random
 import re
+import time
+
+import pytest
 
 from ticketlake.llm import url_filter
 from ticketlake.llm.url_filter import build_cascade, in_cascade, judge_urls
@@ -33,6 +36,7 @@ def test_rules(spark, monkeypatch):
     check(spark, urls, {})
     monkeypatch.setattr(url_filter, "MAX_KEYS", 1)
     check(spark, urls)
+    monkeypatch.undo()
     assert judge_urls(spark.createDataFrame([], "url string"), spark.createDataFrame([], "key string, verdict string")).collect() == []
 
 
@@ -45,3 +49,28 @@ def test_cascade_is_exact(spark):
     levels = build_cascade(spark.createDataFrame([(k,) for k in [*listed, "other"]], "key string"), universe)
     assert len(levels) > 2
     assert {r.key for r in universe.where(in_cascade(levels, F.col("key"))).collect()} == listed
+
+
+@pytest.mark.parametrize("most", [url_filter.MAX_KEYS, 1])
+def test_equally_long_rules_and_taken_names(spark, monkeypatch, most):
+    monkeypatch.setattr(url_filter, "MAX_KEYS", most)
+    pages = spark.createDataFrame([("http://a.b/x/y", 7)], "url string, found int")
+    rules = spark.createDataFrame([("b/x/", "block"), ("a.b/", "allow"), ("c/", "block")], "key string, verdict string")
+    row = judge_urls(pages, rules).first()
+    assert (row.found, row.rule, row.verdict) == (7, "a.b/", "allow")
+
+
+def test_very_long_urls(spark):
+    """Urls made up for the test: many folders, many names."""
+    began = time.monotonic()
+    check(spark, ["http://x.net/" + "a/" * 120_000, "http://" + "a." * 120_000 + "example.net/en/" + "b/" * 1000])
+    assert time.monotonic() - began < 30
+
+
+def test_a_million_listed_keys(spark):
+    """Every third of three million made-up keys is listed; the rows are judged without a join."""
+    keys = spark.range(3_000_000).select("id", F.concat(F.lit("host"), "id").alias("key"))
+    levels = build_cascade(keys.where("id % 3 = 0").select("key"), keys.select("key"))
+    judged = keys.select("id", in_cascade(levels, F.col("key")).alias("listed"))
+    assert "Join" not in judged._jdf.queryExecution().executedPlan().toString()
+    assert judged.where(F.col("listed") != (F.col("id") % 3 == 0)).count() == 0

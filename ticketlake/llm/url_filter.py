@@ -10,7 +10,6 @@ a few bit tables: no join touches the pages.
 from __future__ import annotations
 
 from dataclasses import dataclass
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame, functions as F
 
@@ -31,20 +30,21 @@ def url_path(url: Column) -> Column:
     return F.coalesce(F.regexp_extract(url, r"^[\s\S]*?://[^/?#]*([^?#]*)", 1), F.lit(""))
 
 
-def url_keys(host: Column, path: Column) -> Column:
-    """Every ``domain/folder/`` that holds the page, the longest first.
+def url_keys(host: Column, path: Column, labels: int, folders: int) -> Column:
+    """Every ``domain/folder/`` that holds the page, the longest first, then by text.
 
     The domains are the host and those above it, the folders the starts of the
-    path that end in a slash.
+    path that end in a slash.  Only domains of up to ``labels`` names and folders of up to ``folders``
+    slashes are given, so a long url costs no more than a short one.
     """
-    labels = F.split(host, r"\.")
-    domains = F.transform(F.sequence(F.lit(1), F.size(labels)),
-                          lambda i: F.array_join(F.slice(labels, i, F.size(labels)), "."))
-    steps = F.split(path, "/")
-    folders = F.when(F.size(steps) > 1, F.transform(F.sequence(F.lit(1), F.size(steps) - 1), lambda i: F.concat(
+    names, steps = F.split(host, r"\."), F.split(path, "/", folders + 1)
+    domains = F.transform(F.sequence(F.greatest(F.size(names) - labels + 1, F.lit(1)), F.size(names)),
+                          lambda i: F.array_join(F.slice(names, i, F.size(names)), "."))
+    starts = F.when(F.size(steps) > 1, F.transform(F.sequence(F.lit(1), F.size(steps) - 1), lambda i: F.concat(
         F.array_join(F.slice(steps, F.lit(1), i), "/"), F.lit("/")))).otherwise(F.array().cast("array<string>"))
-    keys = F.flatten(F.transform(domains, lambda d: F.transform(folders, lambda f: F.concat(d, f))))
-    return F.array_sort(keys, lambda a, b: F.length(b) - F.length(a))
+    keys = F.flatten(F.transform(domains, lambda d: F.transform(starts, lambda f: F.concat(d, f))))
+    ordered = F.array_sort(F.transform(keys, lambda k: F.struct((-F.length(k)).alias("size"), k.alias("key"))))
+    return F.transform(ordered, lambda k: k["key"])
 
 
 @dataclass(frozen=True)
@@ -59,10 +59,10 @@ class _Level:
         return [F.pmod(F.xxhash64(key, F.lit(self.seed * HASHES + i)), F.lit(self.bits)) for i in range(HASHES)]
 
     def has(self, key: Column) -> Column:
+        # One expression tests all positions, so a plan holds the bits once for each use of the level.
         table = F.split(F.lit(self.words), ",").cast("array<long>")
-        tests = [F.getbit(F.get(table, F.shiftright(p, 6).cast("int")), (p % 64).cast("int")) == 1
-                 for p in self.positions(key)]
-        return reduce(Column.__and__, tests)
+        return F.forall(F.array(*self.positions(key)), lambda p: F.getbit(
+            F.get(table, F.shiftright(p, 6).cast("int")), (p % 64).cast("int")) == 1)
 
 
 def _encode(keys: DataFrame, seed: int, count: int) -> _Level:
@@ -118,15 +118,18 @@ def judge_urls(pages: DataFrame, rules: DataFrame, url_col: str = "url") -> Data
 
     ``rules`` has a ``key`` (``domain/`` or ``domain/folder/``) and a ``verdict``
     for each.  A rule holds for its domain and those below, and for paths that
-    start with its folder; the longest rule decides.  Without one, ``rule`` and
+    start with its folder; the longest rule decides, of equally long ones the smaller text.  Without one, ``rule`` and
     ``verdict`` are null.  Null urls and urls without ``://`` have an empty host and
     path.  Of rules that share a key, the smaller verdict counts.  Columns of
     ``pages`` with these names are replaced.
     """
     parsed = (pages.drop("host", "path", "rule", "verdict")
               .withColumns({"host": url_host(F.col(url_col)), "path": url_path(F.col(url_col))}))
-    keys = url_keys(F.col("host"), F.col("path"))
     rules = rules.where("key is not null").groupBy("key").agg(F.min("verdict").alias("verdict"))
+    # Rules can't hold for more names or folders than they have.
+    domain = F.substring_index("key", "/", 1)
+    labels, folders = rules.agg(F.max(F.size(F.split(domain, r"\."))), F.max(F.size(F.split("key", "/")) - 1)).first()
+    keys = url_keys(F.col("host"), F.col("path"), labels or 1, max(folders or 1, 1))
     universe = parsed.select("host", "path").select(F.explode(keys).alias("key")).distinct().checkpoint()
     kinds = sorted(r[0] for r in rules.select("verdict").distinct().collect())
     cascades = {kind: build_cascade(rules.where(F.col("verdict") == kind).select("key"), universe) for kind in kinds}
@@ -135,12 +138,22 @@ def judge_urls(pages: DataFrame, rules: DataFrame, url_col: str = "url") -> Data
     of = lambda key: F.coalesce(*[F.when(in_cascade(levels, key), kind) for kind, levels in cascades.items()], F.lit(None))
     found = F.get(F.filter(F.transform(keys, lambda k: F.struct(k.alias("rule"), of(k).cast("string").alias("verdict"))),
                            lambda x: x["verdict"].isNotNull()), 0)
-    return parsed.withColumn("found", found).select(*parsed.columns, "found.rule", "found.verdict")
+    return _with_rule(parsed.withColumn(_free_name(parsed), found), parsed.columns)
+
+
+def _free_name(df: DataFrame) -> str:
+    """A name longer than that of any column."""
+    return "found" + max(df.columns, key=len)
+
+
+def _with_rule(judged: DataFrame, columns: list[str]) -> DataFrame:
+    found = F.col(judged.columns[-1])
+    return judged.select(*columns, found["rule"].alias("rule"), found["verdict"].alias("verdict"))
 
 
 def _joined(parsed: DataFrame, keys: Column, rules: DataFrame) -> DataFrame:
     """The same by a join, for lists too long for a filter in every task."""
     places = parsed.select("host", "path").distinct()
     found = (places.withColumn("key", F.explode(keys)).join(rules, "key").groupBy("host", "path")
-             .agg(F.max_by(F.struct(F.col("key").alias("rule"), "verdict"), F.length("key")).alias("found")))
-    return parsed.join(found, ["host", "path"], "left").select(*parsed.columns, "found.rule", "found.verdict")
+             .agg(F.min(F.struct((-F.length("key")).alias("size"), F.col("key").alias("rule"), "verdict")).alias(_free_name(parsed))))
+    return _with_rule(parsed.join(found, ["host", "path"], "left"), parsed.columns)
