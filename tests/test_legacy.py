@@ -107,3 +107,11 @@ def test_array_holding_null_is_corrupt(spark):
     df = spark.createDataFrame([tuple(r.get(f) for f in LEGACY.names) for r in rows], LEGACY)
     got = {r.supermarket: (r["items"], r.is_corrupt) for r in migrate_legacy(df).collect()}
     assert got == {"a": (None, True), "b": ([], False), "c": (None, False)}
+
+
+@pytest.mark.parametrize("items, published", [("[5]", None), ("[]", []), ('[{"name": "a"}, 5]', None), ("5", None)])
+def test_published_items_are_objects(spark, items, published):
+    """Made-up rows: an array that holds anything but objects is no list of items, so it is left out."""
+    row = {f.name: items if f.name == "items" else None for f in LEGACY.fields}
+    value = legacy.legacy_messages(spark.createDataFrame([row], LEGACY)).first().value
+    assert json.loads(value).get("items") == published
