@@ -11,7 +11,7 @@ from itertools import combinations
 import pytest
 
 from ticketlake.operators import baskets, field_profile, prices
-from ticketlake.plans import reports
+from ticketlake.plans import enrichment, reports
 from ticketlake.schemas import ITEM, RECEIPT, TAX
 from ticketlake.sources.topic import read_messages
 from tests import bruteforce as brute
@@ -223,3 +223,17 @@ def test_where_a_price_comes_from(spark):
     got = prices.recover_line_prices(messages_df(spark, [json.dumps({"items": lines})])).orderBy("position")
     assert [tuple(r)[-2:] for r in got.collect()] == [
         (2.5, "read"), (6.99, "comma"), (None, "missing"), (4.0, "discounted"), (3.0, "computed"), (None, "missing"), (None, "missing")]
+
+
+def test_cheaper_alternatives(spark, tables, messages):
+    keywords = [(r.keyword, r.category, r.priority) for r in spark.read.parquet(f"{tables}/category_keywords.parquet").collect() if r.keyword]
+    found, kinds = defaultdict(list), defaultdict(list)
+    for _, _, product, price in priced(messages):
+        found[product].append(price)
+    for product, values in found.items():
+        kinds[brute.keyword_label(product, keywords), product.split(" ")[0]].append((statistics.median(values), product))
+    want = [(product, category, price, rank, other, less, 1 - less / price) for (category, _), group in kinds.items()
+            for price, product in group for rank, (less, other) in enumerate(sorted(group)[:3], 1) if less < price]
+    got = rows(enrichment.recommend_cheaper_alternatives(spark, tables))
+    assert got
+    assert_same_rows([(r[0], r[3], *r) for r in got], [(r[0], r[3], *r) for r in want], 2)

@@ -56,7 +56,7 @@ def keyword_labels(names: DataFrame, keywords: DataFrame) -> DataFrame:
     smaller category.  No match, or a best category that is not one of the
     14 once trimmed, gives ``Otros``.
     """
-    # The lexicon is a small curated table: broadcast it once its size is checked.
+    # Spark broadcasts the lexicon where its size estimate allows.
     lexicon = keyword_lexicon(keywords)
     normed = names.select("name", nfc_lower(F.col("name")).alias("norm"))
     # Each name once with each of its distinct words; a name without words

@@ -5,6 +5,7 @@ from pyspark.sql import Column, DataFrame, Window, functions as F
 from ticketlake.functions.amounts import decimal_amount
 from ticketlake.functions.dates import printed_date, printed_month
 from ticketlake.functions.text import name_form
+from ticketlake.operators.enrichment import keyword_labels
 from ticketlake.operators.joins import materialize
 from ticketlake.operators.receipts import receipt_items
 from ticketlake.schemas import POSITION
@@ -149,3 +150,23 @@ def recover_line_prices(messages: DataFrame) -> DataFrame:
     return items.select(*POSITION, F.col("position").cast("int").alias("position"), "supermarket", item["name"].alias("name"),
                         item["category"].alias("category"), F.coalesce(*prices.values()).alias("total_price"),
                         source.alias("price_source"))
+
+
+def recommend_cheaper_alternatives(messages: DataFrame, keywords: DataFrame, most: int = 3) -> DataFrame:
+    """For each product up to ``most`` similar ones with a lower median price, the cheapest first.
+
+    Products are similar when their names begin with the same word, usually the kind of thing, and the keywords put
+    them in the same category.  Only the cheapest of each kind can be recommended, so products meet
+    those few and not one another.
+    """
+    medians = exact_medians(priced_items(messages, {}), ["product"])
+    named = medians.select(F.col("product").alias("name"), "median_price")
+    products = materialize(named.join(keyword_labels(named.select("name"), keywords), "name").select(
+        F.col("name").alias("product"), F.col("label").alias("category"), F.substring_index("name", " ", 1).alias("kind"),
+        F.col("median_price").alias("price")))
+    by_price = Window.partitionBy("category", "kind").orderBy("price", "product")
+    cheapest = products.withColumn("rank", F.row_number().over(by_price)).where(F.col("rank") <= most).select(
+        "category", "kind", "rank", F.col("product").alias("alternative"), F.col("price").alias("alternative_price"))
+    return products.join(cheapest, ["category", "kind"]).where("alternative_price < price").select(
+        "product", "category", "price", "rank", "alternative", "alternative_price",
+        (1 - F.col("alternative_price") / F.col("price")).alias("saving"))

@@ -4,7 +4,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ticketlake.operators import enrichment
+from ticketlake.operators import enrichment, prices
 from ticketlake.schemas import CATEGORY_KEYWORD, CATEGORY_REPLY
 from ticketlake.sources.tables import read_table
 from ticketlake.sources.topic import read_messages
@@ -55,3 +55,8 @@ def categorize_products_with_model(spark: SparkSession, tables: str,
 def lexicon_agreement(spark: SparkSession, tables: str) -> DataFrame:
     """How far the keyword lexicon agrees with the classifier, category by category."""
     return enrichment.lexicon_agreement(_category_replies(spark, tables), _keywords(spark, tables))
+
+
+def recommend_cheaper_alternatives(spark: SparkSession, tables: str) -> DataFrame:
+    """Similar products that cost less, for each product bought."""
+    return prices.recommend_cheaper_alternatives(read_messages(spark, tables), _keywords(spark, tables))
