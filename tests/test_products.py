@@ -4,6 +4,7 @@ import datetime
 import json
 import math
 import os
+import random
 import statistics
 from collections import Counter, defaultdict
 from itertools import combinations
@@ -11,6 +12,7 @@ from itertools import combinations
 import pytest
 
 from ticketlake.operators import baskets, field_profile, prices
+from ticketlake.operators.sliding_medians import medians_before
 from ticketlake.plans import enrichment, reports
 from ticketlake.schemas import ITEM, RECEIPT, TAX
 from ticketlake.sources.topic import read_messages
@@ -170,6 +172,33 @@ def test_offers(spark, tables, messages, days, min_drop):
     assert_same_rows(rows(reports.price_offers(spark, tables, days, min_drop)), want, 3)
 
 
+def test_medians_of_the_days_before(spark):
+    """Made-up prices of a few groups, some longer than a batch; dates never meet the dates before them in a join."""
+    rng, found = random.Random(5), defaultdict(Counter)
+    for _ in range(900):
+        found[rng.choice("aaab"), datetime.date(2024, 1, 1) + datetime.timedelta(rng.choice([0, 3, 40]) + rng.randrange(9))][rng.randrange(1, 60) / 4] += 1
+    counted = spark.createDataFrame([(*key, price, n) for key, prices in found.items() for price, n in prices.items()],
+                                    "shop string, date date, price double, n long")
+    want = []
+    for (shop, date), now in found.items():
+        before = [p for (s, d), prices in found.items() if s == shop and 0 < (date - d).days <= 5 for p in prices.elements()]
+        if before:
+            want.append((shop, date, statistics.median(now.elements()), statistics.median(before), len(before)))
+    size = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    usual = spark.conf.get(size)
+    spark.conf.set(size, 7)
+    try:
+        assert_same_rows(rows(medians_before(counted, ["shop"], 5)), want, 2)
+    finally:
+        spark.conf.set(size, usual)
+
+
+def test_offers_need_no_join(spark, tables, capsys):
+    """Joining each date with the prices before it makes rows that grow with the square of a product's sales."""
+    reports.price_offers(spark, tables).explain()
+    assert "Join" not in capsys.readouterr().out
+
+
 def test_savings_of_whole_baskets(spark, tables, messages):
     found, baskets, own = defaultdict(lambda: defaultdict(list)), defaultdict(Counter), {}
     for m, receipt in ((m, brute.parse_message(m.value)[1]) for m in messages):

@@ -8,6 +8,7 @@ from ticketlake.functions.text import name_form
 from ticketlake.operators.enrichment import keyword_labels
 from ticketlake.operators.joins import materialize
 from ticketlake.operators.receipts import receipt_items
+from ticketlake.operators.sliding_medians import medians_before
 from ticketlake.schemas import POSITION
 
 #: Sums and shares of prices closer than this are equal.
@@ -81,22 +82,15 @@ def price_offers(messages: DataFrame, days: int = 90, min_drop: float = 0.2) ->
     """Products sold for at least ``min_drop`` less than the same supermarket charged in the ``days`` before.
 
     ``price`` is the date's median, ``usual_price`` that of all ``n_before`` single prices in the days before it.
-    Dates are dealt into spans of ``days``, so a date meets only the prices of its own and the last span.
     """
     lines = priced_items(messages, {"shop": ("supermarket", F.col("supermarket")), "date": ("date", printed_date(F.col("date")))})
     named = lines.where("shop is not null and date is not null").withColumn("supermarket", name_form("shop"))
-    keys = ["product", "supermarket", "date"]
-    counted = materialize(named.where("supermarket != ''").groupBy(*keys, "price").agg(F.sum("n").alias("n")))
-    span = F.floor(F.unix_date("date") / days)
-    today = exact_medians(counted, keys).select(*keys, F.col("median_price").alias("today"),
-                                                F.explode(F.array(span, span - 1)).alias("span"))
-    earlier = counted.select("product", "supermarket", F.col("date").alias("earlier"), "price", "n", span.alias("span"))
-    before = today.join(earlier, ["product", "supermarket", "span"]).where(
-        (F.col("earlier") < F.col("date")) & (F.date_diff("date", "earlier") <= days))
-    usual = exact_medians(before, [*keys, "today"])
-    drop = 1 - F.col("today") / F.col("median_price")
-    return usual.select(*keys, F.col("today").alias("price"), F.col("median_price").alias("usual_price"),
-                        F.col("n_prices").alias("n_before"), drop.alias("drop")).where(F.col("drop") >= min_drop - ROUNDING)
+    keys = ["product", "supermarket"]
+    counted = named.where("supermarket != ''").groupBy(*keys, "date", "price").agg(F.sum("n").alias("n"))
+    drop = 1 - F.col("today") / F.col("before")
+    return medians_before(counted, keys, days).select(
+        *keys, "date", F.col("today").alias("price"), F.col("before").alias("usual_price"), "n_before",
+        drop.alias("drop")).where(F.col("drop") >= min_drop - ROUNDING)
 
 
 def basket_savings(messages: DataFrame) -> DataFrame:
