@@ -11,7 +11,7 @@ from itertools import combinations
 
 import pytest
 
-from ticketlake.operators import baskets, field_profile, prices
+from ticketlake.operators import basket_costs, baskets, field_profile, prices
 from ticketlake.operators.sliding_medians import medians_before
 from ticketlake.plans import enrichment, reports
 from ticketlake.schemas import ITEM, RECEIPT, TAX
@@ -222,6 +222,20 @@ def test_savings_of_whole_baskets(spark, tables, messages):
     assert all(r[-1] >= 0 for r in got)
 
 
+def test_baskets_are_added_up_in_small_parts(spark, monkeypatch):
+    """Made-up prices: "b" lacks milk, "c" and "d" cost the same, and tasks get few lines each."""
+    monkeypatch.setattr(basket_costs, "TASK_LINES", 2)
+    monkeypatch.setattr(basket_costs, "PART_PRICES", 3)
+    medians = spark.createDataFrame([("milk", "a", 2.0), ("milk", "c", 1.0), ("milk", "d", 1.0), ("tea", "a", 3.0), ("tea", "b", 0.5),
+                                     ("tea", "c", 2.0), ("tea", "d", 2.0)], "product string, shop string, median_price double")
+    lines = [(i, own, product, 2.0) for i in range(20) for own in ["acd"[i % 3]] for product in ("milk", "tea")]
+    bought = spark.createDataFrame(lines, "id int, own string, product string, quantity double")
+    got = basket_costs.cheapest_shops(bought, medians, ["id"], len(lines), 1e-9)
+    assert got.rdd.getNumPartitions() > 20
+    costs = {"a": (10.0, "c"), "c": (6.0, "c"), "d": (6.0, "d")}
+    assert sorted(rows(got)) == [(i, own, 2, *costs[own], 6.0) for i in range(20) for own in ["acd"[i % 3]]]
+
+
 def recovered(item):
     read = lambda field: brute.decimal_amount((item[field] or "").replace(",", "."))
     if brute.decimal_amount(item["total_price"]) is not None:

@@ -5,6 +5,7 @@ from pyspark.sql import Column, DataFrame, Window, functions as F
 from ticketlake.functions.amounts import decimal_amount
 from ticketlake.functions.dates import printed_date, printed_month
 from ticketlake.functions.text import name_form
+from ticketlake.operators.basket_costs import cheapest_shops
 from ticketlake.operators.enrichment import keyword_labels
 from ticketlake.operators.joins import materialize
 from ticketlake.operators.receipts import receipt_items
@@ -108,18 +109,9 @@ def basket_savings(messages: DataFrame) -> DataFrame:
     medians = exact_medians(lines.groupBy("product", F.col("own").alias("shop"), "price").agg(F.count(F.lit(1)).alias("n")),
                             ["product", "shop"])
     baskets = lines.groupBy(*POSITION, "own", "product").agg(F.sum("quantity").alias("quantity"))
-    costs = (baskets.join(medians, "product").groupBy(*POSITION, "own", "shop")
-             .agg(F.count(F.lit(1)).alias("n"), F.sum(F.col("quantity") * F.col("median_price")).alias("cost")))
-    # The own supermarket has a price for every product, so the largest count is the basket's.
-    receipt = Window.partitionBy(*POSITION)
-    whole = costs.withColumn("n_products", F.max("n").over(receipt)).where("n = n_products")
-    lowest = whole.withColumn("lowest", F.min("cost").over(receipt))
-    is_own = F.col("shop") == F.col("own")
-    best = F.min(F.when(F.col("cost") <= F.col("lowest") * (1 + ROUNDING), F.struct((~is_own).alias("other"), "shop", "cost")))
-    return (lowest.groupBy(*POSITION, F.col("own").alias("supermarket"), "n_products")
-            .agg(F.max(F.when(is_own, F.col("cost"))).alias("own_cost"), best.alias("best"))
-            .select(*POSITION, "supermarket", "n_products", "own_cost", F.col("best.shop").alias("best_supermarket"),
-                    F.col("best.cost").alias("best_cost"), (F.col("own_cost") - F.col("best.cost")).alias("saving")))
+    best = cheapest_shops(baskets, medians, POSITION, lines.count(), ROUNDING)
+    return best.select(*POSITION, F.col("own").alias("supermarket"), "n_products", "own_cost", F.col("best_shop").alias("best_supermarket"),
+                       "best_cost", (F.col("own_cost") - F.col("best_cost")).alias("saving"))
 
 
 def recover_line_prices(messages: DataFrame) -> DataFrame:
