@@ -3,6 +3,9 @@
 import random
 import re
 
+import pyarrow as pa
+
+from ticketlake.llm import similarity_join
 from ticketlake.llm.components import connected_components
 from ticketlake.llm.similarity_join import near_copies
 
@@ -65,3 +68,13 @@ def test_components_of_a_long_chain(spark):
     links = [(i, i + 1) for i in range(200)] + [(500, 900), (900, 700), (None, 3), (4, 4)]
     got = dict(map(tuple, connected_components(spark.createDataFrame(links, "a long, b long")).collect()))
     assert got == {**{i: 0 for i in range(201)}, 500: 500, 700: 500, 900: 500}
+
+
+def test_large_batches_are_worked_on_in_parts(monkeypatch):
+    """Made-up texts of a megabyte each: the sets are those of single texts, and few texts are hashed at once."""
+    texts = pa.array([f"{i} " * (1 << 19) if i % 4 else None for i in range(1, 10)])
+    want = [next(similarity_join.shingle_sets(texts.slice(i, 1), 3)).tolist() for i in range(len(texts))]
+    sizes, hashed = [], similarity_join._shingles
+    monkeypatch.setattr(similarity_join, "_shingles", lambda part, size: sizes.append(part.nbytes) or hashed(part, size))
+    assert [s.tolist() for s in similarity_join.shingle_sets(texts, 3)] == want
+    assert max(sizes) < 6 << 20

@@ -30,7 +30,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, functions as F
 
 from ticketlake.llm.components import connected_components
-from ticketlake.llm.words import NON_SPACE, mix, returning_memory, word_runs, words_of
+from ticketlake.llm.words import NON_SPACE, mix, returning_memory, text_parts, word_runs, words_of
 from ticketlake.session import shared_folder
 
 #: Counters of the shingle frequency table: 2 ** COUNTER_BITS.
@@ -63,12 +63,13 @@ def _shingles(texts: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 def shingle_sets(texts: pa.Array, size: int) -> Iterator[np.ndarray]:
-    """The sorted distinct shingles of each row."""
-    hashes, owners = _shingles(texts, size)
-    order = np.argsort(owners, kind="stable")
-    hashes, bounds = hashes[order], np.searchsorted(owners[order], np.arange(len(texts) + 1))
-    for low, high in zip(bounds[:-1], bounds[1:]):
-        yield np.unique(hashes[low:high])
+    """The sorted distinct shingles of each row; only some texts are worked on at a time, however large a batch is."""
+    for part in text_parts(texts):
+        hashes, owners = _shingles(part, size)
+        order = np.argsort(owners, kind="stable")
+        hashes, bounds = hashes[order], np.searchsorted(owners[order], np.arange(len(part) + 1))
+        for low, high in zip(bounds[:-1], bounds[1:]):
+            yield np.unique(hashes[low:high])
 
 
 def _frequency_levels(docs: DataFrame, text_col: str, size: int) -> np.ndarray:
@@ -79,8 +80,9 @@ def _frequency_levels(docs: DataFrame, text_col: str, size: int) -> np.ndarray:
     def count(batches):
         totals = np.zeros(1 << COUNTER_BITS, np.int64)
         for batch in batches:
-            hashes, _ = _shingles(batch.column(0), size)
-            totals += np.bincount((hashes >> shift).astype(np.int64), minlength=len(totals))
+            for part in text_parts(batch.column(0)):
+                hashes, _ = _shingles(part, size)
+                totals += np.bincount((hashes >> shift).astype(np.int64), minlength=len(totals))
         used = np.flatnonzero(totals)
         yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(totals[used])], ["counter", "n"])
 

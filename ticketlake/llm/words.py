@@ -100,6 +100,14 @@ def text_bytes(texts: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarra
     return np.frombuffer(texts.buffers()[2], np.uint8)[offsets[0]: offsets[-1]], offsets - offsets[0]
 
 
+def text_parts(texts: pa.Array, part_bytes: int = 4 << 20) -> Iterator[pa.Array]:
+    """``texts`` in order, in slices of about ``part_bytes``; a longer text begins a slice."""
+    ends = np.cumsum(pc.fill_null(pc.binary_length(texts), 0).to_numpy().astype(np.int64)) // part_bytes
+    cuts = [*np.flatnonzero(np.diff(ends, prepend=-1)), len(texts)]
+    for low, high in zip(cuts, cuts[1:]):
+        yield texts.slice(low, high - low)
+
+
 def chunks(data: np.ndarray, letters: np.ndarray) -> Iterator[tuple[int, int]]:
     """Ranges that cover ``data`` in order, each ending after a separator or at the end."""
     low = 0
