@@ -82,7 +82,7 @@ def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Two segmentations of each document into vocabulary pieces."""
     # Executors still hold memory from the stages before.
-    return queries.encoded_twice(docs, part_bytes=1 << 20)
+    return queries.encoded_twice(docs, part_bytes=1 << 18)
 
 
 STAGES = [

@@ -3,6 +3,9 @@
 import random
 import re
 
+import pyarrow as pa
+
+from ticketlake.llm import decontamination
 from ticketlake.llm.decontamination import benchmark_overlaps
 
 WORD = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
@@ -59,3 +62,18 @@ def test_empty_tables_and_clashing_columns(spark):
     assert benchmark_overlaps(docs.limit(0), none).collect() == []
     one = spark.createDataFrame([(5, "A b!", 1)], none.schema)
     assert {(r.n_hit, tuple(r["items"])) for r in benchmark_overlaps(docs, one).collect()} == {(2, ("5",))}
+
+
+def test_large_batches_are_fingerprinted_in_parts(monkeypatch):
+    """Made-up texts of a megabyte each: the rows are those of single texts, and few texts are worked on at once."""
+    texts = [f"{i} word " * (1 << 17) if i % 4 else None for i in range(1, 10)]
+    batch = pa.RecordBatch.from_arrays([pa.array(range(9)), pa.array(texts, pa.string())], ["key", "text"])
+    settings = 10, 5, [], False
+    want = [r for i in range(9) for part in decontamination._fingerprint_rows(batch.slice(i, 1), *settings)
+            for r in zip(part["key"].to_pylist(), part["n_words"].to_pylist(), part["fingerprints"].value_lengths().to_pylist())]
+    sizes, found = [], decontamination._fingerprints
+    monkeypatch.setattr(decontamination, "_fingerprints", lambda part, *rest: sizes.append(part.nbytes) or found(part, *rest))
+    got = [r for part in decontamination._fingerprint_rows(batch, *settings)
+           for r in zip(part["key"].to_pylist(), part["n_words"].to_pylist(), part["fingerprints"].value_lengths().to_pylist())]
+    assert got == want and [key for key, _, _ in got] == list(range(9))
+    assert max(sizes) < 4 << 20

@@ -10,14 +10,18 @@ window count as one window: all document runs of their length are compared.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, functions as F
 
-from ticketlake.llm.words import ALPHANUMERIC, Words, returning_memory, word_runs, words_of
+from ticketlake.llm.words import ALPHANUMERIC, Words, returning_memory, text_parts, word_runs, words_of
 
 #: The filter over benchmark fingerprints has 2 ** FILTER_BITS bits, whatever the benchmark's size.
 FILTER_BITS = 22
+#: Texts are fingerprinted about so many bytes at a time.
+_PART = 2 << 20
 _FINGERPRINTS = "array<struct<gram: long, at: int, size: int, winnowed: boolean, before: array<long>, after: array<long>>>"
 
 
@@ -77,14 +81,22 @@ def _fingerprints(texts: pa.Array, window: int, gram_words: int, short: list[int
     return counts, pa.ListArray.from_arrays(np.searchsorted(row, np.arange(len(texts) + 1)).astype(np.int32), items)
 
 
+def _fingerprint_rows(batch: pa.RecordBatch, *settings) -> Iterator[pa.RecordBatch]:
+    """``key, n_words, fingerprints`` for rows of a key and a text; only some texts are worked on at a time, however large a batch is."""
+    done = 0
+    for part in text_parts(batch.column(1), _PART):
+        counts, found = _fingerprints(part, *settings)
+        yield pa.RecordBatch.from_arrays([batch.column(0).slice(done, len(part)), pa.array(counts, pa.int64()), found],
+                                         ["key", "n_words", "fingerprints"])
+        done += len(part)
+
+
 def _fingerprinted(texts: DataFrame, key: Column, text: Column, *settings, wanted=None) -> DataFrame:
     """``key, n_words, fingerprints`` for every row."""
     def run(batches):
+        flags = None if wanted is None else np.unpackbits(np.frombuffer(wanted.value, np.uint8)).astype(bool)
         for batch in batches:
-            flags = None if wanted is None else np.unpackbits(np.frombuffer(wanted.value, np.uint8)).astype(bool)
-            counts, found = _fingerprints(batch.column(1), *settings, flags)
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(counts, pa.int64()), found],
-                                             ["key", "n_words", "fingerprints"])
+            yield from _fingerprint_rows(batch, *settings, flags)
 
     chosen = texts.select(key.alias("key"), text.alias("text"))
     kind = chosen.schema["key"].dataType.simpleString()

@@ -20,6 +20,8 @@ from ticketlake.llm.words import chunks, letter_table, returning_memory, text_by
 _LETTERS = letter_table(bytes(b for b in range(128) if not chr(b).isalpha()))
 GRAM_BITS = 16
 _ROUNDS = 12
+#: Proportions are estimated for about so many bytes of text at a time.
+_PART = 1 << 20
 
 
 def _trigrams(data: np.ndarray, offsets: np.ndarray, low: int, high: int) -> tuple[np.ndarray, ...]:
@@ -146,7 +148,7 @@ def identify_languages(docs: DataFrame, model: tuple[list[str], np.ndarray], tex
             texts = batch.column(batch.schema.names.index(text_col))
             readable = pc.fill_null(pc.match_substring_regex(texts, r"\p{L}"), False).to_numpy(zero_copy_only=False)
             shares = np.zeros((len(texts), len(names)))
-            sizes = np.cumsum(pc.fill_null(pc.binary_length(texts), 0).to_numpy()) // (4 << 20) if len(texts) else []
+            sizes = np.cumsum(pc.fill_null(pc.binary_length(texts), 0).to_numpy()) // _PART if len(texts) else []
             for part in np.unique(sizes):
                 rows = np.flatnonzero(sizes == part)
                 if names:
